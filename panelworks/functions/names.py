@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from panelworks.operators.joins import checked_broadcast
 
-# Largest alias table that is shipped to every executor instead of shuffled.
-MAX_BROADCAST_ALIASES = 1_000_000
-
-
 def canonicalize(
     df: DataFrame,
     aliases: DataFrame,
@@ -29,7 +25,7 @@ def canonicalize(
         F.col("variant").alias("_alias_variant"),
         F.col("canonical").alias("_alias_canonical"),
     )
-    lookup = checked_broadcast(lookup, MAX_BROADCAST_ALIASES)
+    lookup = checked_broadcast(lookup)
     joined = df.join(lookup, F.col(source) == F.col("_alias_variant"), "left")
     out = joined.withColumn(
         target, F.coalesce(F.col("_alias_canonical"), F.col(source))

@@ -167,6 +167,7 @@ class TwoWayFE:
         by: Sequence[str] = (),
         weight: str | None = None,
         periods: Sequence[int] | None = None,
+        carry: Sequence[str] = (),
     ):
         self.y = y
         self.xs = list(xs)
@@ -182,6 +183,7 @@ class TwoWayFE:
             F.col(time),
             w.alias("_w"),
             *[F.col(c).cast("double").alias(c) for c in self.cols],
+            *[F.col(c) for c in carry if c not in self.cols],
         )
         rows = rows.dropna(subset=self.cols + [time, "_w"]).filter(F.col("_w") > 0)
         if periods is None:
@@ -209,61 +211,90 @@ class TwoWayFE:
     def _demeaned(self) -> DataFrame:
         """Rows with the weighted unit mean subtracted from every column (``_d_<col>``)."""
         uw = self._unit_window()
-        out = self.rows.withColumn("_wsum", F.sum("_w").over(uw))
-        for c in self.cols:
-            out = out.withColumn(
-                f"_d_{c}", F.col(c) - F.sum(F.col("_w") * F.col(c)).over(uw) / F.col("_wsum")
-            )
-        return out
+        out = self.rows.withColumns(
+            {
+                "_wsum": F.sum("_w").over(uw),
+                **{f"_m_{c}": F.sum(F.col("_w") * F.col(c)).over(uw) for c in self.cols},
+            }
+        )
+        out = out.withColumns(
+            {f"_d_{c}": F.col(c) - F.col(f"_m_{c}") / F.col("_wsum") for c in self.cols}
+        )
+        return out.drop(*[f"_m_{c}" for c in self.cols])
+
+    def fit(self, extra_aggs: Sequence[Column] = ()) -> TwoWayFE:
+        """Reduce the rows to moment matrices in one Spark job and solve every group.
 
-    def fit(self) -> TwoWayFE:
-        """Reduce the rows to moment matrices and solve every group."""
+        All moments are summed per (group, period): the unit-demeaned cross
+        products, the period column sums and, for the period block, each
+        row's weight times its unit's normalised weight profile.  Units are
+        counted as the sum of 1 / (rows of the unit).  ``extra_aggs`` are
+        further additive aggregates (sums) computed in the same pass; their
+        totals land in ``GroupFit.extra`` by alias.
+        """
         T_ = len(self.periods)
         m = len(self.cols)
-        dm = self._demeaned().persist()
-        try:
-            row_aggs = [
-                F.count(F.lit(1)).alias("_n"),
-                F.count_distinct(F.struct(F.col(self.unit))).alias("_units"),
-                F.count_distinct(F.col("_t")).alias("_periods"),
-            ]
-            pairs = [(i, j) for i in range(m) for j in range(i, m)]
-            for i, j in pairs:
-                a, b = self.cols[i], self.cols[j]
-                row_aggs.append(
-                    F.sum(F.col("_w") * F.col(f"_d_{a}") * F.col(f"_d_{b}")).alias(f"_hvv_{i}_{j}")
+        uw = self._unit_window()
+        cell = Window.partitionBy(*[F.col(b) for b in self.by], F.col(self.unit), F.col("_t"))
+        dm = self._demeaned().withColumns(
+            {"_urows": F.count(F.lit(1)).over(uw), "_cellw": F.sum("_w").over(cell)}
+        )
+        profile = F.map_from_entries(
+            F.array_distinct(F.collect_list(F.struct(F.col("_t"), F.col("_cellw"))).over(uw))
+        )
+        dm = dm.withColumn("_prof", profile)
+        share = F.transform(
+            F.sequence(F.lit(0), F.lit(T_ - 1)),
+            lambda s: F.coalesce(F.element_at(F.col("_prof"), s), F.lit(0.0))
+            * F.col("_w") / F.col("_wsum"),
+        )
+        pairs = [(i, j) for i in range(m) for j in range(i, m)]
+        aggs = [
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(F.lit(1.0) / F.col("_urows")).alias("_units"),
+            F.sum("_w").alias("_nt"),
+            Summarizer.sum(array_to_vector(share)).alias("_q"),
+            *[
+                F.sum(F.col("_w") * F.col(f"_d_{self.cols[i]}") * F.col(f"_d_{self.cols[j]}")).alias(
+                    f"_hvv_{i}_{j}"
                 )
-            for i, c in enumerate(self.cols):
-                row_aggs.append(F.sum(F.col("_w") * F.col(c) * F.col(c)).alias(f"_raw_{i}"))
-            row_stats = {
-                tuple(r[b] for b in self.by): r
-                for r in dm.groupBy(*self.by).agg(*row_aggs).collect()
-            }
-            period_aggs = [F.sum("_w").alias("_nt")] + [
-                F.sum(F.col("_w") * F.col(f"_d_{c}")).alias(f"_hvd_{i}")
-                for i, c in enumerate(self.cols)
-            ]
-            period_stats: dict[tuple, list] = {}
-            for r in dm.groupBy(*self.by, "_t").agg(*period_aggs).collect():
-                period_stats.setdefault(tuple(r[b] for b in self.by), []).append(r)
-            outer = self._period_outer(dm, T_)
-        finally:
-            dm.unpersist()
-
-        for key, r in row_stats.items():
+                for i, j in pairs
+            ],
+            *[F.sum(F.col("_w") * F.col(f"_d_{c}")).alias(f"_hvd_{i}") for i, c in enumerate(self.cols)],
+            *[F.sum(F.col("_w") * F.col(c) * F.col(c)).alias(f"_raw_{i}") for i, c in enumerate(self.cols)],
+            *extra_aggs,
+        ]
+        extra_names = [
+            f.name for f in dm.select(*[a for a in extra_aggs]).schema.fields
+        ] if extra_aggs else []
+        per_period: dict[tuple, list] = {}
+        for r in dm.groupBy(*self.by, "_t").agg(*aggs).collect():
+            per_period.setdefault(tuple(r[b] for b in self.by), []).append(r)
+
+        for key, prs in per_period.items():
             hvv = np.zeros((m, m))
-            for i, j in pairs:
-                hvv[i, j] = hvv[j, i] = r[f"_hvv_{i}_{j}"] or 0.0
-            raw = np.array([r[f"_raw_{i}"] or 0.0 for i in range(m)])
+            raw = np.zeros(m)
             hvd = np.zeros((m, T_))
             nt = np.zeros(T_)
-            for pr in period_stats.get(key, []):
-                t = pr["_t"]
-                nt[t] = pr["_nt"]
+            q = np.zeros((T_, T_))
+            n = 0
+            units = 0.0
+            extra = {name: 0.0 for name in extra_names}
+            for r in prs:
+                t = r["_t"]
+                n += int(r["_n"])
+                units += float(r["_units"])
+                nt[t] = r["_nt"]
+                q[t, :] = np.asarray(r["_q"].toArray())
+                for i, j in pairs:
+                    hvv[i, j] += r[f"_hvv_{i}_{j}"] or 0.0
                 for i in range(m):
-                    hvd[i, t] = pr[f"_hvd_{i}"] or 0.0
-            q = outer.get(key, np.zeros((T_, T_)))
-            hdd = np.diag(nt) - q
+                    hvd[i, t] = r[f"_hvd_{i}"] or 0.0
+                    raw[i] += r[f"_raw_{i}"] or 0.0
+                for name in extra_names:
+                    extra[name] += float(r[name] or 0.0)
+            hvv = np.triu(hvv) + np.triu(hvv, 1).T
+            hdd = np.diag(nt) - (q + q.T) / 2.0
             pi = _pinv_psd(hdd) @ hvd.T  # T x m
             mom = hvv - hvd @ pi
             mom = (mom + mom.T) / 2.0
@@ -271,43 +302,18 @@ class TwoWayFE:
             beta, bread = solve_kept(mom, kept)
             self.fits[key] = GroupFit(
                 key=key,
-                n=int(r["_n"]),
-                units=int(r["_units"]),
-                periods=int(r["_periods"]),
+                n=n,
+                units=int(round(units)),
+                periods=int(np.count_nonzero(nt > 0)),
                 kept=kept,
                 beta=beta,
                 bread=bread,
                 pi=pi,
                 moments=mom,
+                extra=extra,
             )
         return self
 
-    def _period_outer(self, dm: DataFrame, T_: int) -> dict[tuple, np.ndarray]:
-        """Per group, sum over units of w_i w_i' / W_i (T x T)."""
-        cells = dm.groupBy(*self.by, self.unit, "_t").agg(F.sum("_w").alias("_wt"))
-        units = cells.groupBy(*self.by, self.unit).agg(
-            F.map_from_entries(F.collect_list(F.struct("_t", "_wt"))).alias("_prof"),
-            F.sum("_wt").alias("_wsum"),
-        )
-        dense = F.transform(
-            F.sequence(F.lit(0), F.lit(T_ - 1)),
-            lambda s: F.coalesce(F.element_at(F.col("_prof"), s), F.lit(0.0)),
-        )
-        units = units.withColumn("_p", dense)
-        outer = F.flatten(
-            F.transform(
-                F.col("_p"),
-                lambda a: F.transform(F.col("_p"), lambda b: a * b / F.col("_wsum")),
-            )
-        )
-        sums = units.withColumn("_vec", array_to_vector(outer)).groupBy(*self.by).agg(
-            Summarizer.sum(F.col("_vec")).alias("_sum")
-        )
-        return {
-            tuple(r[b] for b in self.by): np.asarray(r["_sum"].toArray()).reshape(T_, T_)
-            for r in sums.collect()
-        }
-
     # -- per-row results ----------------------------------------------------
 
     def _with_params(self, df: DataFrame) -> DataFrame:
@@ -346,19 +352,27 @@ class TwoWayFE:
         """Rows used by the fit with two-way demeaned columns ``<col>_tilde`` and residual ``_e``."""
         uw = self._unit_window()
         df = self._with_params(self._demeaned())
-        for i, c in enumerate(self.cols):
-            at_t = F.element_at(F.col(f"_pi_{i}"), F.col("_t") + 1)
-            df = df.withColumn(f"_pt_{i}", at_t)
-            df = df.withColumn(
-                f"{c}_tilde",
-                F.col(f"_d_{c}")
-                - (F.col(f"_pt_{i}") - F.sum(F.col("_w") * F.col(f"_pt_{i}")).over(uw) / F.col("_wsum")),
-            )
+        df = df.withColumns(
+            {
+                f"_pt_{i}": F.element_at(F.col(f"_pi_{i}"), F.col("_t") + 1)
+                for i in range(len(self.cols))
+            }
+        )
+        df = df.withColumns(
+            {
+                f"{c}_tilde": F.col(f"_d_{c}")
+                - (
+                    F.col(f"_pt_{i}")
+                    - F.sum(F.col("_w") * F.col(f"_pt_{i}")).over(uw) / F.col("_wsum")
+                )
+                for i, c in enumerate(self.cols)
+            }
+        )
         fitted = F.lit(0.0)
         for j, x in enumerate(self.xs):
             fitted = fitted + F.element_at(F.col("_beta"), j + 1) * F.col(f"{x}_tilde")
         df = df.withColumn("_e", F.col(f"{self.y}_tilde") - fitted)
-        drop = [c for c in df.columns if c.startswith("_pt_") or c.startswith("_pi_") or c.startswith("_d_")]
+        drop = [c for c in df.columns if c.startswith(("_pt_", "_pi_", "_d_"))]
         return df.drop(*drop, "_beta")
 
     def unit_scores(self, resid: Column | None = None) -> DataFrame:

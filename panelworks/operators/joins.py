@@ -8,13 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+# Largest estimated size of a side that is shipped to every executor.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked, so the planner falls back to a shuffle join.
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and plan statistics), without running a job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def checked_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if its estimated size is at most ``max_bytes``.
+
+    The estimate comes from the optimizer's statistics (file sizes for a
+    scan), so the check costs no job.  A larger side is returned unmarked and
+    the planner falls back to a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -131,8 +131,7 @@ def event_log_profile(
     variants = checked_broadcast(
         aliases.filter(F.col("variant") != F.col("canonical")).select(
             F.col("variant").alias("_variant")
-        ),
-        1_000_000,
+        )
     )
     flagged = raw.join(variants, F.col("admin1") == F.col("_variant"), "left").select(
         "country",
