@@ -57,3 +57,11 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def input_path(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a data folder."""
     return os.path.join(folder, f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -1,0 +1,30 @@
+"""Versioned result tables written from streaming micro-batches.
+
+Each micro-batch writes its complete result into the partition
+``batch=<id>`` of a Parquet table (overwriting only that partition), so a
+replayed batch rewrites the same partition with the same rows.  Readers take
+the highest batch present.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as the partition ``batch=<batch_id>`` of the table at ``path``."""
+    (
+        df.withColumn("batch", F.lit(int(batch_id)).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(path)
+    )
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the highest batch written to the table at ``path``."""
+    table = spark.read.parquet(path)
+    last = table.agg(F.max("batch")).first()[0]
+    return table.filter(F.col("batch") == F.lit(last)).drop("batch")

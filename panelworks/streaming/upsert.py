@@ -1,0 +1,73 @@
+"""A clean event table kept current by merging arriving batches by event id.
+
+Each micro-batch merges its rows into the stored table: per event id the
+row with the lowest ``row_order`` wins, so a later batch replaces a stored
+row only with a lower one.  The merged table of batch ``k`` is written as
+version ``k``; a batch is recorded as committed after its version is
+written.  A batch always merges into the last version committed *before*
+it, so replaying a batch after a stop rewrites the same version with the
+same rows, and replayed copies change nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from panelworks.operators.dedup import first_by_order
+from panelworks.session import path_exists
+from panelworks.sources.tables import CONFLICT_EVENTS
+from panelworks.streaming.event_stream import read_event_stream
+
+COMMIT_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("rows", T.LongType())]
+)
+
+
+def _committed(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    path = f"{table}/_commits"
+    if not path_exists(spark, path):
+        return None
+    commits = spark.read.parquet(path)
+    if before is not None:
+        commits = commits.filter(F.col("batch_id") < before)
+    return commits.agg(F.max("batch_id")).first()[0]
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The table as of the last committed batch (empty before the first)."""
+    last = _committed(spark, table)
+    if last is None:
+        return spark.createDataFrame([], CONFLICT_EVENTS)
+    return spark.read.schema(CONFLICT_EVENTS).parquet(f"{table}/version={last}")
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> None:
+    """Merge one batch into the table, write it as version ``batch_id`` and record the commit."""
+    base_id = _committed(spark, table, before=batch_id)
+    rows = batch.select(*CONFLICT_EVENTS.fieldNames())
+    if base_id is not None:
+        base = spark.read.schema(CONFLICT_EVENTS).parquet(f"{table}/version={base_id}")
+        rows = base.unionByName(rows)
+    merged = first_by_order(rows, ["event_id_cnty"], ["row_order"])
+    merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+    written = spark.read.parquet(f"{table}/version={batch_id}").count()
+    (
+        spark.createDataFrame([(int(batch_id), int(written))], COMMIT_SCHEMA)
+        .write.mode("overwrite")
+        .parquet(f"{table}/_commits/batch={batch_id}")
+    )
+
+
+def upsert_stream(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
+    """Merge every available batch of ``source`` into ``table``; return the current table."""
+    stream = read_event_stream(spark, source)
+    query = (
+        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, table))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return read_current(spark, table)
