@@ -410,9 +410,12 @@ LEFT JOIN sheet sh ON g.region = sh.region
 
 MODEL_FEATURES_SQL = f"""
 SELECT region, year, ln(events + 1) AS log_events, ln(fatalities + 1) AS log_fatalities,
-       cropl_mean * post2015 AS cropl_mean_post, nbr_site * post2015 AS nbr_site_post,
-       hdi_2017 * post2015 AS hdi_2017_post, density_hab_km2 * post2015 AS density_post,
-       taux_chomage * post2015 AS unemp_post, light_mean * post2015 AS light_post
+       CAST(cropl_mean * post2015 AS DOUBLE) AS cropl_mean_post,
+       CAST(nbr_site * post2015 AS DOUBLE) AS nbr_site_post,
+       CAST(hdi_2017 * post2015 AS DOUBLE) AS hdi_2017_post,
+       CAST(density_hab_km2 * post2015 AS DOUBLE) AS density_post,
+       CAST(taux_chomage * post2015 AS DOUBLE) AS unemp_post,
+       CAST(light_mean * post2015 AS DOUBLE) AS light_post
 FROM ({REGION_PANEL_SQL})
 """
 
@@ -470,3 +473,26 @@ SELECT CASE r.t WHEN 1 THEN 'Low' WHEN 2 THEN 'Medium' ELSE 'High' END AS gold_t
 FROM p JOIN r ON p.region = r.region
 GROUP BY ALL
 """
+
+PRE_POST_SPLIT_SQL = f"""
+WITH p AS ({REGION_PANEL_SQL}),
+s AS (SELECT coalesce(sum(events) FILTER (WHERE year >= 2015), 0) AS a,
+             coalesce(sum(events) FILTER (WHERE year < 2015), 0) AS b FROM p),
+r AS (SELECT '2015 onward' AS "group", a AS value, a + b AS total FROM s
+      UNION ALL SELECT 'Before 2015', b, a + b FROM s)
+SELECT "group", CAST(value AS BIGINT) AS value,
+       CASE WHEN total > 0 THEN round_even(100.0 * value / total, 1) END AS pct,
+       CASE WHEN total > 0 THEN printf('%s\n(%.1f%%)', "group", round_even(100.0 * value / total, 1)) END AS label
+FROM r
+"""
+
+CATEGORY_SHARES_SQL = """
+WITH clean AS (
+  SELECT * FROM conflict_events WHERE country = 'Aramesh'
+  QUALIFY row_number() OVER (PARTITION BY event_id_cnty ORDER BY row_order) = 1
+), c AS (SELECT disorder_type, count(*) AS events FROM clean WHERE year BETWEEN 2000 AND 2025 GROUP BY 1),
+p AS (SELECT disorder_type, events, round_even(100.0 * events / sum(events) OVER (), 1) AS pct FROM c)
+SELECT disorder_type, CAST(events AS BIGINT) AS events, pct,
+       regexp_replace(CAST(pct AS VARCHAR), '\\.0$', '') || '%' AS label
+FROM p
+"""

@@ -36,9 +36,14 @@ def bootstrap_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CLUSTER_RESAMPLE_SQL = """
-WITH units AS (
+WITH clean AS (
+  SELECT coalesce(a.canonical, k.admin1) AS region
+  FROM (SELECT * FROM conflict_events WHERE country = 'Aramesh'
+        QUALIFY row_number() OVER (PARTITION BY event_id_cnty ORDER BY row_order) = 1) k
+  LEFT JOIN region_aliases a ON k.admin1 = a.variant
+), units AS (
   SELECT region, CAST(row_number() OVER (ORDER BY region NULLS LAST) - 1 AS INTEGER) AS unit_index
-  FROM (SELECT DISTINCT region FROM region_panel)
+  FROM (SELECT DISTINCT region FROM clean)
 ), g AS (SELECT count(*) AS n FROM units),
 draws AS (
   SELECT CAST(b.range AS INTEGER) AS replicate, CAST(d.range AS INTEGER) AS draw
