@@ -3,9 +3,10 @@
 Draws are generated on the executors from a hash of (seed, replicate,
 draw), so they do not depend on partitioning or on a sequential random
 stream.  A unit drawn k times enters its replicate with frequency weight k,
-which gives the same slopes as k separate copies with their own effects;
-all replicates are then fitted together as the groups of one grouped
-fixed-effects job.
+which gives the same slopes as k separate copies with their own effects.
+Because such a weight is constant within the unit, each unit's moment
+contributions are computed once and every replicate's moments are a
+weighted sum over its drawn units: B x G rows, not B x G x T.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelworks.operators.fixed_effects import TwoWayFE
-from panelworks.operators.joins import join_null_safe
 from panelworks.operators.ranking import global_row_number
 
 
@@ -85,8 +85,9 @@ def bootstrap_fits(
     """
     spark = panel.sparkSession
     copies = draws.groupBy("replicate", unit).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = join_null_safe(panel, copies, [unit], "inner")
-    fe = TwoWayFE(rows, y, xs, unit, time, by=["replicate"], weight="_copies", periods=periods).fit()
+    fe = TwoWayFE(panel, y, xs, unit, time, periods=periods).fit_unit_weights(
+        copies, ["replicate"], "_copies"
+    )
     out = []
     for (rep,), fit in sorted(fe.fits.items()):
         kept = {x: fit.kept[j] for j, x in enumerate(xs)}

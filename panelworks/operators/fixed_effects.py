@@ -149,6 +149,38 @@ def solve_kept(m: np.ndarray, kept: list[bool]) -> tuple[np.ndarray, np.ndarray
     return beta, bread
 
 
+def solve_group(
+    key: tuple,
+    n: int,
+    units: float,
+    hvv: np.ndarray,
+    raw: np.ndarray,
+    hvd: np.ndarray,
+    nt: np.ndarray,
+    q: np.ndarray,
+    extra: dict | None = None,
+) -> GroupFit:
+    """Eliminate the period block from the unit-demeaned moments and solve the slopes."""
+    hdd = np.diag(nt) - (q + q.T) / 2.0
+    pi = _pinv_psd(hdd) @ hvd.T  # T x m
+    mom = hvv - hvd @ pi
+    mom = (mom + mom.T) / 2.0
+    kept = select_regressors(mom[1:, 1:], raw[1:])
+    beta, bread = solve_kept(mom, kept)
+    return GroupFit(
+        key=key,
+        n=int(n),
+        units=int(round(units)),
+        periods=int(np.count_nonzero(nt > 0)),
+        kept=kept,
+        beta=beta,
+        bread=bread,
+        pi=pi,
+        moments=mom,
+        extra=extra or {},
+    )
+
+
 class TwoWayFE:
     """Two-way fixed-effects fit of ``y`` on ``xs`` with unit and period effects.
 
@@ -294,24 +326,90 @@ class TwoWayFE:
                 for name in extra_names:
                     extra[name] += float(r[name] or 0.0)
             hvv = np.triu(hvv) + np.triu(hvv, 1).T
-            hdd = np.diag(nt) - (q + q.T) / 2.0
-            pi = _pinv_psd(hdd) @ hvd.T  # T x m
-            mom = hvv - hvd @ pi
-            mom = (mom + mom.T) / 2.0
-            kept = select_regressors(mom[1:, 1:], raw[1:])
-            beta, bread = solve_kept(mom, kept)
-            self.fits[key] = GroupFit(
-                key=key,
-                n=n,
-                units=int(round(units)),
-                periods=int(np.count_nonzero(nt > 0)),
-                kept=kept,
-                beta=beta,
-                bread=bread,
-                pi=pi,
-                moments=mom,
-                extra=extra,
+            self.fits[key] = solve_group(key, n, units, hvv, raw, hvd, nt, q, extra)
+        return self
+
+    def fit_unit_weights(self, weights: DataFrame, group: Sequence[str], weight: str) -> TwoWayFE:
+        """Fit one model per ``group`` where every unit enters with a constant weight.
+
+        ``weights`` has the ``group`` columns, the unit column and ``weight``
+        (a unit left out of a group has no row).  With a weight that is
+        constant within a unit, the unit means do not change, so each unit's
+        contribution to every moment is a fixed vector; a group's moments are
+        the weighted sum of its units' vectors.  This needs one row per
+        (group, unit) instead of one per (group, unit, period), which is what
+        makes a many-replicate cluster bootstrap cheap.  The model must be
+        built without ``by`` and without row weights.
+        """
+        if self.by or self.weight:
+            raise ValueError("fit_unit_weights needs a model without by columns or row weights")
+        T_ = len(self.periods)
+        m = len(self.cols)
+        pairs = [(i, j) for i in range(m) for j in range(i, m)]
+        dm = self._demeaned()
+        cells = dm.groupBy(self.unit, "_t").agg(
+            F.count(F.lit(1)).alias("_cnt"),
+            *[F.sum(f"_d_{c}").alias(f"_sd{i}") for i, c in enumerate(self.cols)],
+            *[F.sum(F.col(f"_d_{self.cols[i]}") * F.col(f"_d_{self.cols[j]}")).alias(f"_p{i}_{j}") for i, j in pairs],
+            *[F.sum(F.col(c) * F.col(c)).alias(f"_r{i}") for i, c in enumerate(self.cols)],
+        )
+        per_unit = cells.groupBy(self.unit).agg(
+            F.sum("_cnt").cast("double").alias("_n"),
+            *[F.sum(f"_p{i}_{j}").alias(f"_p{i}_{j}") for i, j in pairs],
+            *[F.sum(f"_r{i}").alias(f"_r{i}") for i in range(m)],
+            F.map_from_entries(
+                F.collect_list(F.struct("_t", F.struct("_cnt", *[f"_sd{i}" for i in range(m)])))
+            ).alias("_cells"),
+        )
+        seq = F.sequence(F.lit(0), F.lit(T_ - 1))
+
+        def cell(t):
+            return F.element_at(F.col("_cells"), t)
+
+        presence = F.transform(seq, lambda t: F.coalesce(cell(t)["_cnt"].cast("double"), F.lit(0.0)))
+        def column_by_period(k):
+            return F.transform(seq, lambda t: F.coalesce(cell(t)[f"_sd{k}"], F.lit(0.0)))
+
+        period_sums = F.flatten(F.array(*[column_by_period(k) for k in range(m)]))
+        head = F.array(
+            F.col("_n"), F.lit(1.0),
+            *[F.col(f"_p{i}_{j}") for i, j in pairs],
+            *[F.col(f"_r{i}") for i in range(m)],
+        )
+        outer = F.flatten(
+            F.transform(
+                F.col("_pres"),
+                lambda a: F.transform(F.col("_pres"), lambda b: a * b / F.col("_n")),
             )
+        )
+        vec = per_unit.withColumn("_pres", presence).select(
+            self.unit,
+            array_to_vector(F.concat(head, period_sums, F.col("_pres"), outer)).alias("_vec"),
+        )
+        joined = join_null_safe(
+            weights.select(*group, self.unit, F.col(weight).cast("double").alias("_cw")),
+            vec, [self.unit], "inner",
+        )
+        sums = joined.groupBy(*group).agg(
+            Summarizer.metrics("sum").summary(F.col("_vec"), F.col("_cw")).alias("_s")
+        )
+        n_head = 2 + len(pairs) + m
+        self.by = list(group)
+        for r in sums.collect():
+            v = np.asarray(r["_s"]["sum"].toArray())
+            n, units = v[0], v[1]
+            hvv = np.zeros((m, m))
+            for k, (i, j) in enumerate(pairs):
+                hvv[i, j] = hvv[j, i] = v[2 + k]
+            raw = v[2 + len(pairs): n_head]
+            pos = n_head
+            hvd = v[pos: pos + m * T_].reshape(m, T_)
+            pos += m * T_
+            nt = v[pos: pos + T_]
+            pos += T_
+            q = v[pos: pos + T_ * T_].reshape(T_, T_)
+            key = tuple(r[g] for g in group)
+            self.fits[key] = solve_group(key, int(round(n)), units, hvv, raw, hvd, nt, q)
         return self
 
     # -- per-row results ----------------------------------------------------

@@ -4,7 +4,8 @@ Iteratively reweighted least squares: every round is a weighted two-way
 fixed-effects least-squares fit of the working response
 z = eta + (y - mu) / mu with weights mu, run by :class:`TwoWayFE`, so the
 effects are absorbed instead of expanded into dummies.  The linear predictor
-of each round is checkpointed to cut the lineage.  Units or periods whose
+of each round is cached, and checkpointed every few rounds to cut the
+lineage.  Units or periods whose
 outcome is zero throughout would need an effect of minus infinity; they do
 not move the slopes and are left out of the fit, but still count in n, G and
 T of the covariance correction.
@@ -24,6 +25,11 @@ from panelworks.functions.stats import normal_two_sided_p
 from panelworks.operators.fixed_effects import COEF_FIELDS, TwoWayFE
 from panelworks.session import scratch_root
 
+# Rounds between reliable checkpoints of the linear predictor; rounds in
+# between keep it cached.  Every round by default, so a lost executor never
+# replays more than one round.
+CHECKPOINT_EVERY = 1
+
 
 def poisson_fe(
     data: DataFrame,
@@ -61,7 +67,8 @@ def poisson_fe(
     live_periods = rows.groupBy(time).agg(F.sum("_y").alias("_s")).filter("_s > 0").select(time)
     fit_rows = rows.join(live_units, rows[unit].eqNullSafe(live_units[unit]), "left_semi")
     fit_rows = fit_rows.join(live_periods, time, "left_semi")
-    state = fit_rows.withColumn("_eta", F.log(F.col("_y") + 0.1)).checkpoint(eager=True)
+    state = fit_rows.withColumn("_eta", F.log(F.col("_y") + 0.1)).persist()
+    held = [state]
 
     mu = F.exp(F.col("_eta"))
     deviance = F.sum(
@@ -69,6 +76,7 @@ def poisson_fe(
         - (F.col("_y") - mu)
     ) * 2.0
     dev_prev = None
+    rounds = 0
     beta_prev = None
     fe = None
     converged = False
@@ -92,7 +100,14 @@ def poisson_fe(
         update = fe.transformed().select(
             unit, time, "_y", *xs, (F.col("_z") - F.col("_e")).alias("_eta")
         )
-        state = update.checkpoint(eager=True)
+        rounds += 1
+        if rounds % CHECKPOINT_EVERY == 0:
+            state = update.checkpoint(eager=True)
+        else:
+            state = update.persist()
+        held.append(state)
+        while len(held) > 2:
+            held.pop(0).unpersist()
 
     schema = T.StructType(COEF_FIELDS)
     if fe is None or fe.fits.get(()) is None or beta_prev is None:
@@ -116,4 +131,6 @@ def poisson_fe(
         se = math.sqrt(var) if var >= 0 and math.isfinite(var) else None
         stat = est / se if se else None
         out.append((term, est, se, stat, normal_two_sided_p(stat), n, None))
+    for held_state in held:
+        held_state.unpersist()
     return spark.createDataFrame(out, schema)

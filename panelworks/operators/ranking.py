@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelworks.session import scratch_root
 
 
 def global_row_number(
@@ -33,14 +32,15 @@ def global_row_number(
     when given, adds the total row count as a column.
     """
     spark = df.sparkSession
-    scratch_root(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = df.repartitionByRange(max(1, partitions), *order).withColumn(
         "_range_part", F.spark_partition_id()
     )
-    # Materialise so that partition ids and counts come from the same rows.
-    ranged = ranged.checkpoint(eager=True)
+    # Keep the partitioned rows so the counts and the numbering see the same
+    # partitions.  Range bounds are sampled deterministically from the input,
+    # so a lost cached block is recomputed into the same partition.
+    ranged = ranged.persist()
     counts = sorted(
         (r["_range_part"], r["n"])
         for r in ranged.groupBy("_range_part").agg(F.count(F.lit(1)).alias("n")).collect()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.numbers import interact, log_plus_one, post_indicator
 from panelworks.operators.fixed_effects import TwoWayFE
-from panelworks.operators.panel import balanced_grid, fill_panel
+from panelworks.operators.panel import balanced_grid
 from panelworks.plans.events import FIRST_YEAR, LAST_YEAR
 from panelworks.plans.region_panel import BREAK_YEAR
 from panelworks.session import table_path, write_table
@@ -57,27 +57,32 @@ def assemble_border_panel(
 ) -> DataFrame:
     """Balanced (country, admin1) x year panel with counts and unit-mean border distance.
 
-    Events of other years still define and describe their unit but add to
-    no cell.
+    One aggregation per (country, admin1, year) feeds both the unit's mean
+    distance (summed back from cell sums and counts, so it is the mean over
+    events, not over years) and the cells; events of other years still
+    define and describe their unit but add to no cell.
     """
-    units = unit_exposure_of(events).select("country", "admin1", "dist_border_km")
-    cells = (
-        events.filter(F.col("year").between(first_year, last_year))
-        .groupBy("country", "admin1", "year")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.coalesce(F.sum("fatalities"), F.lit(0)).alias("fatalities"),
-        )
+    cells = events.groupBy("country", "admin1", "year").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.coalesce(F.sum("fatalities"), F.lit(0)).alias("fatalities"),
+        F.sum("dist_border_km").alias("_dsum"),
+        F.count("dist_border_km").alias("_dn"),
+    )
+    units = cells.groupBy("country", "admin1").agg(
+        F.try_divide(F.sum("_dsum"), F.sum("_dn")).alias("dist_border_km"),
+        F.map_from_entries(
+            F.collect_list(F.struct(F.col("year"), F.struct("events", "fatalities")))
+        ).alias("_cells"),
     )
     grid = balanced_grid(units, "year", first_year, last_year)
-    panel = fill_panel(grid, cells, ["country", "admin1", "year"], ["events", "fatalities"])
-    return panel.select(
+    found = F.element_at(F.col("_cells"), F.col("year"))
+    return grid.select(
         "admin1",
         F.col("year").cast("int"),
         "country",
         "dist_border_km",
-        F.col("events").cast("bigint"),
-        F.col("fatalities").cast("bigint"),
+        F.coalesce(found["events"], F.lit(0)).cast("bigint").alias("events"),
+        F.coalesce(found["fatalities"], F.lit(0)).cast("bigint").alias("fatalities"),
         post_indicator("year", break_year).alias("post2015"),
     )
 

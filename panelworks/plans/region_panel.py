@@ -24,7 +24,7 @@ from panelworks.functions.numbers import (
     share_label,
 )
 from panelworks.operators.dedup import first_by_order
-from panelworks.operators.panel import balanced_grid, cell_counts, describe_panel, fill_panel
+from panelworks.operators.panel import balanced_grid, cell_counts, describe_panel
 from panelworks.operators.ranking import global_row_number, near_equal_bucket
 from panelworks.plans.events import FIRST_YEAR, LAST_YEAR, STUDY_COUNTRY, load_clean_events
 from panelworks.session import scratch_root, table_path, write_table
@@ -151,16 +151,31 @@ def assemble_region_panel(
     last_year: int = LAST_YEAR,
     break_year: int = BREAK_YEAR,
 ) -> DataFrame:
-    """Balanced panel from a clean event log and per-region covariates (lazy)."""
-    cells = cell_counts(
-        clean.filter(F.col("year").between(first_year, last_year)),
-        ["region", "year"],
-        ["fatalities"],
+    """Balanced panel from a clean event log and per-region covariates (lazy).
+
+    The clean log is aggregated once per (region, year) over all years; each
+    region's cells (one per year with events, so bounded by the number of
+    years) are then gathered into a map and expanded to the period grid.
+    Regions with events only outside the period keep their zero rows, and a
+    null region stays one unit.
+    """
+    cells = cell_counts(clean, ["region", "year"], ["fatalities"])
+    per_region = cells.groupBy("region").agg(
+        F.map_from_entries(
+            F.collect_list(
+                F.struct(F.col("year"), F.struct(F.col("events"), F.col("fatalities")))
+            )
+        ).alias("_cells")
+    )
+    grid = balanced_grid(per_region, "year", first_year, last_year)
+    found = F.element_at(F.col("_cells"), F.col("year"))
+    panel = grid.select(
+        "region",
+        "year",
+        F.coalesce(found["events"], F.lit(0)).alias("events"),
+        F.coalesce(found["fatalities"], F.lit(0)).alias("fatalities"),
+        post_indicator("year", break_year).alias("post2015"),
     )
-    units = clean.select("region").distinct()
-    grid = balanced_grid(units, "year", first_year, last_year)
-    panel = fill_panel(grid, cells, ["region", "year"], ["events", "fatalities"])
-    panel = panel.withColumn("post2015", post_indicator("year", break_year))
     panel = panel.join(covariates, "region", "left")
     panel = panel.withColumn(
         "gold_sites",
