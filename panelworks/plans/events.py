@@ -9,6 +9,8 @@ region name.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,25 +38,39 @@ def first_codings(raw: DataFrame) -> DataFrame:
 
 
 def clean_country_events(
-    raw: DataFrame, aliases: DataFrame, country: str = STUDY_COUNTRY
+    raw: DataFrame,
+    aliases: DataFrame,
+    country: str = STUDY_COUNTRY,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Clean log of one country: country filter first, then first coding, then canonical region.
 
     Filtering before de-duplication means an event id coded in two countries
-    counts in each; the filter is pushed into the Parquet scan.
+    counts in each; the filter is pushed into the Parquet scan.  ``columns``
+    limits the log to the columns a job needs (``region`` is always added):
+    the first coding is packed into one struct, so projecting before the
+    de-duplication is what keeps the scan from reading unused columns.
+    Rows sharing a ``row_order`` are identical, so the kept coding does not
+    depend on the projection.
     """
-    rows = raw.filter(F.col("country") == F.lit(country))
+    wanted = [c for c in CLEAN_COLUMNS if c != "region" and (columns is None or c in columns)]
+    keep = list(dict.fromkeys(["event_id_cnty", "row_order", "country", "admin1", *wanted]))
+    rows = raw.filter(F.col("country") == F.lit(country)).select(*keep)
     firsts = first_codings(rows)
-    return canonicalize(firsts, aliases, "admin1", "region").select(*CLEAN_COLUMNS)
+    named = canonicalize(firsts, aliases, "admin1", "region")
+    return named.select(*[c for c in CLEAN_COLUMNS if c == "region" or c in wanted])
 
 
 def load_clean_events(
-    spark: SparkSession, folder: str, country: str = STUDY_COUNTRY
+    spark: SparkSession,
+    folder: str,
+    country: str = STUDY_COUNTRY,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Clean log of ``country`` read from the tables in ``folder`` (lazy)."""
     raw = read_table(spark, folder, "conflict_events")
     aliases = read_table(spark, folder, "region_aliases")
-    return clean_country_events(raw, aliases, country)
+    return clean_country_events(raw, aliases, country, columns)
 
 
 def dedup_events(spark: SparkSession, folder: str, country: str = STUDY_COUNTRY) -> DataFrame:
@@ -80,7 +96,7 @@ def canonicalize_region_names(
 
 def cell_counts(spark: SparkSession, folder: str, country: str = STUDY_COUNTRY) -> DataFrame:
     """Clean events and fatalities per (region, year) with at least one event, all years."""
-    clean = load_clean_events(spark, folder, country)
+    clean = load_clean_events(spark, folder, country, ["year", "fatalities"])
     cells = count_cells(clean, ["region", "year"], ["fatalities"])
     return cells.select(
         "region", "year",

@@ -164,7 +164,9 @@ def cluster_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def unbalanced_panel(spark: SparkSession, folder: str, break_year: int = BREAK_YEAR) -> DataFrame:
     """Region-year cells that have events (no zero-filling), with covariates and model columns."""
-    clean = load_clean_events(spark, folder).filter(F.col("year").between(FIRST_YEAR, LAST_YEAR))
+    clean = load_clean_events(spark, folder, columns=["year", "fatalities"]).filter(
+        F.col("year").between(FIRST_YEAR, LAST_YEAR)
+    )
     cells = count_cells(clean, ["region", "year"], ["fatalities"])
     cells = cells.join(region_covariates_by_name(spark, folder), "region", "left")
     cells = cells.withColumn("post2015", post_indicator("year", break_year))

@@ -198,7 +198,7 @@ def build_region_panel(
 ) -> DataFrame:
     """Build the region panel from the raw inputs, write it as a table and read it back."""
     panel = assemble_region_panel(
-        load_clean_events(spark, folder, country),
+        load_clean_events(spark, folder, country, ["year", "fatalities"]),
         region_covariates_by_name(spark, folder),
         first_year, last_year, break_year,
     )
@@ -293,7 +293,9 @@ def pre_post_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Share of clean events of the period in each disorder type."""
-    clean = load_clean_events(spark, folder).filter(F.col("year").between(FIRST_YEAR, LAST_YEAR))
+    clean = load_clean_events(spark, folder, columns=["year", "disorder_type"]).filter(
+        F.col("year").between(FIRST_YEAR, LAST_YEAR)
+    )
     counts = clean.groupBy("disorder_type").agg(F.count(F.lit(1)).alias("events"))
     # One row per category, so the total over this window is a small reduction.
     total = F.sum("events").over(Window.partitionBy())
