@@ -3,7 +3,8 @@
 Outline vertices become segments by joining each vertex to the next one of
 its ring (an equi-join on ring and position, so a long ring is never sorted
 in one task).  The segment table of the outlines is small next to the point
-table; its size is checked before it is shipped to the executors.  Each
+table; its size is checked before it is shipped to the executors, and
+beyond the bound it is shipped in chunks whose minima are combined.  Each
 task then measures its share of the points against the segments with NumPy,
 pruning whole blocks of consecutive segments by their bounding boxes, so the
 result is the exact minimum without testing every segment.
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelworks.operators.ranking import global_row_number
+
 # Largest number of outline segments shipped to every task (4 doubles each).
 MAX_BROADCAST_SEGMENTS = 4_000_000
 # Consecutive segments grouped under one bounding box for pruning.
@@ -41,19 +44,43 @@ def nearest_other_outline(
     y: str,
     segments: DataFrame,
     out: str = "distance",
+    key: str | None = None,
+    max_segments: int = MAX_BROADCAST_SEGMENTS,
 ) -> DataFrame:
     """Add ``out`` = distance from (x, y) to the nearest segment of any group other than the point's.
 
     Points with a null coordinate, or with no segment of another group,
     get null.  The segments' coordinates must share the points' planar units.
+    When there are more than ``max_segments`` segments, they are cut into
+    chunks of at most that many (consecutive along each ring); the points
+    are measured against each chunk in turn and the per-chunk minima are
+    combined by ``key`` (a column that identifies a point), so memory per
+    task stays bounded and the result stays exact.
     """
-    spark = points.sparkSession
     seg_count = segments.count()
-    if seg_count > MAX_BROADCAST_SEGMENTS:
-        raise ValueError(
-            f"{seg_count} outline segments exceed the {MAX_BROADCAST_SEGMENTS} shipped to each task; "
-            "simplify the outlines first"
-        )
+    if seg_count <= max_segments:
+        return _measure_against(points, point_group, x, y, segments, out)
+    if key is None:
+        raise ValueError(f"{seg_count} segments need chunked measuring; pass the point key column")
+    numbered = global_row_number(
+        segments, [F.col("group"), F.col("_ring"), F.col("_seq")], name="_segment_pos"
+    ).withColumn("_chunk", F.floor(F.col("_segment_pos") / max_segments))
+    chunks = (seg_count + max_segments - 1) // max_segments
+    partial = None
+    for c in range(chunks):
+        part = numbered.filter(F.col("_chunk") == c).drop("_segment_pos", "_chunk")
+        measured = _measure_against(points.select(key, point_group, x, y), point_group, x, y, part, "_d")
+        measured = measured.select(key, "_d")
+        partial = measured if partial is None else partial.unionByName(measured)
+    best = partial.groupBy(key).agg(F.min("_d").alias(out))
+    return points.join(best, key, "left")
+
+
+def _measure_against(
+    points: DataFrame, point_group: str, x: str, y: str, segments: DataFrame, out: str
+) -> DataFrame:
+    """Exact nearest-segment distance with the segments shipped to every task."""
+    spark = points.sparkSession
     seg = segments.orderBy("group", "_ring", "_seq").select("group", "ax", "ay", "bx", "by").toPandas()
     groups = sorted(seg["group"].unique().tolist())
     packed = {

@@ -68,7 +68,9 @@ def event_border_distance(
     )
     outlines = projected(outline_vertices(vertices, countries), "longitude", "latitude")
     segments = ring_segments(outlines, "country_key", "ring_id", "seq", "x_m", "y_m")
-    measured = nearest_other_outline(points, "_key", "x_m", "y_m", segments, out="_dist_m")
+    measured = nearest_other_outline(
+        points, "_key", "x_m", "y_m", segments, out="_dist_m", key="event_id_cnty"
+    )
     return measured.select(
         "event_id_cnty", "country", (F.col("_dist_m") / 1000.0).alias("dist_border_km")
     )

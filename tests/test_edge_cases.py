@@ -141,9 +141,12 @@ def test_nearest_outline_matches_brute_force(spark):
             verts.append((g, ring, s + 1, float(xs[s % 150]), float(ys[s % 150])))
     pts = [(f"p{i}", "ABC"[i % 3], float(a), float(b)) for i, (a, b) in enumerate(rng.uniform(-120, 120, (300, 2)))]
     vdf = spark.createDataFrame(verts, "g string, ring int, seq int, x double, y double")
-    got = {r["id"]: r["distance"] for r in nearest_other_outline(
-        spark.createDataFrame(pts, "id string, g string, x double, y double"), "g", "x", "y",
-        ring_segments(vdf, "g", "ring", "seq", "x", "y")).collect()}
+    pdf = spark.createDataFrame(pts, "id string, g string, x double, y double")
+    segs = ring_segments(vdf, "g", "ring", "seq", "x", "y")
+    got = {r["id"]: r["distance"] for r in nearest_other_outline(pdf, "g", "x", "y", segs).collect()}
+    chunked = {r["id"]: r["distance"] for r in nearest_other_outline(
+        pdf, "g", "x", "y", segs, key="id", max_segments=100).collect()}
+    assert chunked == pytest.approx(got, rel=1e-12)
     v = np.array([(v[1], v[2], v[3], v[4]) for v in verts])
     groups = np.array([v[0] for v in verts])
     for pid, g, px, py in pts:
