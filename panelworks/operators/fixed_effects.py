@@ -52,8 +52,9 @@ ABSORBED_TOL = 1e-12
 # A regressor whose variation left after the earlier kept regressors is below
 # this share of its two-way demeaned sum of squares is collinear.
 COLLINEAR_TOL = 1e-10
-# Largest number of groups whose fitted parameters are broadcast to the rows.
-MAX_BROADCAST_GROUPS = 200_000
+# Largest parameter table (groups x numbers per group x 8 bytes) that is
+# broadcast to the rows; larger tables are joined by a shuffle.
+MAX_BROADCAST_PARAM_BYTES = 64 * 1024 * 1024
 
 COEF_FIELDS = [
     T.StructField("term", T.StringType()),
@@ -220,7 +221,7 @@ class TwoWayFE:
         rows = rows.dropna(subset=self.cols + [time, "_w"]).filter(F.col("_w") > 0)
         if periods is None:
             periods = sorted(
-                r[0] for r in rows.select(time).distinct().collect()
+                r[0] for r in rows.select(time).distinct().limit(MAX_PERIODS + 1).collect()
             )
         periods = sorted(periods)
         if len(periods) > MAX_PERIODS:
@@ -442,7 +443,8 @@ class TwoWayFE:
             for key, f in self.fits.items()
         ]
         pdf = df.sparkSession.createDataFrame(params, schema)
-        if len(params) <= MAX_BROADCAST_GROUPS:
+        numbers = len(self.xs) + m * len(self.periods)
+        if len(params) * numbers * 8 <= MAX_BROADCAST_PARAM_BYTES:
             pdf = F.broadcast(pdf)
         return join_null_safe(df, pdf, self.by, "inner")
 

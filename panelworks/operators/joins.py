@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes and plan statistics), without running a job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (from file sizes and plan statistics), without running a job.
+
+    None when the session does not expose the plan (a remote client).
+    """
+    jdf = getattr(df, "_jdf", None)
+    if jdf is None:
+        return None
+    return int(str(jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def checked_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -24,7 +30,8 @@ def checked_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Da
     scan), so the check costs no job.  A larger side is returned unmarked and
     the planner falls back to a shuffle join.
     """
-    if estimated_bytes(df) <= max_bytes:
+    size = estimated_bytes(df)
+    if size is not None and size <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -149,12 +149,41 @@ def test_vif_and_correlations(spark):
     assert cors["a~k"]["r"] is None and cors["a~k"]["n"] == 40
 
 
-def dense_poisson(p: pd.DataFrame, y: str, xs: list[str], unit: str, time: str):
+def dense_design(p: pd.DataFrame, xs: list[str], unit: str, time: str) -> np.ndarray:
     units = sorted(p[unit].unique())
     times = sorted(p[time].unique())
-    x = np.hstack([p[xs].to_numpy(float)]
-                  + [(p[unit] == u).to_numpy(float)[:, None] for u in units]
-                  + [(p[time] == t).to_numpy(float)[:, None] for t in times[1:]])
+    return np.hstack([p[xs].to_numpy(float)]
+                     + [(p[unit] == u).to_numpy(float)[:, None] for u in units]
+                     + [(p[time] == t).to_numpy(float)[:, None] for t in times[1:]])
+
+
+def dense_cluster_cov(x, resid_w, groups, weights):
+    """Sandwich (X'WX)^-1 (sum_g s_g s_g') (X'WX)^-1 with s_g = sum of x * resid_w over g."""
+    bread = np.linalg.pinv(x.T @ (x * weights[:, None]))
+    meat = np.zeros_like(bread)
+    for g in np.unique(groups):
+        sg = (x[groups == g] * resid_w[groups == g][:, None]).sum(axis=0)
+        meat += np.outer(sg, sg)
+    return bread @ meat @ bread
+
+
+def test_clustered_errors_unbalanced_match_dense_sandwich(spark):
+    rng = np.random.default_rng(21)
+    rows = [(f"u{u}", t, float(rng.normal() + 0.1 * u), float(rng.normal()), float(rng.normal() * (t > 2)))
+            for u in range(9) for t in range(6) if rng.random() > 0.2]
+    df = spark.createDataFrame(rows, "u string, t int, y double, x1 double, x2 double")
+    got = TwoWayFE(df, "y", ["x1", "x2"], "u", "t").fit().coefficients().toPandas()
+    p = pd.DataFrame(rows, columns=["u", "t", "y", "x1", "x2"])
+    x = dense_design(p, ["x1", "x2"], "u", "t")
+    beta = np.linalg.lstsq(x, p.y.to_numpy(), rcond=None)[0]
+    e = p.y.to_numpy() - x @ beta
+    cov = dense_cluster_cov(x, e, p.u.to_numpy(), np.ones(len(p)))
+    np.testing.assert_allclose(got["std_error"], np.sqrt(np.diag(cov))[:2], rtol=1e-8)
+    assert got["df"][0] == len(p) - p.u.nunique() - p.t.nunique() + 1 - 2
+
+
+def dense_poisson(p: pd.DataFrame, y: str, xs: list[str], unit: str, time: str):
+    x = dense_design(p, xs, unit, time)
     yv = p[y].to_numpy(float)
     b = np.zeros(x.shape[1])
     b[len(xs)] = math.log(yv.mean() + 0.1)
@@ -164,7 +193,7 @@ def dense_poisson(p: pd.DataFrame, y: str, xs: list[str], unit: str, time: str):
         b = b + step
         if np.abs(step).max() < 1e-12:
             break
-    return b[: len(xs)]
+    return b
 
 
 def test_poisson_matches_dummy_fit_with_zero_period(spark):
@@ -181,7 +210,16 @@ def test_poisson_matches_dummy_fit_with_zero_period(spark):
     df = spark.createDataFrame(rows, "u string, t int, y long, x1 double, x2 double")
     got = poisson_fe(df, "y", ["x1", "x2"], "u", "t").toPandas()
     p = pd.DataFrame(rows, columns=["u", "t", "y", "x1", "x2"])
-    expected = dense_poisson(p[p.t != 0], "y", ["x1", "x2"], "u", "t")
-    np.testing.assert_allclose(got["estimate"], expected, rtol=1e-6)
+    fitted = p[p.t != 0].reset_index(drop=True)
+    b = dense_poisson(fitted, "y", ["x1", "x2"], "u", "t")
+    np.testing.assert_allclose(got["estimate"], b[:2], rtol=1e-6)
     assert (got["n"] == len(rows)).all()
     assert got["df"].isna().all()
+    x = dense_design(fitted, ["x1", "x2"], "u", "t")
+    mu = np.exp(x @ b)
+    n, g, t = len(p), p.u.nunique(), p.t.nunique()
+    k = 2 + g + t - 1
+    cov = g / (g - 1) * (n - 1) / (n - k) * dense_cluster_cov(
+        x, fitted.y.to_numpy() - mu, fitted.u.to_numpy(), mu
+    )
+    np.testing.assert_allclose(got["std_error"], np.sqrt(np.diag(cov))[:2], rtol=1e-5)
