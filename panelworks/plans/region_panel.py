@@ -31,6 +31,7 @@ from panelworks.session import scratch_root, table_path, write_table
 from panelworks.sources.csv import read_csv, write_csv
 from panelworks.sources.sheet import cell_name, positional_rows
 from panelworks.sources.tables import read_table
+from panelworks.sources.workbook import read_sheet_cells
 
 BREAK_YEAR = 2015
 SHEET_VALUE_COLUMNS = 17
@@ -124,6 +125,20 @@ def ingest_mining_sheet(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingest_mining_workbooks(
+    spark: SparkSession, path: str, folder: str, sheet: str | int = 1
+) -> DataFrame:
+    """Typed mining rows read from the original workbook(s) under ``path``.
+
+    The sheet is read by cell position on the executors (``sheet`` is its
+    name or 1-based position) and then parsed exactly like the stored
+    sheet; ``folder`` supplies the spelling map.  Rows of several workbooks
+    are stacked, each keeping its own sheet row number.
+    """
+    cells = read_sheet_cells(spark, path, sheet, SHEET_VALUE_COLUMNS).drop("path")
+    return mining_sheet_rows(cells, read_table(spark, folder, "region_aliases"))
+
+
 def region_covariates_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """One row per canonical region with every static covariate.
 

@@ -1,0 +1,176 @@
+"""Workbook (.xlsx) sheets read by cell position on the executors.
+
+Spark has no spreadsheet source, so a folder of workbooks is listed with the
+``binaryFile`` source and each file is opened inside a task
+(``mapInPandas``): the ZIP container is read with :mod:`zipfile` and the
+sheet's XML is streamed with :mod:`xml.etree.ElementTree`.  A folder of many
+workbooks is therefore spread over the cluster, one file per task at most,
+and the sheet's rows reach Spark in Arrow batches.
+
+Cells come back as text by position (``c01`` .. ``cNN``) with their 1-based
+sheet row in ``row_no``, the same shape as a sheet stored cell by cell, so
+the positional readers apply unchanged.  Values are the stored ones: shared
+and inline strings with their padding, numbers as written in the file,
+booleans as ``TRUE``/``FALSE``, error codes as text; formats (dates, number
+styles) are not applied.  A cell or row that the file omits is null or
+absent.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from panelworks.sources.sheet import cell_name
+
+# XML namespaces of the Office Open XML spreadsheet parts.
+MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+DOC_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+_CELL_REF = re.compile(r"([A-Za-z]+)(\d+)")
+# Rows handed to Spark per Arrow batch.
+BATCH_ROWS = 10_000
+
+
+def _tag(name: str) -> str:
+    return f"{{{MAIN_NS}}}{name}"
+
+
+def column_number(letters: str) -> int:
+    """1-based column of a cell reference's letters ('A' -> 1, 'AA' -> 27)."""
+    n = 0
+    for ch in letters.upper():
+        n = n * 26 + (ord(ch) - ord("A") + 1)
+    return n
+
+
+def _text_of(element: ElementTree.Element) -> str:
+    """Concatenated text runs of a string item, leaving out phonetic hints."""
+    hints = {id(t) for ph in element.iter(_tag("rPh")) for t in ph.iter(_tag("t"))}
+    return "".join(
+        node.text for node in element.iter(_tag("t"))
+        if id(node) not in hints and node.text is not None
+    )
+
+
+def _sheet_part(book: zipfile.ZipFile, sheet: str | int) -> str:
+    """ZIP member holding ``sheet`` (a name, or a 1-based position in the workbook)."""
+    workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
+    sheets = workbook.find(_tag("sheets"))
+    entries = [] if sheets is None else list(sheets.findall(_tag("sheet")))
+    if isinstance(sheet, int):
+        chosen = entries[sheet - 1] if 0 < sheet <= len(entries) else None
+    else:
+        chosen = next((e for e in entries if e.get("name") == sheet), None)
+    if chosen is None:
+        raise KeyError(f"sheet {sheet!r} not found")
+    rel_id = chosen.get(f"{{{DOC_REL_NS}}}id")
+    rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels.findall(f"{{{PKG_REL_NS}}}Relationship"):
+        if rel.get("Id") == rel_id:
+            target = rel.get("Target", "")
+            if target.startswith("/"):
+                return target.lstrip("/")
+            return posixpath.normpath(posixpath.join("xl", target))
+    raise KeyError(f"sheet {sheet!r} has no part in the workbook")
+
+
+def _shared_strings(book: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in book.namelist():
+        return []
+    root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
+    return [_text_of(si) for si in root.findall(_tag("si"))]
+
+
+def sheet_rows(content: bytes, sheet: str | int, width: int) -> Iterator[tuple]:
+    """(row_no, cell 1 .. cell ``width``) for every row the sheet stores.
+
+    Cells beyond ``width`` are ignored; cells the row omits are None.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        part = _sheet_part(book, sheet)
+        shared = _shared_strings(book)
+        with book.open(part) as stream:
+            row_no = 0
+            for _, element in ElementTree.iterparse(stream, events=("end",)):
+                if element.tag != _tag("row"):
+                    continue
+                row_no = int(element.get("r")) if element.get("r") else row_no + 1
+                cells: list[str | None] = [None] * width
+                col = 0
+                for c in element.findall(_tag("c")):
+                    ref = _CELL_REF.fullmatch(c.get("r") or "")
+                    col = column_number(ref.group(1)) if ref else col + 1
+                    if col > width:
+                        continue
+                    kind = c.get("t", "n")
+                    value = c.find(_tag("v"))
+                    if kind == "inlineStr":
+                        inline = c.find(_tag("is"))
+                        text = None if inline is None else _text_of(inline)
+                    elif value is None or value.text is None:
+                        text = None
+                    elif kind == "s":
+                        text = shared[int(value.text)]
+                    elif kind == "b":
+                        text = "TRUE" if value.text.strip() == "1" else "FALSE"
+                    else:
+                        text = value.text
+                    cells[col - 1] = text
+                yield (row_no, *cells)
+                element.clear()
+
+
+def sheet_schema(width: int) -> T.StructType:
+    return T.StructType(
+        [T.StructField("path", T.StringType()), T.StructField("row_no", T.IntegerType())]
+        + [T.StructField(cell_name(p), T.StringType()) for p in range(1, width + 1)]
+    )
+
+
+def read_sheet_cells(
+    spark: SparkSession,
+    path: str,
+    sheet: str | int,
+    width: int,
+    glob: str = "*.xlsx",
+) -> DataFrame:
+    """Cells of one sheet of every workbook under ``path``, by position.
+
+    Columns: ``path`` (the workbook), ``row_no`` (1-based sheet row) and text
+    cells ``c01`` .. ``c<width>``.  ``sheet`` is a sheet name or a 1-based
+    position.  A workbook without the sheet fails the job rather than being
+    skipped silently.
+    """
+    schema = sheet_schema(width)
+    names = [f.name for f in schema.fields]
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "content")
+    )
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file_path, content in zip(batch["path"], batch["content"]):
+                rows = []
+                for row in sheet_rows(bytes(content), sheet, width):
+                    rows.append((file_path, *row))
+                    if len(rows) >= BATCH_ROWS:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows = []
+                if rows:
+                    yield pd.DataFrame(rows, columns=names)
+
+    return files.mapInPandas(parse, schema)

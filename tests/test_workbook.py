@@ -1,0 +1,113 @@
+"""Workbook source: a sheet written as .xlsx and read back by cell position."""
+
+import os
+import zipfile
+from xml.sax.saxutils import escape
+
+import pandas as pd
+
+from panelworks.plans.region_panel import ingest_mining_sheet, ingest_mining_workbooks
+from panelworks.sources.sheet import cell_name
+from panelworks.sources.workbook import column_number, read_sheet_cells
+from tests.helpers import assert_same_rows
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+
+def letters(col: int) -> str:
+    out = ""
+    while col:
+        col, rem = divmod(col - 1, 26)
+        out = chr(ord("A") + rem) + out
+    return out
+
+
+def sheet_xml(rows, shared):
+    """Worksheet XML mixing the cell encodings a workbook may use."""
+    body = []
+    for row_no, cells in rows:
+        parts = []
+        for col, value in enumerate(cells, start=1):
+            if value is None:
+                continue
+            # Writers may leave out the reference of a cell that follows its neighbour.
+            contiguous = col > 1 and cells[col - 2] is not None
+            ref = "" if contiguous and col % 5 == 0 else f' r="{letters(col)}{row_no}"'
+            if value.isdigit():
+                parts.append(f"<c{ref}><v>{value}</v></c>")
+            elif col % 3 == 0:
+                parts.append(f'<c{ref} t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>')
+            else:
+                shared.setdefault(value, len(shared))
+                parts.append(f'<c{ref} t="s"><v>{shared[value]}</v></c>')
+        # A cell past the sheet width, which the reader must ignore.
+        parts.append(f'<c r="{letters(len(cells) + 1)}{row_no}" t="b"><v>1</v></c>')
+        body.append(f'<row r="{row_no}">{"".join(parts)}</row>')
+    return f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(body)}</sheetData></worksheet>'
+
+
+def write_workbook(path, rows):
+    """Two-sheet workbook; the data sits in the second sheet, named 'Mines'."""
+    shared: dict[str, int] = {}
+    data = sheet_xml(rows, shared)
+    notes = sheet_xml([(1, ["see the second sheet"])], shared)
+    strings = "".join(
+        f'<si><t xml:space="preserve">{escape(s)}</t></si>'
+        for s, _ in sorted(shared.items(), key=lambda kv: kv[1])
+    )
+    with zipfile.ZipFile(path, "w") as book:
+        book.writestr("xl/workbook.xml", (
+            f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+            '<sheet name="Notes" sheetId="1" r:id="rId1"/>'
+            '<sheet name="Mines" sheetId="2" r:id="rId2"/></sheets></workbook>'
+        ))
+        book.writestr("xl/_rels/workbook.xml.rels", (
+            f'<Relationships xmlns="{PKG}">'
+            '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
+            '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>'
+        ))
+        book.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{strings}</sst>')
+        book.writestr("xl/worksheets/sheet1.xml", notes)
+        book.writestr("xl/worksheets/sheet2.xml", data)
+
+
+def table_rows(folder):
+    sheet = pd.read_parquet(os.path.join(folder, "mining_sheet.parquet"))
+    cells = [cell_name(p) for p in range(1, 18)]
+    return sheet, [
+        (int(r["row_no"]), [None if pd.isna(r[c]) else str(r[c]) for c in cells])
+        for _, r in sheet.iterrows()
+    ]
+
+
+def test_column_letters():
+    assert [column_number(x) for x in ["A", "Z", "AA", "AZ", "BA", "q"]] == [1, 26, 27, 52, 53, 17]
+
+
+def test_sheet_round_trip(spark, small, tmp_path):
+    sheet, rows = table_rows(small)
+    write_workbook(tmp_path / "mines.xlsx", rows)
+    by_name = read_sheet_cells(spark, str(tmp_path), "Mines", 17)
+    by_position = read_sheet_cells(spark, str(tmp_path), 2, 17)
+    expected = sheet.assign(row_no=sheet["row_no"].astype("int64"))
+    for df in (by_name, by_position):
+        actual = df.drop("path").toPandas()
+        assert_same_rows(actual, expected)
+
+
+def test_odd_sheet_round_trip(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "odd")
+    sheet, rows = table_rows(folder)
+    write_workbook(tmp_path / "odd.xlsx", rows)
+    actual = read_sheet_cells(spark, str(tmp_path), "Mines", 17).drop("path").toPandas()
+    assert_same_rows(actual, sheet)
+
+
+def test_workbooks_parse_like_the_stored_sheet(spark, small, tmp_path):
+    _, rows = table_rows(small)
+    write_workbook(tmp_path / "mines.xlsx", rows)
+    actual = ingest_mining_workbooks(spark, str(tmp_path), small, "Mines").toPandas()
+    expected = ingest_mining_sheet(spark, small).toPandas()
+    assert_same_rows(actual, expected)
