@@ -18,10 +18,14 @@ from pyspark.sql import types as T
 
 from panelworks.operators.ranking import global_row_number
 
-# Largest number of outline segments shipped to every task (4 doubles each).
-MAX_BROADCAST_SEGMENTS = 4_000_000
+# Largest number of outline segments shipped to every task (4 doubles each,
+# so 64 MB).
+MAX_BROADCAST_SEGMENTS = 2_000_000
 # Consecutive segments grouped under one bounding box for pruning.
 SEGMENT_BLOCK = 64
+# Largest points x blocks matrix of distance bounds built at once in a task
+# (8 bytes each); points are measured in steps that keep within it.
+MAX_BOUND_CELLS = 2_000_000
 
 
 def ring_segments(vertices: DataFrame, group: str, ring: str, seq: str, x: str, y: str) -> DataFrame:
@@ -46,6 +50,7 @@ def nearest_other_outline(
     out: str = "distance",
     key: str | None = None,
     max_segments: int = MAX_BROADCAST_SEGMENTS,
+    bound_cells: int = MAX_BOUND_CELLS,
 ) -> DataFrame:
     """Add ``out`` = distance from (x, y) to the nearest segment of any group other than the point's.
 
@@ -55,11 +60,12 @@ def nearest_other_outline(
     chunks of at most that many (consecutive along each ring); the points
     are measured against each chunk in turn and the per-chunk minima are
     combined by ``key`` (a column that identifies a point), so memory per
-    task stays bounded and the result stays exact.
+    task stays bounded and the result stays exact.  ``bound_cells`` caps the
+    points x segment-blocks matrix of distance bounds a task builds at once.
     """
     seg_count = segments.count()
     if seg_count <= max_segments:
-        return _measure_against(points, point_group, x, y, segments, out)
+        return _measure_against(points, point_group, x, y, segments, out, bound_cells)
     if key is None:
         raise ValueError(f"{seg_count} segments need chunked measuring; pass the point key column")
     numbered = global_row_number(
@@ -69,7 +75,9 @@ def nearest_other_outline(
     partial = None
     for c in range(chunks):
         part = numbered.filter(F.col("_chunk") == c).drop("_segment_pos", "_chunk")
-        measured = _measure_against(points.select(key, point_group, x, y), point_group, x, y, part, "_d")
+        measured = _measure_against(
+            points.select(key, point_group, x, y), point_group, x, y, part, "_d", bound_cells
+        )
         measured = measured.select(key, "_d")
         partial = measured if partial is None else partial.unionByName(measured)
     best = partial.groupBy(key).agg(F.min("_d").alias(out))
@@ -77,7 +85,13 @@ def nearest_other_outline(
 
 
 def _measure_against(
-    points: DataFrame, point_group: str, x: str, y: str, segments: DataFrame, out: str
+    points: DataFrame,
+    point_group: str,
+    x: str,
+    y: str,
+    segments: DataFrame,
+    out: str,
+    bound_cells: int = MAX_BOUND_CELLS,
 ) -> DataFrame:
     """Exact nearest-segment distance with the segments shipped to every task."""
     spark = points.sparkSession
@@ -97,18 +111,16 @@ def _measure_against(
         prepared = {}
         for g, s in outlines.items():
             starts = np.arange(0, len(s), block)
-            boxes = np.array(
-                [
-                    [
-                        min(s[i:i + block, 0].min(), s[i:i + block, 2].min()),
-                        min(s[i:i + block, 1].min(), s[i:i + block, 3].min()),
-                        max(s[i:i + block, 0].max(), s[i:i + block, 2].max()),
-                        max(s[i:i + block, 1].max(), s[i:i + block, 3].max()),
-                    ]
-                    for i in starts
-                ]
-            ).reshape(-1, 4)
-            prepared[g] = (s, starts, boxes)
+            if len(s):
+                boxes = np.column_stack([
+                    np.minimum.reduceat(np.minimum(s[:, 0], s[:, 2]), starts),
+                    np.minimum.reduceat(np.minimum(s[:, 1], s[:, 3]), starts),
+                    np.maximum.reduceat(np.maximum(s[:, 0], s[:, 2]), starts),
+                    np.maximum.reduceat(np.maximum(s[:, 1], s[:, 3]), starts),
+                ])
+            else:
+                boxes = np.zeros((0, 4))
+            prepared[g] = (s, starts, boxes, s[starts, :2])
 
         def seg_dist(px, py, s):
             ax, ay, bx, by = s[:, 0], s[:, 1], s[:, 2], s[:, 3]
@@ -123,22 +135,30 @@ def _measure_against(
             return np.sqrt(qx * qx + qy * qy).min(axis=1)
 
         def nearest(px, py, g):
-            s, starts, boxes = prepared[g]
+            s, starts, boxes, firsts = prepared[g]
+            out = np.full(len(px), np.inf)
             if len(s) == 0:
-                return np.full(len(px), np.inf)
-            gx = np.maximum(np.maximum(boxes[:, 0] - px[:, None], 0.0), px[:, None] - boxes[:, 2])
-            gy = np.maximum(np.maximum(boxes[:, 1] - py[:, None], 0.0), py[:, None] - boxes[:, 3])
-            lower = np.sqrt(gx * gx + gy * gy)
-            first = s[starts]
-            best = np.sqrt((first[:, 0] - px[:, None]) ** 2 + (first[:, 1] - py[:, None]) ** 2).min(axis=1)
-            for b in np.argsort(lower.mean(axis=0)):
-                act = lower[:, b] < best
-                if not act.any():
-                    continue
-                i = starts[b]
-                d = seg_dist(px[act], py[act], s[i:i + block])
-                best[act] = np.minimum(best[act], d)
-            return best
+                return out
+            # Points per step, so the points x blocks bound matrices stay small.
+            step = max(1, bound_cells // len(starts))
+            for lo in range(0, len(px), step):
+                qx, qy = px[lo:lo + step], py[lo:lo + step]
+                gx = np.maximum(np.maximum(boxes[:, 0] - qx[:, None], 0.0), qx[:, None] - boxes[:, 2])
+                gy = np.maximum(np.maximum(boxes[:, 1] - qy[:, None], 0.0), qy[:, None] - boxes[:, 3])
+                lower = np.sqrt(gx * gx + gy * gy)
+                # Each block's first vertex lies on the outline: an exact upper bound.
+                best = np.sqrt(
+                    (firsts[:, 0] - qx[:, None]) ** 2 + (firsts[:, 1] - qy[:, None]) ** 2
+                ).min(axis=1)
+                open_blocks = np.flatnonzero((lower < best[:, None]).any(axis=0))
+                for b in open_blocks[np.argsort(lower[:, open_blocks].min(axis=0))]:
+                    act = lower[:, b] < best
+                    if not act.any():
+                        continue
+                    i = starts[b]
+                    best[act] = np.minimum(best[act], seg_dist(qx[act], qy[act], s[i:i + block]))
+                out[lo:lo + step] = best
+            return out
 
         for pdf in batches:
             px = pdf["_px"].to_numpy(dtype=float, na_value=np.nan)

@@ -147,6 +147,9 @@ def test_nearest_outline_matches_brute_force(spark):
     chunked = {r["id"]: r["distance"] for r in nearest_other_outline(
         pdf, "g", "x", "y", segs, key="id", max_segments=100).collect()}
     assert chunked == pytest.approx(got, rel=1e-12)
+    stepped = {r["id"]: r["distance"] for r in nearest_other_outline(
+        pdf, "g", "x", "y", segs, bound_cells=5).collect()}
+    assert stepped == pytest.approx(got, rel=1e-12)
     v = np.array([(v[1], v[2], v[3], v[4]) for v in verts])
     groups = np.array([v[0] for v in verts])
     for pid, g, px, py in pts:
