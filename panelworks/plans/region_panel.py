@@ -335,9 +335,8 @@ def tercile_rows(panel: DataFrame) -> DataFrame:
 
 
 def exposure_terciles(spark: SparkSession, folder: str) -> DataFrame:
-    return tercile_rows(build_region_panel(spark, folder)).select(
-        "region", "year", "nbr_site", "gold_tercile"
-    )
+    panel = build_region_panel(spark, folder).select("region", "year", "nbr_site")
+    return tercile_rows(panel).select("region", "year", "nbr_site", "gold_tercile")
 
 
 def tercile_means(rows: DataFrame, break_year: int = BREAK_YEAR) -> DataFrame:
@@ -354,7 +353,8 @@ def tercile_means(rows: DataFrame, break_year: int = BREAK_YEAR) -> DataFrame:
 
 
 def dose_response(spark: SparkSession, folder: str) -> DataFrame:
-    return tercile_means(tercile_rows(build_region_panel(spark, folder)))
+    panel = build_region_panel(spark, folder).select("region", "year", "nbr_site", "events")
+    return tercile_means(tercile_rows(panel))
 
 
 def unit_tercile_rows(panel: DataFrame) -> DataFrame:
@@ -370,7 +370,8 @@ def unit_tercile_rows(panel: DataFrame) -> DataFrame:
 
 
 def dose_response_by_unit(spark: SparkSession, folder: str) -> DataFrame:
-    return tercile_means(unit_tercile_rows(build_region_panel(spark, folder)))
+    panel = build_region_panel(spark, folder).select("region", "year", "nbr_site", "events")
+    return tercile_means(unit_tercile_rows(panel))
 
 
 def export_panel_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
