@@ -223,3 +223,74 @@ def test_poisson_matches_dummy_fit_with_zero_period(spark):
         x, fitted.y.to_numpy() - mu, fitted.u.to_numpy(), mu
     )
     np.testing.assert_allclose(got["std_error"], np.sqrt(np.diag(cov))[:2], rtol=1e-5)
+
+
+def test_bootstrap_weights_match_physical_resamples(spark):
+    """A unit drawn k times counts as k separate units with their own effects."""
+    from panelworks.operators.bootstrap import bootstrap_fits
+
+    rng = np.random.default_rng(11)
+    units = [f"r{i}" for i in range(6)]
+    rows = []
+    for i, u in enumerate(units):
+        a, b = rng.normal(size=2)
+        for t in range(5):
+            post = float(t >= 3)
+            rows.append((u, t, 0.4 * a * post - 0.8 * b * post + 0.1 * i + 0.2 * t + rng.normal(),
+                         a * post, b * post))
+    panel_pd = pd.DataFrame(rows, columns=["region", "year", "y", "a", "b"])
+    panel = spark.createDataFrame(panel_pd)
+    picks = {1: [0, 0, 1, 2, 3, 5], 2: [4, 4, 4, 1, 2, 0], 3: [5, 3, 2, 2, 1, 1]}
+    draws = spark.createDataFrame(
+        [(rep, d + 1, units[u]) for rep, us in picks.items() for d, u in enumerate(us)],
+        "replicate int, draw int, region string",
+    )
+    got = bootstrap_fits(panel, draws, "y", ["a", "b"], "region", "year", ["a", "b"]).toPandas()
+    for rep, us in picks.items():
+        copies = pd.concat(
+            [panel_pd[panel_pd.region == units[u]].assign(region=f"copy{d}") for d, u in enumerate(us)]
+        )
+        expected = dense_twoway(copies, "y", ["a", "b"], "region", "year")
+        actual = got[got.replicate == rep].set_index("term").loc[["a", "b"], "estimate"].to_numpy()
+        np.testing.assert_allclose(actual, expected, rtol=1e-9)
+
+
+def test_cluster_scores_rebuild_model_a_errors(spark, small):
+    """Per-region scores from a dense dummy regression, and the errors they imply."""
+    from panelworks.plans import models
+
+    p = models.model_panel(spark, small).toPandas().dropna(subset=["log_events", *models.MODEL_A])
+    p["region"] = p["region"].fillna("<null>")
+    dummies = np.hstack(
+        [pd.get_dummies(p["region"]).to_numpy(float), pd.get_dummies(p["year"]).to_numpy(float)[:, 1:]]
+    )
+
+    def residual(v):
+        return v - dummies @ np.linalg.lstsq(dummies, v, rcond=None)[0]
+
+    xt = np.column_stack([residual(p[x].to_numpy(float)) for x in models.MODEL_A])
+    yt = residual(p["log_events"].to_numpy(float))
+    beta = np.linalg.lstsq(xt, yt, rcond=None)[0]
+    e = yt - xt @ beta
+    dense = pd.DataFrame(xt * e[:, None], columns=models.MODEL_A).groupby(p["region"].to_numpy()).sum()
+
+    scores = models.cluster_scores(spark, small).toPandas()
+    scores["region"] = scores["region"].fillna("<null>")
+    table = scores.pivot(index="region", columns="term", values="score")[models.MODEL_A]
+    np.testing.assert_allclose(table.loc[dense.index].to_numpy(), dense.to_numpy(), rtol=1e-7, atol=1e-9)
+    np.testing.assert_allclose(table.sum().to_numpy(), 0.0, atol=1e-8)
+
+    bread = np.linalg.inv(xt.T @ xt)
+    s = table.to_numpy()
+    se = np.sqrt(np.diag(bread @ (s.T @ s) @ bread))
+    fitted = models.twoway_fe_baseline(spark, small).toPandas().set_index("term")
+    np.testing.assert_allclose(fitted.loc[models.MODEL_A, "std_error"].to_numpy(), se, rtol=1e-7)
+    np.testing.assert_allclose(fitted.loc[models.MODEL_A, "estimate"].to_numpy(), beta, rtol=1e-7)
+
+
+def test_p_value_text_format():
+    from panelworks.plans.models import _format_p
+
+    assert [_format_p(v) for v in (None, 0.00009, 0.0001, 0.12, 0.123456, 1.0)] == [
+        None, "<0.0001", "0.0001", "0.1200", "0.1235", "1.0000"
+    ]
