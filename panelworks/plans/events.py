@@ -185,6 +185,38 @@ def event_log_profile(
     )
 
 
+def region_panel_quality(
+    spark: SparkSession,
+    folder: str,
+    country: str = STUDY_COUNTRY,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
+    """Audit of the panel's inputs per canonical region of the clean log.
+
+    For each region (a null region is one group): clean events, and the
+    share of them with null fatalities (counted as 0 in the panel), with a
+    missing coordinate, whose reported admin1 was a variant spelling recoded
+    to the region, and whose year lies outside the panel years.  One
+    aggregation with partial sums, so a region holding a large share of the
+    log costs no more than any other.
+    """
+    clean = load_clean_events(
+        spark, folder, country, ["admin1", "year", "fatalities", "longitude", "latitude"]
+    )
+
+    def share(flag):
+        return F.avg(flag.cast("double"))
+
+    return clean.groupBy("region").agg(
+        F.count(F.lit(1)).cast("bigint").alias("events"),
+        share(F.col("fatalities").isNull()).alias("null_fatalities"),
+        share(F.col("longitude").isNull() | F.col("latitude").isNull()).alias("null_coordinates"),
+        share(F.col("admin1").isNotNull() & (F.col("admin1") != F.col("region"))).alias("variant_spelling"),
+        share(~F.col("year").between(first_year, last_year)).alias("out_of_period"),
+    )
+
+
 # SQL over the input tables that states what each job returns; the tests
 # compare the jobs with it in DuckDB.
 
@@ -249,3 +281,13 @@ SELECT f.country, CAST(f.n_rows AS BIGINT) AS n_rows,
        CAST(f.variant_admin1 AS BIGINT) AS variant_admin1
 FROM flags f JOIN whole w ON f.country = w.country
 """
+
+REGION_PANEL_QUALITY_SQL = f"""
+WITH clean AS ({CLEAN_EVENTS_SQL})
+SELECT region, CAST(count(*) AS BIGINT) AS events,
+       avg(CASE WHEN fatalities IS NULL THEN 1.0 ELSE 0.0 END) AS null_fatalities,
+       avg(CASE WHEN longitude IS NULL OR latitude IS NULL THEN 1.0 ELSE 0.0 END) AS null_coordinates,
+       avg(CASE WHEN admin1 IS NOT NULL AND admin1 <> region THEN 1.0 ELSE 0.0 END) AS variant_spelling,
+       avg(CASE WHEN year BETWEEN 2000 AND 2025 THEN 0.0 ELSE 1.0 END) AS out_of_period
+FROM clean GROUP BY region
+"""

@@ -13,6 +13,7 @@ CASES = [
     ("cell_counts", events.cell_counts, events.CELL_COUNTS_SQL),
     ("country_year_totals", events.country_year_totals, events.COUNTRY_YEAR_TOTALS_SQL),
     ("event_log_profile", events.event_log_profile, events.EVENT_LOG_PROFILE_SQL),
+    ("region_panel_quality", events.region_panel_quality, events.REGION_PANEL_QUALITY_SQL),
     ("build_region_panel", region_panel.build_region_panel, region_panel.REGION_PANEL_SQL),
     ("export_panel_csv", region_panel.export_panel_csv, region_panel.REGION_PANEL_SQL),
     ("ingest_mining_sheet", region_panel.ingest_mining_sheet, region_panel.MINING_SHEET_SQL),

@@ -29,6 +29,7 @@ JOBS = [
     events.country_year_totals,
     events.event_log_profile,
     events.canonicalize_region_names,
+    events.region_panel_quality,
     border_panel.group_cell_stats,
     border_panel.unit_exposure,
     region_panel.exposure_terciles,
