@@ -77,34 +77,40 @@ def bootstrap_fits(
     time: str,
     required: Sequence[str],
     periods: Sequence[int] | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Slopes of every valid replicate: (replicate, term, estimate) for each estimated term.
+    """Slopes of every valid replicate: (by..., replicate, term, estimate) for each estimated term.
 
     A replicate is valid when its fit estimates every ``required`` term;
-    invalid replicates give no rows and are not redrawn.
+    invalid replicates give no rows and are not redrawn.  ``by`` columns of
+    the panel (for example a fake break year) fit one model per group, each
+    refitted on the same draws.
     """
     spark = panel.sparkSession
+    by = list(by)
     copies = draws.groupBy("replicate", unit).agg(F.count(F.lit(1)).alias("_copies"))
-    fe = TwoWayFE(panel, y, xs, unit, time, periods=periods).fit_unit_weights(
+    fe = TwoWayFE(panel, y, xs, unit, time, by=by, periods=periods).fit_unit_weights(
         copies, ["replicate"], "_copies"
     )
     out = []
-    for (rep,), fit in sorted(fe.fits.items()):
+    for key, fit in sorted(fe.fits.items()):
         kept = {x: fit.kept[j] for j, x in enumerate(xs)}
         if not all(kept.get(r, False) for r in required):
             continue
+        *groups, rep = key
         for j, x in enumerate(xs):
             if fit.kept[j]:
-                out.append((int(rep), x, float(fit.beta[j])))
+                out.append((*groups, int(rep), x, float(fit.beta[j])))
     schema = T.StructType(
-        [T.StructField("replicate", T.IntegerType()), T.StructField("term", T.StringType()),
-         T.StructField("estimate", T.DoubleType())]
+        [f for f in panel.schema.fields if f.name in by]
+        + [T.StructField("replicate", T.IntegerType()), T.StructField("term", T.StringType()),
+           T.StructField("estimate", T.DoubleType())]
     )
     return spark.createDataFrame(out, schema)
 
 
-def summarize_replicates(fits: DataFrame) -> DataFrame:
-    """Per term: valid count, mean, 2.5% and 97.5% quantiles (linear interpolation), sign shares, p.
+def summarize_replicates(fits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per (by..., term): valid count, mean, 2.5% and 97.5% quantiles (linear interpolation), sign shares, p.
 
     ``percentile`` is exact (not approximate); p = 2 x the smaller sign
     share, not capped at 1.
@@ -112,14 +118,14 @@ def summarize_replicates(fits: DataFrame) -> DataFrame:
     q = F.percentile(F.col("estimate"), [0.025, 0.975])
     le = F.avg((F.col("estimate") <= 0).cast("double"))
     ge = F.avg((F.col("estimate") >= 0).cast("double"))
-    return fits.groupBy("term").agg(
+    return fits.groupBy(*by, "term").agg(
         F.count(F.lit(1)).cast("bigint").alias("valid"),
         F.avg("estimate").alias("mean"),
         q.alias("_q"),
         le.alias("share_le_0"),
         ge.alias("share_ge_0"),
     ).select(
-        "term", "valid", "mean",
+        *by, "term", "valid", "mean",
         F.col("_q")[0].alias("ci_low"), F.col("_q")[1].alias("ci_high"),
         "share_le_0", "share_ge_0",
         (F.least("share_le_0", "share_ge_0") * 2.0).alias("p_two_sided"),

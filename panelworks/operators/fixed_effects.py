@@ -340,21 +340,25 @@ class TwoWayFE:
         the weighted sum of its units' vectors.  This needs one row per
         (group, unit) instead of one per (group, unit, period), which is what
         makes a many-replicate cluster bootstrap cheap.  The model must be
-        built without ``by`` and without row weights.
+        built without row weights.  With ``by`` columns (for example fake
+        break years), every model group is fitted for every weight group, the
+        weights being joined on the unit alone; fits are keyed by the ``by``
+        values followed by the ``group`` values.
         """
-        if self.by or self.weight:
-            raise ValueError("fit_unit_weights needs a model without by columns or row weights")
+        if self.weight:
+            raise ValueError("fit_unit_weights needs a model without row weights")
+        by = list(self.by)
         T_ = len(self.periods)
         m = len(self.cols)
         pairs = [(i, j) for i in range(m) for j in range(i, m)]
         dm = self._demeaned()
-        cells = dm.groupBy(self.unit, "_t").agg(
+        cells = dm.groupBy(*by, self.unit, "_t").agg(
             F.count(F.lit(1)).alias("_cnt"),
             *[F.sum(f"_d_{c}").alias(f"_sd{i}") for i, c in enumerate(self.cols)],
             *[F.sum(F.col(f"_d_{self.cols[i]}") * F.col(f"_d_{self.cols[j]}")).alias(f"_p{i}_{j}") for i, j in pairs],
             *[F.sum(F.col(c) * F.col(c)).alias(f"_r{i}") for i, c in enumerate(self.cols)],
         )
-        per_unit = cells.groupBy(self.unit).agg(
+        per_unit = cells.groupBy(*by, self.unit).agg(
             F.sum("_cnt").cast("double").alias("_n"),
             *[F.sum(f"_p{i}_{j}").alias(f"_p{i}_{j}") for i, j in pairs],
             *[F.sum(f"_r{i}").alias(f"_r{i}") for i in range(m)],
@@ -384,18 +388,18 @@ class TwoWayFE:
             )
         )
         vec = per_unit.withColumn("_pres", presence).select(
-            self.unit,
+            *by, self.unit,
             array_to_vector(F.concat(head, period_sums, F.col("_pres"), outer)).alias("_vec"),
         )
         joined = join_null_safe(
             weights.select(*group, self.unit, F.col(weight).cast("double").alias("_cw")),
             vec, [self.unit], "inner",
         )
-        sums = joined.groupBy(*group).agg(
+        sums = joined.groupBy(*by, *group).agg(
             Summarizer.metrics("sum").summary(F.col("_vec"), F.col("_cw")).alias("_s")
         )
         n_head = 2 + len(pairs) + m
-        self.by = list(group)
+        self.by = by + list(group)
         for r in sums.collect():
             v = np.asarray(r["_s"]["sum"].toArray())
             n, units = v[0], v[1]
@@ -409,7 +413,7 @@ class TwoWayFE:
             nt = v[pos: pos + T_]
             pos += T_
             q = v[pos: pos + T_ * T_].reshape(T_, T_)
-            key = tuple(r[g] for g in group)
+            key = tuple(r[g] for g in self.by)
             self.fits[key] = solve_group(key, int(round(n)), units, hvv, raw, hvd, nt, q)
         return self
 

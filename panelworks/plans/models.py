@@ -103,23 +103,35 @@ def break_effect(spark: SparkSession, folder: str, break_year: int = BREAK_YEAR)
     return fit_region_fe(panel, "log_events", ["gold_post"])
 
 
-def placebo_fits(
+def placebo_sample(
     panel: DataFrame,
     fake_breaks: Sequence[int] = PLACEBO_BREAKS,
     true_break: int = BREAK_YEAR,
 ) -> DataFrame:
-    """Gold-site effect at each fake break, fitted on years before the true break only.
+    """Rows before the true break, repeated per ``fake_break_year``, with ``gold_fake_post``.
 
-    The sample is cut first; every fake break is then a group of one grouped
-    fit, so all breaks share the same Spark jobs.
+    The sample is cut at the true break before the fake indicator is built.
     """
     pre = panel.filter(F.col("year") < true_break).withColumn(
         "fake_break_year", F.explode(F.array(*[F.lit(b) for b in fake_breaks]))
     )
-    pre = pre.withColumn(
+    return pre.withColumn(
         "gold_fake_post",
         interact("nbr_site", (F.col("year") >= F.col("fake_break_year")).cast("int")),
     )
+
+
+def placebo_fits(
+    panel: DataFrame,
+    fake_breaks: Sequence[int] = PLACEBO_BREAKS,
+    true_break: int = BREAK_YEAR,
+) -> DataFrame:
+    """Gold-site effect at each fake break, fitted on years before the true break only.
+
+    Every fake break is a group of one grouped fit, so all breaks share the
+    same Spark jobs.
+    """
+    pre = placebo_sample(panel, fake_breaks, true_break)
     fits = TwoWayFE(
         pre, "log_events", ["gold_fake_post"], "region", "year",
         by=["fake_break_year"], periods=[y for y in YEARS if y < true_break],

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelworks.operators.bootstrap import bootstrap_fits, resample_units, summarize_replicates
-from panelworks.plans.models import MODEL_A, YEARS, model_panel
+from panelworks.plans.models import MODEL_A, YEARS, model_panel, placebo_sample
+from panelworks.plans.region_panel import BREAK_YEAR
 
 BOOTSTRAP_REPLICATES = 500
 BOOTSTRAP_SEED = 42
@@ -35,6 +37,27 @@ def bootstrap_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summarize_replicates(cluster_bootstrap(spark, folder))
 
 
+def bootstrap_placebo(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster bootstrap of the placebo fits: per fake break, the summary of the gold-site slope.
+
+    The pre-break sample and fake indicators are those of the placebo fits;
+    every break is refitted on the same 500 resamples of whole regions as
+    the Model A bootstrap.  A replicate is valid when the placebo slope is
+    estimated.  All breaks and replicates share the same Spark jobs.
+    """
+    panel = model_panel(spark, folder)
+    draws = resample_units(panel, "region", BOOTSTRAP_REPLICATES, BOOTSTRAP_SEED)
+    pre = placebo_sample(panel)
+    fits = bootstrap_fits(
+        pre, draws, "log_events", ["gold_fake_post"], "region", "year", ["gold_fake_post"],
+        periods=[y for y in YEARS if y < BREAK_YEAR], by=["fake_break_year"],
+    )
+    return summarize_replicates(fits, by=["fake_break_year"]).select(
+        F.col("fake_break_year").cast("int"), "valid", "mean", "ci_low", "ci_high",
+        "share_le_0", "share_ge_0", "p_two_sided",
+    )
+
+
 CLUSTER_RESAMPLE_SQL = """
 WITH clean AS (
   SELECT coalesce(a.canonical, k.admin1) AS region

@@ -294,3 +294,29 @@ def test_p_value_text_format():
     assert [_format_p(v) for v in (None, 0.00009, 0.0001, 0.12, 0.123456, 1.0)] == [
         None, "<0.0001", "0.0001", "0.1200", "0.1235", "1.0000"
     ]
+
+
+def test_grouped_bootstrap_equals_separate_bootstraps(spark):
+    from panelworks.operators.bootstrap import bootstrap_fits
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(7):
+        site = float(rng.integers(0, 20))
+        for t in range(2000, 2010):
+            for brk in (2003, 2006):
+                rows.append((brk, f"r{i}", t, rng.normal() + 0.05 * site * (t >= 2005),
+                             site * (t >= brk)))
+    panel = spark.createDataFrame(rows, "brk int, region string, year int, y double, x double")
+    draws = spark.createDataFrame(
+        [(rep, d + 1, f"r{int(u)}") for rep in range(1, 6) for d, u in enumerate(rng.integers(0, 7, 7))],
+        "replicate int, draw int, region string",
+    )
+    grouped = bootstrap_fits(panel, draws, "y", ["x"], "region", "year", ["x"], by=["brk"]).toPandas()
+    for brk in (2003, 2006):
+        alone = bootstrap_fits(
+            panel.filter(f"brk = {brk}"), draws, "y", ["x"], "region", "year", ["x"]
+        ).toPandas().sort_values("replicate")
+        mine = grouped[grouped.brk == brk].sort_values("replicate")
+        assert list(mine.replicate) == list(alone.replicate)
+        np.testing.assert_allclose(mine.estimate.to_numpy(), alone.estimate.to_numpy(), rtol=1e-10)
