@@ -21,10 +21,15 @@ from panelworks.operators.ranking import global_row_number
 # Largest number of outline segments shipped to every task (4 doubles each,
 # so 64 MB).
 MAX_BROADCAST_SEGMENTS = 2_000_000
-# Consecutive segments grouped under one bounding box for pruning.
+# Consecutive segments grouped under one bounding box for pruning, and
+# consecutive blocks grouped under one super box above them.
 SEGMENT_BLOCK = 64
-# Largest points x blocks matrix of distance bounds built at once in a task
-# (8 bytes each); points are measured in steps that keep within it.
+BLOCK_FANOUT = 64
+# Width in planar units of the strips by which points are sorted inside a
+# partition before measuring, so neighbouring points are measured together.
+SORT_STRIP = 20_000.0
+# Largest points x super-blocks matrix of distance bounds built at once in a
+# task (8 bytes each); points are measured in steps that keep within it.
 MAX_BOUND_CELLS = 2_000_000
 
 
@@ -103,24 +108,38 @@ def _measure_against(
     }
     shared = spark.sparkContext.broadcast(packed)
     block = SEGMENT_BLOCK
+    fanout = BLOCK_FANOUT
 
     def measure(batches):
         import numpy as np
 
+        def boxes_of(lo_x, lo_y, hi_x, hi_y, starts):
+            return np.column_stack([
+                np.minimum.reduceat(lo_x, starts), np.minimum.reduceat(lo_y, starts),
+                np.maximum.reduceat(hi_x, starts), np.maximum.reduceat(hi_y, starts),
+            ])
+
         outlines = shared.value
         prepared = {}
         for g, s in outlines.items():
+            if len(s) == 0:
+                continue
+            # Level 1: blocks of consecutive segments; level 2: runs of blocks.
             starts = np.arange(0, len(s), block)
-            if len(s):
-                boxes = np.column_stack([
-                    np.minimum.reduceat(np.minimum(s[:, 0], s[:, 2]), starts),
-                    np.minimum.reduceat(np.minimum(s[:, 1], s[:, 3]), starts),
-                    np.maximum.reduceat(np.maximum(s[:, 0], s[:, 2]), starts),
-                    np.maximum.reduceat(np.maximum(s[:, 1], s[:, 3]), starts),
-                ])
-            else:
-                boxes = np.zeros((0, 4))
-            prepared[g] = (s, starts, boxes, s[starts, :2])
+            boxes = boxes_of(
+                np.minimum(s[:, 0], s[:, 2]), np.minimum(s[:, 1], s[:, 3]),
+                np.maximum(s[:, 0], s[:, 2]), np.maximum(s[:, 1], s[:, 3]), starts,
+            )
+            super_starts = np.arange(0, len(starts), fanout)
+            super_boxes = boxes_of(boxes[:, 0], boxes[:, 1], boxes[:, 2], boxes[:, 3], super_starts)
+            # Each super block's first vertex lies on the outline: an exact upper bound.
+            anchors = s[starts[super_starts], :2]
+            prepared[g] = (s, starts, boxes, super_starts, super_boxes, anchors)
+
+        def box_distance(px, py, b):
+            gx = np.maximum(np.maximum(b[:, 0] - px[:, None], 0.0), px[:, None] - b[:, 2])
+            gy = np.maximum(np.maximum(b[:, 1] - py[:, None], 0.0), py[:, None] - b[:, 3])
+            return np.sqrt(gx * gx + gy * gy)
 
         def seg_dist(px, py, s):
             ax, ay, bx, by = s[:, 0], s[:, 1], s[:, 2], s[:, 3]
@@ -135,28 +154,35 @@ def _measure_against(
             return np.sqrt(qx * qx + qy * qy).min(axis=1)
 
         def nearest(px, py, g):
-            s, starts, boxes, firsts = prepared[g]
             out = np.full(len(px), np.inf)
-            if len(s) == 0:
+            if g not in prepared:
                 return out
-            # Points per step, so the points x blocks bound matrices stay small.
-            step = max(1, bound_cells // len(starts))
+            s, starts, boxes, super_starts, super_boxes, anchors = prepared[g]
+            # Points per step, so the points x super-blocks bound matrix stays small;
+            # points arrive sorted by place, so a step's points lie close together.
+            step = max(1, bound_cells // len(super_starts))
             for lo in range(0, len(px), step):
                 qx, qy = px[lo:lo + step], py[lo:lo + step]
-                gx = np.maximum(np.maximum(boxes[:, 0] - qx[:, None], 0.0), qx[:, None] - boxes[:, 2])
-                gy = np.maximum(np.maximum(boxes[:, 1] - qy[:, None], 0.0), qy[:, None] - boxes[:, 3])
-                lower = np.sqrt(gx * gx + gy * gy)
-                # Each block's first vertex lies on the outline: an exact upper bound.
+                upper = box_distance(qx, qy, super_boxes)
                 best = np.sqrt(
-                    (firsts[:, 0] - qx[:, None]) ** 2 + (firsts[:, 1] - qy[:, None]) ** 2
+                    (anchors[:, 0] - qx[:, None]) ** 2 + (anchors[:, 1] - qy[:, None]) ** 2
                 ).min(axis=1)
-                open_blocks = np.flatnonzero((lower < best[:, None]).any(axis=0))
-                for b in open_blocks[np.argsort(lower[:, open_blocks].min(axis=0))]:
-                    act = lower[:, b] < best
-                    if not act.any():
+                open_supers = np.flatnonzero((upper < best[:, None]).any(axis=0))
+                for sb in open_supers[np.argsort(upper[:, open_supers].min(axis=0))]:
+                    act = np.flatnonzero(upper[:, sb] < best)
+                    if len(act) == 0:
                         continue
-                    i = starts[b]
-                    best[act] = np.minimum(best[act], seg_dist(qx[act], qy[act], s[i:i + block]))
+                    b_lo = super_starts[sb]
+                    b_hi = min(b_lo + fanout, len(starts))
+                    lower = box_distance(qx[act], qy[act], boxes[b_lo:b_hi])
+                    open_blocks = np.flatnonzero((lower < best[act, None]).any(axis=0))
+                    for b in open_blocks[np.argsort(lower[:, open_blocks].min(axis=0))]:
+                        hit = lower[:, b] < best[act]
+                        if not hit.any():
+                            continue
+                        rows = act[hit]
+                        i = starts[b_lo + b]
+                        best[rows] = np.minimum(best[rows], seg_dist(qx[rows], qy[rows], s[i:i + block]))
                 out[lo:lo + step] = best
             return out
 
@@ -179,6 +205,9 @@ def _measure_against(
     schema = T.StructType(
         [f for f in points.schema.fields] + [T.StructField(out, T.DoubleType())]
     )
+    # Sorting inside each partition (no shuffle) by strip, then northing, keeps
+    # the points of one measuring step close together, so few boxes open.
+    staged = staged.sortWithinPartitions(F.floor(F.col("_px") / SORT_STRIP), "_py")
     result = staged.mapInPandas(measure, schema)
     return result.withColumn(out, F.when(~F.isnan(F.col(out)), F.col(out)))
 
