@@ -3,21 +3,35 @@
 Outline vertices become segments by joining each vertex to the next one of
 its ring (an equi-join on ring and position, so a long ring is never sorted
 in one task).  The segment table of the outlines is small next to the point
-table; its size is checked before it is shipped to the executors, and
-beyond the bound it is shipped in chunks whose minima are combined.  Each
+table; its size is checked before it is shipped to the executors.  Each
 task then measures its share of the points against the segments with NumPy,
-pruning whole blocks of consecutive segments by their bounding boxes, so the
-result is the exact minimum without testing every segment.
+pruning blocks of consecutive segments (and runs of blocks) by their
+bounding boxes, so the result is the exact minimum without testing every
+segment.
+
+Outlines too detailed to ship whole are cut into tiles of consecutive
+segments.  Only a summary per tile (its box and one vertex) is shipped;
+each point gets an exact upper bound from the tile vertices and the list of
+tiles whose box lies within it.  Points and the segments of their candidate
+tiles then meet in a co-grouped shuffle keyed by tile, with busy tiles split
+into salted groups, and the per-tile minima are combined per point.
 """
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelworks.operators.ranking import global_row_number
 
+# Functions of this module run inside tasks; they are pickled by value, so
+# executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Largest number of outline segments shipped to every task (4 doubles each,
 # so 64 MB).
 MAX_BROADCAST_SEGMENTS = 2_000_000
@@ -31,6 +45,14 @@ SORT_STRIP = 20_000.0
 # Largest points x super-blocks matrix of distance bounds built at once in a
 # task (8 bytes each); points are measured in steps that keep within it.
 MAX_BOUND_CELLS = 2_000_000
+# Consecutive ring segments per tile when the outlines are too detailed to
+# ship whole; the tile summary (6 doubles per tile) is shipped instead, up to
+# this many bytes.
+TILE_SEGMENTS = 4096
+MAX_TILE_SUMMARY_BYTES = 64 * 1024 * 1024
+# Candidate points per co-group of one tile; busier tiles are split by a
+# hash of the point key and their segments copied to each split.
+POINTS_PER_GROUP = 50_000
 
 
 def ring_segments(vertices: DataFrame, group: str, ring: str, seq: str, x: str, y: str) -> DataFrame:
@@ -56,37 +78,221 @@ def nearest_other_outline(
     key: str | None = None,
     max_segments: int = MAX_BROADCAST_SEGMENTS,
     bound_cells: int = MAX_BOUND_CELLS,
+    tile_segments: int = TILE_SEGMENTS,
+    points_per_group: int = POINTS_PER_GROUP,
 ) -> DataFrame:
     """Add ``out`` = distance from (x, y) to the nearest segment of any group other than the point's.
 
     Points with a null coordinate, or with no segment of another group,
     get null.  The segments' coordinates must share the points' planar units.
-    When there are more than ``max_segments`` segments, they are cut into
-    chunks of at most that many (consecutive along each ring); the points
-    are measured against each chunk in turn and the per-chunk minima are
-    combined by ``key`` (a column that identifies a point), so memory per
-    task stays bounded and the result stays exact.  ``bound_cells`` caps the
-    points x segment-blocks matrix of distance bounds a task builds at once.
+    Up to ``max_segments`` segments are shipped to every task.  More detailed
+    outlines are searched tile by tile (``tile_segments`` segments per tile,
+    at most ``points_per_group`` points per co-group); that path needs
+    ``key``, a column that identifies a point.  ``bound_cells`` caps the
+    matrices of distance bounds a task builds at once.  Both paths are exact.
     """
     seg_count = segments.count()
     if seg_count <= max_segments:
         return _measure_against(points, point_group, x, y, segments, out, bound_cells)
     if key is None:
-        raise ValueError(f"{seg_count} segments need chunked measuring; pass the point key column")
+        raise ValueError(f"{seg_count} segments need the tiled search; pass the point key column")
+    best = _measure_by_tiles(
+        points.select(key, point_group, x, y), point_group, x, y, segments, key,
+        tile_segments, points_per_group, bound_cells,
+    )
+    return points.join(best.withColumnRenamed("_d", out), key, "left")
+
+
+def _index_boxes(boxes, anchors, fanout):
+    """Runs of ``fanout`` consecutive boxes: their starts, enclosing boxes and first anchors."""
+    import numpy as np
+
+    starts = np.arange(0, len(boxes), fanout)
+    runs = np.column_stack([
+        np.minimum.reduceat(boxes[:, 0], starts), np.minimum.reduceat(boxes[:, 1], starts),
+        np.maximum.reduceat(boxes[:, 2], starts), np.maximum.reduceat(boxes[:, 3], starts),
+    ])
+    return starts, runs, anchors[starts]
+
+
+def _box_distance(px, py, b):
+    """Points x boxes matrix of distances from each point to each box (0 inside)."""
+    import numpy as np
+
+    gx = np.maximum(np.maximum(b[:, 0] - px[:, None], 0.0), px[:, None] - b[:, 2])
+    gy = np.maximum(np.maximum(b[:, 1] - py[:, None], 0.0), py[:, None] - b[:, 3])
+    return np.sqrt(gx * gx + gy * gy)
+
+
+def _measure_by_tiles(
+    points: DataFrame,
+    point_group: str,
+    x: str,
+    y: str,
+    segments: DataFrame,
+    key: str,
+    tile_segments: int,
+    points_per_group: int,
+    bound_cells: int,
+) -> DataFrame:
+    """(key, _d): exact nearest distance per point through tiles of the outlines."""
+    spark = points.sparkSession
     numbered = global_row_number(
-        segments, [F.col("group"), F.col("_ring"), F.col("_seq")], name="_segment_pos"
-    ).withColumn("_chunk", F.floor(F.col("_segment_pos") / max_segments))
-    chunks = (seg_count + max_segments - 1) // max_segments
-    partial = None
-    for c in range(chunks):
-        part = numbered.filter(F.col("_chunk") == c).drop("_segment_pos", "_chunk")
-        measured = _measure_against(
-            points.select(key, point_group, x, y), point_group, x, y, part, "_d", bound_cells
+        segments, [F.col("group"), F.col("_ring"), F.col("_seq")], name="_pos"
+    ).select(
+        F.col("group").alias("_tg"),
+        F.floor(F.col("_pos") / tile_segments).cast("long").alias("_tile"),
+        "_pos", "ax", "ay", "bx", "by",
+    )
+    summary = numbered.groupBy("_tg", "_tile").agg(
+        F.least(F.min("ax"), F.min("bx")).alias("x0"),
+        F.least(F.min("ay"), F.min("by")).alias("y0"),
+        F.greatest(F.max("ax"), F.max("bx")).alias("x1"),
+        F.greatest(F.max("ay"), F.max("by")).alias("y1"),
+        F.min_by("ax", "_pos").alias("vx"),
+        F.min_by("ay", "_pos").alias("vy"),
+    )
+    n_tiles = summary.count()
+    if n_tiles * 8 * 8 > MAX_TILE_SUMMARY_BYTES:
+        raise ValueError(f"{n_tiles} tiles exceed the shipped summary bound; use larger tiles")
+    tiles = summary.orderBy("_tg", "_tile").toPandas()
+    packed = {
+        g: (
+            part["_tile"].to_numpy(dtype="int64"),
+            part[["x0", "y0", "x1", "y1"]].to_numpy(dtype=float),
+            part[["vx", "vy"]].to_numpy(dtype=float),
         )
-        measured = measured.select(key, "_d")
-        partial = measured if partial is None else partial.unionByName(measured)
-    best = partial.groupBy(key).agg(F.min("_d").alias(out))
-    return points.join(best, key, "left")
+        for g, part in tiles.groupby("_tg", sort=True)
+    }
+    shared = spark.sparkContext.broadcast(packed)
+    fanout = BLOCK_FANOUT
+    key_field = points.schema[key]
+    group_field = T.StructField("_tg", segments.schema["group"].dataType)
+    cand_schema = T.StructType([
+        key_field, group_field, T.StructField("_tile", T.LongType()),
+        T.StructField("_px", T.DoubleType()), T.StructField("_py", T.DoubleType()),
+        T.StructField("_u", T.DoubleType()),
+    ])
+
+    def candidates(batches):
+        import numpy as np
+        import pandas as pd
+
+        index = {
+            g: (ids, boxes, anchors, *_index_boxes(boxes, anchors, fanout))
+            for g, (ids, boxes, anchors) in shared.value.items()
+        }
+        for pdf in batches:
+            px = pdf[x].to_numpy(dtype=float, na_value=np.nan)
+            py = pdf[y].to_numpy(dtype=float, na_value=np.nan)
+            own = pdf[point_group].to_numpy(dtype=object)
+            ok = ~(np.isnan(px) | np.isnan(py))
+            upper = np.full(len(pdf), np.inf)
+            # Pass 1: exact upper bounds from run anchors, refined inside open runs.
+            for g, (ids, boxes, anchors, starts, runs, run_anchors) in index.items():
+                sel = np.flatnonzero(ok & (own != g))
+                step = max(1, bound_cells // len(starts))
+                for lo in range(0, len(sel), step):
+                    rows = sel[lo:lo + step]
+                    qx, qy = px[rows], py[rows]
+                    u = np.minimum(upper[rows], np.sqrt(
+                        (run_anchors[:, 0] - qx[:, None]) ** 2 + (run_anchors[:, 1] - qy[:, None]) ** 2
+                    ).min(axis=1))
+                    lower = _box_distance(qx, qy, runs)
+                    for r in np.flatnonzero((lower < u[:, None]).any(axis=0)):
+                        act = lower[:, r] < u
+                        a = anchors[starts[r]:starts[r] + fanout]
+                        u[act] = np.minimum(u[act], np.sqrt(
+                            (a[:, 0] - qx[act, None]) ** 2 + (a[:, 1] - qy[act, None]) ** 2
+                        ).min(axis=1))
+                    upper[rows] = u
+            # Pass 2: every tile whose box lies within the bound is a candidate.
+            found = []
+            for g, (ids, boxes, anchors, starts, runs, run_anchors) in index.items():
+                sel = np.flatnonzero(ok & (own != g))
+                step = max(1, bound_cells // len(starts))
+                for lo in range(0, len(sel), step):
+                    rows = sel[lo:lo + step]
+                    qx, qy, u = px[rows], py[rows], upper[rows]
+                    lower = _box_distance(qx, qy, runs)
+                    for r in np.flatnonzero((lower <= u[:, None]).any(axis=0)):
+                        act = np.flatnonzero(lower[:, r] <= u)
+                        span = slice(starts[r], starts[r] + fanout)
+                        near = _box_distance(qx[act], qy[act], boxes[span]) <= u[act, None]
+                        pi, ti = np.nonzero(near)
+                        if len(pi):
+                            hit = rows[act[pi]]
+                            found.append(pd.DataFrame({
+                                key: pdf[key].to_numpy()[hit], "_tg": g,
+                                "_tile": ids[span][ti], "_px": px[hit], "_py": py[hit],
+                                "_u": upper[hit],
+                            }))
+            if found:
+                yield pd.concat(found, ignore_index=True)
+
+    staged = points.sortWithinPartitions(F.floor(F.col(x) / SORT_STRIP), y)
+    cands = staged.mapInPandas(candidates, cand_schema)
+    salts = cands.groupBy("_tg", "_tile").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(points_per_group)).cast("int").alias("_salts")
+    )
+    salts = F.broadcast(salts) if n_tiles * 24 <= MAX_TILE_SUMMARY_BYTES else salts
+    cands = cands.join(salts, ["_tg", "_tile"]).withColumn(
+        "_salt", F.pmod(F.xxhash64(F.col(key)), F.col("_salts")).cast("int")
+    ).drop("_salts")
+    tile_segs = numbered.join(salts, ["_tg", "_tile"]).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    ).drop("_salts")
+    block = SEGMENT_BLOCK
+    result_schema = T.StructType([key_field, T.StructField("_d", T.DoubleType())])
+
+    def measure_tile(pts, segs):
+        import numpy as np
+        import pandas as pd
+
+        if len(pts) == 0:
+            return pd.DataFrame({key: [], "_d": []})
+        s = segs.sort_values("_pos")[["ax", "ay", "bx", "by"]].to_numpy(dtype=float)
+        qx = pts["_px"].to_numpy(dtype=float)
+        qy = pts["_py"].to_numpy(dtype=float)
+        best = pts["_u"].to_numpy(dtype=float).copy()
+        if len(s):
+            starts = np.arange(0, len(s), block)
+            boxes = np.column_stack([
+                np.minimum.reduceat(np.minimum(s[:, 0], s[:, 2]), starts),
+                np.minimum.reduceat(np.minimum(s[:, 1], s[:, 3]), starts),
+                np.maximum.reduceat(np.maximum(s[:, 0], s[:, 2]), starts),
+                np.maximum.reduceat(np.maximum(s[:, 1], s[:, 3]), starts),
+            ])
+            lower = _box_distance(qx, qy, boxes)
+            for b in np.argsort(lower.min(axis=0)):
+                act = lower[:, b] < best
+                if act.any():
+                    i = starts[b]
+                    best[act] = np.minimum(best[act], _segment_distance(qx[act], qy[act], s[i:i + block]))
+        return pd.DataFrame({key: pts[key].to_numpy(), "_d": best})
+
+    per_tile = (
+        cands.groupBy("_tg", "_tile", "_salt")
+        .cogroup(tile_segs.groupBy("_tg", "_tile", "_salt"))
+        .applyInPandas(measure_tile, result_schema)
+    )
+    return per_tile.groupBy(key).agg(F.min("_d").alias("_d"))
+
+
+def _segment_distance(px, py, s):
+    """Distance from each point to the nearest of the segments ``s`` (ax, ay, bx, by)."""
+    import numpy as np
+
+    ax, ay, bx, by = s[:, 0], s[:, 1], s[:, 2], s[:, 3]
+    dx, dy = bx - ax, by - ay
+    len2 = dx * dx + dy * dy
+    with np.errstate(invalid="ignore", divide="ignore"):
+        t = ((px[:, None] - ax) * dx + (py[:, None] - ay) * dy) / len2
+    t = np.where(len2 > 0, t, 0.0)
+    t = np.clip(t, 0.0, 1.0)
+    qx = px[:, None] - (ax + t * dx)
+    qy = py[:, None] - (ay + t * dy)
+    return np.sqrt(qx * qx + qy * qy).min(axis=1)
 
 
 def _measure_against(

@@ -21,16 +21,22 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from panelworks.sources.sheet import cell_name
 
+# Functions of this module run inside tasks; they are pickled by value, so
+# executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # XML namespaces of the Office Open XML spreadsheet parts.
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 DOC_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"

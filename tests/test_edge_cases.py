@@ -150,6 +150,11 @@ def test_nearest_outline_matches_brute_force(spark):
     stepped = {r["id"]: r["distance"] for r in nearest_other_outline(
         pdf, "g", "x", "y", segs, bound_cells=5).collect()}
     assert stepped == pytest.approx(got, rel=1e-12)
+    # Small tiles, few points per co-group (so busy tiles are salted), small bound steps.
+    tiled = {r["id"]: r["distance"] for r in nearest_other_outline(
+        pdf, "g", "x", "y", segs, key="id", max_segments=100, tile_segments=16,
+        points_per_group=25, bound_cells=40).collect()}
+    assert tiled == pytest.approx(got, rel=1e-12)
     v = np.array([(v[1], v[2], v[3], v[4]) for v in verts])
     groups = np.array([v[0] for v in verts])
     for pid, g, px, py in pts:
