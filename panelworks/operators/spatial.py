@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelworks.operators.ranking import global_row_number
+from panelworks.session import scratch_root
 
 # Functions of this module run inside tasks; they are pickled by value, so
 # executors do not need the package installed.
@@ -231,7 +232,10 @@ def _measure_by_tiles(
                 yield pd.concat(found, ignore_index=True)
 
     staged = points.sortWithinPartitions(F.floor(F.col(x) / SORT_STRIP), y)
-    cands = staged.mapInPandas(candidates, cand_schema)
+    # Written once to the shared checkpoint folder: the salt sizes and the
+    # co-group both read it, and a lost executor does not redo the search.
+    scratch_root(spark)
+    cands = staged.mapInPandas(candidates, cand_schema).checkpoint()
     salts = cands.groupBy("_tg", "_tile").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(points_per_group)).cast("int").alias("_salts")
     )
