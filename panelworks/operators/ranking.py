@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelworks.session import scratch_root
 
 
 def global_row_number(
@@ -37,10 +38,11 @@ def global_row_number(
     ranged = df.repartitionByRange(max(1, partitions), *order).withColumn(
         "_range_part", F.spark_partition_id()
     )
-    # Keep the partitioned rows so the counts and the numbering see the same
-    # partitions.  Range bounds are sampled deterministically from the input,
-    # so a lost cached block is recomputed into the same partition.
-    ranged = ranged.persist()
+    # Written once to the shared checkpoint folder, so the counts and the
+    # numbering read the very same partitions, even after a lost executor,
+    # and nothing stays cached in the session afterwards.
+    scratch_root(spark)
+    ranged = ranged.checkpoint()
     counts = sorted(
         (r["_range_part"], r["n"])
         for r in ranged.groupBy("_range_part").agg(F.count(F.lit(1)).alias("n")).collect()

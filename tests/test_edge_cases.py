@@ -169,3 +169,33 @@ def test_nearest_outline_matches_brute_force(spark):
             if len(q):
                 best = min(best, np.sqrt(((q - [px, py]) ** 2).sum(1)).min())
         assert got[pid] == pytest.approx(best, rel=1e-12)
+
+
+def test_results_ignore_row_order_and_partitioning(spark, small):
+    """The clean log, a global numbering and a two-way fit do not depend on input order or partitions."""
+    from panelworks.operators.fixed_effects import TwoWayFE
+    from panelworks.plans import models
+    from panelworks.sources.tables import read_table
+
+    raw = read_table(spark, small, "conflict_events")
+    aliases = read_table(spark, small, "region_aliases")
+    base = clean_country_events(raw, aliases).toPandas()
+    panel = models.model_panel(spark, small)
+    fit = TwoWayFE(panel, "log_events", models.MODEL_A, "region", "year").fit().fits[()].beta
+    for parts, seed in [(1, 1), (5, 2), (13, 3)]:
+        shuffled = raw.orderBy(F.rand(seed)).repartition(parts)
+        again = clean_country_events(shuffled, aliases).toPandas()
+        cols = list(base.columns)
+        assert base.sort_values(cols).reset_index(drop=True).equals(
+            again.sort_values(cols).reset_index(drop=True)
+        )
+        moved = panel.orderBy(F.rand(seed)).repartition(parts)
+        refit = TwoWayFE(moved, "log_events", models.MODEL_A, "region", "year").fit().fits[()].beta
+        np.testing.assert_allclose(refit, fit, rtol=1e-10)
+        numbered = global_row_number(
+            moved.select("region", "year"), [F.col("region"), F.col("year")], name="pos",
+            partitions=parts + 2,
+        ).toPandas().sort_values("pos")
+        assert list(numbered.pos) == list(range(len(numbered)))
+        keys = list(zip(numbered.region.fillna(""), numbered.year))
+        assert keys == sorted(keys)
