@@ -1,8 +1,16 @@
-"""CSV export with a header, NA for nulls and doubled quotes, readable back unchanged."""
+"""CSV input and output with a header, NA for nulls and doubled quotes.
+
+Exports keep cells as they are, so a written folder reads back unchanged.
+Input files (event extracts, panels from other tools) are read the way the
+study's scripts read them: a header row, cells trimmed of surrounding spaces,
+empty cells and ``NA`` as missing, and column types either declared or
+inferred from the data.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 CSV_OPTIONS = {
     "header": "true",
@@ -11,6 +19,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # ISO 8601 with microseconds, the precision of Spark timestamps.
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
@@ -19,6 +29,28 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a folder written by :func:`write_csv` with a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    trim: bool = False,
+    timestamp_format: str | None = None,
+) -> DataFrame:
+    """Read CSV files at ``path`` (a file, folder or glob) with a header row.
+
+    With ``schema`` the columns are typed as declared and only the columns a
+    query uses are parsed; without it the types are inferred, which costs one
+    extra pass over the files.  ``trim`` removes spaces around every cell,
+    as needed for hand-made extracts; it is off for folders written by
+    :func:`write_csv`, which round-trip exactly.  ``timestamp_format``
+    replaces the ISO 8601 pattern of the exports.  Empty cells and ``NA``
+    are null either way.
+    """
+    options = dict(CSV_OPTIONS)
+    if trim:
+        options.update(ignoreLeadingWhiteSpace="true", ignoreTrailingWhiteSpace="true")
+    if timestamp_format is not None:
+        options["timestampFormat"] = timestamp_format
+    reader = spark.read.options(**options)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(path)
