@@ -16,7 +16,7 @@ from panelworks.plans import models
 from panelworks.plans import region_panel as region
 from panelworks.plans import robustness
 from panelworks.operators.bootstrap import summarize_replicates
-from panelworks.plans.events import FIRST_YEAR, LAST_YEAR
+from panelworks.plans.events import FIRST_YEAR, LAST_YEAR, region_panel_quality
 from panelworks.session import table_path
 
 INDEX_SCHEMA = T.StructType(
@@ -37,6 +37,7 @@ def study_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {
         "region_panel": panel,
         "border_panel": border_panel,
+        "panel_quality": region_panel_quality(spark, folder),
         "period_totals": region.yearly_totals(panel, FIRST_YEAR, LAST_YEAR),
         "pre_post_split": region.split_at_break(panel),
         "category_shares": region.category_shares(spark, folder),
