@@ -383,7 +383,7 @@ def export_panel_csv(spark: SparkSession, folder: str, path: str | None = None)
     return read_csv(spark, path, PANEL_SCHEMA)
 
 
-# -- reference SQL (DuckDB) ----------------------------------------------------
+# -- SQL stating each result (DuckDB), used by the tests ----------------------
 
 _DECIMAL = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'"
 
