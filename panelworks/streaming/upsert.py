@@ -1,12 +1,17 @@
 """A clean event table kept current by merging arriving batches by event id.
 
-Each micro-batch merges its rows into the stored table: per event id the
-row with the lowest ``row_order`` wins, so a later batch replaces a stored
-row only with a lower one.  The merged table of batch ``k`` is written as
-version ``k``; a batch is recorded as committed after its version is
-written.  A batch always merges into the last version committed *before*
-it, so replaying a batch after a stop rewrites the same version with the
-same rows, and replayed copies change nothing.
+The table is stored in buckets by a hash of the event id (``bucket=<k>``
+folders).  Each micro-batch merges its rows into the buckets it touches:
+per event id the row with the lowest ``row_order`` wins, so a later batch
+replaces a stored row only with a lower one, and merging the same rows
+twice changes nothing.  Only touched buckets are read and rewritten, and no
+old copies are kept, so storage stays the size of the table.
+
+A batch first writes its merged buckets to a staging folder, then replaces
+those buckets in the table, then records its commit.  A batch replayed after
+a stop finds its commit (and does nothing), or finds its complete staging
+output and repeats the replacement from it (so a bucket lost half-way
+through a replacement is restored), or starts again from the table.
 """
 
 from __future__ import annotations
@@ -23,48 +28,75 @@ from panelworks.streaming.event_stream import read_event_stream
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("rows", T.LongType())]
 )
+DATA_SCHEMA = T.StructType(CONFLICT_EVENTS.fields + [T.StructField("bucket", T.IntegerType())])
+# Hash buckets of the stored table; a batch rewrites only the buckets its ids fall in.
+BUCKETS = 64
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("event_id_cnty")), F.lit(buckets)).cast("int")
+
+
+def _committed(spark: SparkSession, table: str, batch_id: int) -> bool:
+    return path_exists(spark, f"{table}/_commits/batch={batch_id}")
 
 
-def _committed(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    path = f"{table}/_commits"
-    if not path_exists(spark, path):
-        return None
-    commits = spark.read.parquet(path)
-    if before is not None:
-        commits = commits.filter(F.col("batch_id") < before)
-    return commits.agg(F.max("batch_id")).first()[0]
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The table as of the last committed batch (empty before the first)."""
-    last = _committed(spark, table)
-    if last is None:
+    if not path_exists(spark, f"{table}/data"):
         return spark.createDataFrame([], CONFLICT_EVENTS)
-    return spark.read.schema(CONFLICT_EVENTS).parquet(f"{table}/version={last}")
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> None:
-    """Merge one batch into the table, write it as version ``batch_id`` and record the commit."""
-    base_id = _committed(spark, table, before=batch_id)
-    rows = batch.select(*CONFLICT_EVENTS.fieldNames())
-    if base_id is not None:
-        base = spark.read.schema(CONFLICT_EVENTS).parquet(f"{table}/version={base_id}")
-        rows = base.unionByName(rows)
-    merged = first_by_order(rows, ["event_id_cnty"], ["row_order"])
-    merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
-    written = spark.read.parquet(f"{table}/version={batch_id}").count()
+    return spark.read.schema(DATA_SCHEMA).parquet(f"{table}/data").select(
+        *CONFLICT_EVENTS.fieldNames()
+    )
+
+
+def merge_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, table: str, buckets: int = BUCKETS
+) -> None:
+    """Merge one batch into the touched buckets of the table and record the commit."""
+    if _committed(spark, table, batch_id):
+        return
+    data = f"{table}/data"
+    staging = f"{table}/staging/batch={batch_id}"
+    made_staging = False
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        rows = batch.select(*CONFLICT_EVENTS.fieldNames()).withColumn("bucket", _bucket(buckets))
+        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
+        if touched and path_exists(spark, data):
+            base = spark.read.schema(DATA_SCHEMA).parquet(data).filter(F.col("bucket").isin(touched))
+            rows = base.unionByName(rows)
+        merged = first_by_order(rows, ["event_id_cnty"], ["row_order"])
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        made_staging = True
+    staged = spark.read.schema(DATA_SCHEMA).parquet(staging)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(data)
+    )
     (
-        spark.createDataFrame([(int(batch_id), int(written))], COMMIT_SCHEMA)
+        spark.createDataFrame([(int(batch_id), int(staged.count()))], COMMIT_SCHEMA)
         .write.mode("overwrite")
         .parquet(f"{table}/_commits/batch={batch_id}")
     )
+    if made_staging:
+        _remove(spark, staging)
 
 
-def upsert_stream(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
+def upsert_stream(
+    spark: SparkSession, source: str, table: str, checkpoint: str, buckets: int = BUCKETS
+) -> DataFrame:
     """Merge every available batch of ``source`` into ``table``; return the current table."""
     stream = read_event_stream(spark, source)
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, table))
+        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, table, buckets))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -61,3 +61,28 @@ def test_upsert_keeps_lowest_row_order_across_restart(spark, tmp_path):
     rows = {r["event_id_cnty"]: r for r in upsert_stream(spark, landing, table, ckpt).collect()}
     assert set(rows) == {"E1", "E2", "E3"}
     assert rows["E1"]["row_order"] == 2 and rows["E1"]["admin1"] == "Sud Lure"
+
+
+def test_upsert_merges_into_buckets_idempotently(spark, tmp_path):
+    import os
+
+    from panelworks.streaming.upsert import merge_batch, read_current
+
+    table = str(tmp_path / "t")
+
+    def batch(i):
+        return spark.createDataFrame(ARRIVALS[i], CONFLICT_EVENTS)
+
+    merge_batch(spark, batch(0), 0, table, buckets=3)
+    merge_batch(spark, batch(1), 1, table, buckets=3)
+    first = sorted(tuple(r) for r in read_current(spark, table).collect())
+    merge_batch(spark, batch(1), 1, table, buckets=3)   # a replayed, committed batch
+    merge_batch(spark, batch(1), 2, table, buckets=3)   # the same rows arriving again
+    assert sorted(tuple(r) for r in read_current(spark, table).collect()) == first
+    merge_batch(spark, batch(2), 3, table, buckets=3)
+    rows = {r["event_id_cnty"]: r for r in read_current(spark, table).collect()}
+    assert set(rows) == {"E1", "E2", "E3"}
+    assert rows["E1"]["row_order"] == 2
+    folders = sorted(os.listdir(os.path.join(table, "data")))
+    assert all(f.startswith("bucket=") or f.startswith("_") or f.startswith(".") for f in folders)
+    assert not os.path.exists(os.path.join(table, "staging", "batch=3"))
