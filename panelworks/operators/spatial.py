@@ -116,6 +116,18 @@ def _index_boxes(boxes, anchors, fanout):
     return starts, runs, anchors[starts]
 
 
+def _segment_boxes(s, starts):
+    """Bounding boxes (x0, y0, x1, y1) of the segment blocks beginning at ``starts``."""
+    import numpy as np
+
+    return np.column_stack([
+        np.minimum.reduceat(np.minimum(s[:, 0], s[:, 2]), starts),
+        np.minimum.reduceat(np.minimum(s[:, 1], s[:, 3]), starts),
+        np.maximum.reduceat(np.maximum(s[:, 0], s[:, 2]), starts),
+        np.maximum.reduceat(np.maximum(s[:, 1], s[:, 3]), starts),
+    ])
+
+
 def _box_distance(px, py, b):
     """Points x boxes matrix of distances from each point to each box (0 inside)."""
     import numpy as np
@@ -261,13 +273,7 @@ def _measure_by_tiles(
         best = pts["_u"].to_numpy(dtype=float).copy()
         if len(s):
             starts = np.arange(0, len(s), block)
-            boxes = np.column_stack([
-                np.minimum.reduceat(np.minimum(s[:, 0], s[:, 2]), starts),
-                np.minimum.reduceat(np.minimum(s[:, 1], s[:, 3]), starts),
-                np.maximum.reduceat(np.maximum(s[:, 0], s[:, 2]), starts),
-                np.maximum.reduceat(np.maximum(s[:, 1], s[:, 3]), starts),
-            ])
-            lower = _box_distance(qx, qy, boxes)
+            lower = _box_distance(qx, qy, _segment_boxes(s, starts))
             for b in np.argsort(lower.min(axis=0)):
                 act = lower[:, b] < best
                 if act.any():
@@ -323,46 +329,17 @@ def _measure_against(
     def measure(batches):
         import numpy as np
 
-        def boxes_of(lo_x, lo_y, hi_x, hi_y, starts):
-            return np.column_stack([
-                np.minimum.reduceat(lo_x, starts), np.minimum.reduceat(lo_y, starts),
-                np.maximum.reduceat(hi_x, starts), np.maximum.reduceat(hi_y, starts),
-            ])
-
-        outlines = shared.value
         prepared = {}
-        for g, s in outlines.items():
+        for g, s in shared.value.items():
             if len(s) == 0:
                 continue
             # Level 1: blocks of consecutive segments; level 2: runs of blocks.
             starts = np.arange(0, len(s), block)
-            boxes = boxes_of(
-                np.minimum(s[:, 0], s[:, 2]), np.minimum(s[:, 1], s[:, 3]),
-                np.maximum(s[:, 0], s[:, 2]), np.maximum(s[:, 1], s[:, 3]), starts,
-            )
-            super_starts = np.arange(0, len(starts), fanout)
-            super_boxes = boxes_of(boxes[:, 0], boxes[:, 1], boxes[:, 2], boxes[:, 3], super_starts)
-            # Each super block's first vertex lies on the outline: an exact upper bound.
-            anchors = s[starts[super_starts], :2]
+            boxes = _segment_boxes(s, starts)
+            # Each run's first vertex lies on the outline: an exact upper bound.
+            super_starts, super_boxes, anchors = _index_boxes(boxes, s[starts, :2], fanout)
             prepared[g] = (s, starts, boxes, super_starts, super_boxes, anchors)
 
-        def box_distance(px, py, b):
-            gx = np.maximum(np.maximum(b[:, 0] - px[:, None], 0.0), px[:, None] - b[:, 2])
-            gy = np.maximum(np.maximum(b[:, 1] - py[:, None], 0.0), py[:, None] - b[:, 3])
-            return np.sqrt(gx * gx + gy * gy)
-
-        def seg_dist(px, py, s):
-            ax, ay, bx, by = s[:, 0], s[:, 1], s[:, 2], s[:, 3]
-            dx, dy = bx - ax, by - ay
-            len2 = dx * dx + dy * dy
-            with np.errstate(invalid="ignore", divide="ignore"):
-                t = ((px[:, None] - ax) * dx + (py[:, None] - ay) * dy) / len2
-            t = np.where(len2 > 0, t, 0.0)
-            t = np.clip(t, 0.0, 1.0)
-            qx = px[:, None] - (ax + t * dx)
-            qy = py[:, None] - (ay + t * dy)
-            return np.sqrt(qx * qx + qy * qy).min(axis=1)
-
         def nearest(px, py, g):
             out = np.full(len(px), np.inf)
             if g not in prepared:
@@ -373,18 +350,18 @@ def _measure_against(
             step = max(1, bound_cells // len(super_starts))
             for lo in range(0, len(px), step):
                 qx, qy = px[lo:lo + step], py[lo:lo + step]
-                upper = box_distance(qx, qy, super_boxes)
+                super_lower = _box_distance(qx, qy, super_boxes)
                 best = np.sqrt(
                     (anchors[:, 0] - qx[:, None]) ** 2 + (anchors[:, 1] - qy[:, None]) ** 2
                 ).min(axis=1)
-                open_supers = np.flatnonzero((upper < best[:, None]).any(axis=0))
-                for sb in open_supers[np.argsort(upper[:, open_supers].min(axis=0))]:
-                    act = np.flatnonzero(upper[:, sb] < best)
+                open_supers = np.flatnonzero((super_lower < best[:, None]).any(axis=0))
+                for sb in open_supers[np.argsort(super_lower[:, open_supers].min(axis=0))]:
+                    act = np.flatnonzero(super_lower[:, sb] < best)
                     if len(act) == 0:
                         continue
                     b_lo = super_starts[sb]
                     b_hi = min(b_lo + fanout, len(starts))
-                    lower = box_distance(qx[act], qy[act], boxes[b_lo:b_hi])
+                    lower = _box_distance(qx[act], qy[act], boxes[b_lo:b_hi])
                     open_blocks = np.flatnonzero((lower < best[act, None]).any(axis=0))
                     for b in open_blocks[np.argsort(lower[:, open_blocks].min(axis=0))]:
                         hit = lower[:, b] < best[act]
@@ -392,7 +369,8 @@ def _measure_against(
                             continue
                         rows = act[hit]
                         i = starts[b_lo + b]
-                        best[rows] = np.minimum(best[rows], seg_dist(qx[rows], qy[rows], s[i:i + block]))
+                        near = _segment_distance(qx[rows], qy[rows], s[i:i + block])
+                        best[rows] = np.minimum(best[rows], near)
                 out[lo:lo + step] = best
             return out
 
