@@ -66,3 +66,16 @@ def test_alias_map_is_broadcast_not_shuffled(spark, small):
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     # One shuffle on the event id (first coding), one on the cell key.
     assert len(exchanges) == 2
+
+
+def test_border_distance_reads_only_point_columns(spark, small):
+    from panelworks.plans import geography
+
+    plan = executed_plan(geography.border_distance(spark, small))
+    assert not any(name in plan for name in ROW_PYTHON)
+    scans = raw_scans(plan)
+    assert scans
+    for scan in scans:
+        schema = scan[scan.index("ReadSchema"):]
+        for unused in ("notes", "actor1", "fatalities", "admin1", "ingested_at"):
+            assert unused not in schema
