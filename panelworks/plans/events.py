@@ -139,8 +139,9 @@ def event_log_profile(
     """Per country: rows, events, repeated codings, exact copies, nulls, out-of-period rows, variant names.
 
     Copies are counted as rows minus distinct ``row_order`` values per event,
-    since rows that share a ``row_order`` are identical; this groups on two
-    short keys instead of shuffling whole rows.
+    since rows that share a ``row_order`` are identical; this groups on short
+    keys instead of shuffling whole rows, and both per-event steps share one
+    shuffle.
     """
     raw = read_table(spark, folder, "conflict_events")
     aliases = read_table(spark, folder, "region_aliases")
@@ -158,7 +159,11 @@ def event_log_profile(
         (~F.col("year").between(first_year, last_year)).cast("long").alias("_out"),
         F.col("_variant").isNotNull().cast("long").alias("_variant_row"),
     )
-    per_order = flagged.groupBy("country", "event_id_cnty", "row_order").agg(
+    # Both per-event aggregations run on one partitioning by (country, event
+    # id), so the raw rows are shuffled once; an event has at most a few rows.
+    per_order = flagged.repartition("country", "event_id_cnty").groupBy(
+        "country", "event_id_cnty", "row_order"
+    ).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum("_null_admin1").alias("_null_admin1"),
         F.sum("_null_fat").alias("_null_fat"),
