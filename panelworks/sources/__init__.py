@@ -1,4 +1,4 @@
-"""Readers and writers: declared-schema tables, the positional sheet, CSV."""
+"""Readers and writers: declared-schema tables, the positional sheet, workbooks, CSV."""
 
 from panelworks.sources.tables import SCHEMAS, read_table
 
