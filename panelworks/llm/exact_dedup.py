@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.llm.graph import stored
+from panelworks.llm.rows import documents, stored
 from panelworks.llm.words import SPACES
 
 REMAINDER_BITS = 32
@@ -106,7 +106,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     doc_id, keep_id (the document that stays), group_size, kept, and digest
     (SHA-256 of the normalised text).  An empty table gives an empty result.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = documents(docs)
     digests = stored(docs.mapInArrow(_digests, "doc_id long, n_chars long, digest binary"))
     # Quotients as many as documents (up to 2^31) keep runs short.
     bits = min(31, max(RANGE_BITS, digests.count().bit_length()))
@@ -117,7 +117,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         prints.select("fingerprint").mapInArrow(_filters, FILTER)
         .groupBy("part").applyInArrow(_repeated, "fingerprint long")
     )
-    suspects = prints.join(repeated, "fingerprint").select("doc_id", "n_chars", "fingerprint")
+    suspects = prints.join(repeated, "fingerprint").select("doc_id", "n_chars", "fingerprint").distinct()
     normal = F.translate(F.coalesce("text", F.lit("")), SPACES.decode(), "")
     members = docs.join(suspects, "doc_id").select("doc_id", "n_chars", "fingerprint", normal.alias("normal"))
     # Bytes are compared here: rows fall in one group only if their whole texts are equal.
@@ -127,7 +127,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
             F.count("*").alias("group_size"),
         )
     ).select("fingerprint", "normal", (-F.col("best.minus")).alias("keep_id"), "group_size")
-    found = members.join(groups, ["fingerprint", "normal"]).select("doc_id", "keep_id", "group_size")
+    found = members.join(groups, ["fingerprint", "normal"]).groupBy("doc_id").agg(
+        F.min("keep_id").alias("keep_id"), F.max("group_size").alias("group_size")
+    )
     return digests.join(found, "doc_id", "left").select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),

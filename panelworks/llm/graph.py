@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.session import scratch_root
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder, so that later steps read it from there."""
-    scratch_root(df.sparkSession)
-    return df.checkpoint()
+from panelworks.llm.rows import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.llm.chunks import by_bucket, chunk_texts, unpacked
+from panelworks.llm.rows import documents
 from panelworks.llm.words import WordReader, mix, runs_of_words, text_slices
 
 BACKOFF = 0.4  # factor for each word of context that is given up
@@ -46,7 +47,7 @@ def score_documents(docs: DataFrame, order: int = 2, least_count: int = 2) -> Da
     Returns doc_id, n_words, log_score (sum of natural logarithms) and
     mean_score (per word; null for null, empty and blank texts).
     """
-    docs = docs.select("doc_id", "text")
+    docs = documents(docs)
     chunked, chunks = chunk_texts(docs)
     words = docs.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 0
 

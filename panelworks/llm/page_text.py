@@ -120,14 +120,20 @@ def named_content(blocks: list[Block]) -> list[bool]:
     """Whether each block is content by the names in the markup.
 
     Content lies in an element named as the main part, or anywhere if the page
-    has none, and in no element named as something else.
+    has none, and in no element named as something else.  Blocks without own
+    words that contain it count as content, so that below other blocks there
+    is only more of the same.
     """
     has_main = any(not MAIN.isdisjoint(b.names) for b in blocks)
     main, aside = [not has_main], [False]
     for b in blocks[1:]:
         main.append(main[b.parent] or not MAIN.isdisjoint(b.names))
         aside.append(aside[b.parent] or not ASIDE.isdisjoint(b.names))
-    return [m and not a for m, a in zip(main, aside, strict=True)]
+    content = [m and not a for m, a in zip(main, aside, strict=True)]
+    for i in range(len(blocks) - 1, 0, -1):
+        parent = blocks[i].parent
+        content[parent] |= content[i] and not blocks[parent].words and not aside[parent]
+    return content
 
 
 def features(block: Block) -> tuple[str, ...]:

@@ -27,9 +27,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelworks.llm.chunks import by_bucket, chunk_texts, unpacked
+from panelworks.llm.rows import documents
 from panelworks.llm.words import Texts, WordReader, Words, runs_of_words, text_slices
 
 MINIMISER_WORDS = 8
@@ -91,7 +91,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     removed (null stays null), else the remaining stretches as they stood,
     joined by spaces.
     """
-    chunked, chunks = chunk_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    chunked, chunks = chunk_texts(documents(docs))
     buckets = np.uint64(chunks)
 
     def minimisers(table: pa.Table) -> pa.Table:
@@ -153,7 +153,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
         found = Windows(table, width)
         code, _, row = found.read()
         _, first = _first_of_each(code)
-        repeated = (row[first] < row) | np.isin(code, elsewhere)
+        repeated = (found.ids[row[first]] < found.ids[row]) | np.isin(code, elsewhere)
         bad = {}
         starts = np.searchsorted(row, np.arange(table.num_rows + 1))
         for i in np.unique(row[repeated]):

@@ -17,7 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelworks.llm.graph import stored
+from panelworks.llm.rows import stored
 
 
 def host_of(url: Column) -> Column:
@@ -72,8 +72,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     ``pages`` has page_id (unique) and url; ``rules`` has rule (``host/path``)
     and verdict.  A rule fits its host and all subdomains if the path begins
-    with that of the rule.  Of equal rules the last verdict in alphabetical
-    order holds, so ``block`` wins over ``allow``.  Returns page_id, host,
+    with that of the rule.  Of equally long rules the last verdict in
+    alphabetical order holds, so ``block`` wins over ``allow``.  Returns page_id, host,
     path, rule (null if none fits) and verdict (``default`` if none fits); a
     null address, or one without ``://``, has an empty host and path.
     """
@@ -114,7 +114,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .withColumn("top", top)
         .where("kind = 1")
         .groupBy("page_id", "host", "path")
-        .agg(F.max_by("top", F.length("top.rule")).alias("top"))
+        .agg(F.max(F.struct(F.length("top.rule").alias("length"), "top.verdict", "top.rule")).alias("top"))
         .select(
             "page_id", "host", "path", F.col("top.rule").alias("rule"),
             F.coalesce("top.verdict", F.lit(default)).alias("verdict"),
