@@ -41,7 +41,7 @@ class Words(NamedTuple):
         return np.searchsorted(self.text, np.arange(texts + 1))
 
 
-def text_slices(column: pa.Array | pa.ChunkedArray, most_bytes: int = 2_000_000) -> Iterator[Texts]:
+def text_slices(column: pa.Array | pa.ChunkedArray, most_bytes: int = 1_000_000) -> Iterator[Texts]:
     """Cut a string column into runs of whole texts of about ``most_bytes``; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
