@@ -10,8 +10,7 @@ DataFrame work; only small moment matrices are solved on the driver.
 Subpackages:
 
 * ``sources``   - table readers with declared schemas, the positional sheet
-                  reader, a workbook (.xlsx) reader that runs on the executors,
-                  and CSV input and export.
+                  reader, and CSV input and export.
 * ``functions`` - column expressions (name recoding, number parsing, labels,
                   map projection) and small numeric helpers (p-values).
 * ``operators`` - reusable DataFrame operators: first-row de-duplication,

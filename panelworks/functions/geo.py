@@ -66,20 +66,3 @@ def utm_columns(
     if not north:
         northing = northing + F.lit(UTM_FALSE_NORTHING_SOUTH)
     return easting, northing
-
-
-def point_segment_distance(
-    px: Column, py: Column, ax: Column, ay: Column, bx: Column, by: Column
-) -> Column:
-    """Euclidean distance from point p to segment ab (planar coordinates).
-
-    t = clamp((p - a).(b - a) / |b - a|^2, 0, 1); a zero-length segment uses t = 0.
-    """
-    dx = bx - ax
-    dy = by - ay
-    len2 = dx * dx + dy * dy
-    t = F.when(len2 > 0, ((px - ax) * dx + (py - ay) * dy) / len2).otherwise(0.0)
-    t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), t))
-    qx = px - (ax + t * dx)
-    qy = py - (ay + t * dy)
-    return F.sqrt(qx * qx + qy * qy)

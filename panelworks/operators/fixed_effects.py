@@ -230,9 +230,9 @@ class TwoWayFE:
             )
         self.periods = list(periods)
         period_array = F.array(*[F.lit(p) for p in self.periods])
-        rows = rows.withColumn(
-            "_t", (F.array_position(period_array, F.col(time)) - 1).cast("int")
-        ).filter(F.col("_t") >= 0)
+        place = F.array_position(period_array, F.col(time)) - 1
+        unknown = F.raise_error(F.concat(F.lit("not among the model's periods: "), F.col(time).cast("string")))
+        rows = rows.withColumn("_t", F.when(place >= 0, place).otherwise(unknown.cast("long")).cast("int"))
         self.rows = rows
         self.fits: dict[tuple, GroupFit] = {}
 
@@ -500,10 +500,12 @@ class TwoWayFE:
         aggs.append(F.count(F.lit(1)).alias("_clusters"))
         out = {}
         for r in scores.groupBy(*self.by).agg(*aggs).collect():
+            key = tuple(r[b] for b in self.by)
+            if key not in self.fits:  # no usable row
+                continue
             mat = np.zeros((k, k))
             for i, j in pairs:
                 mat[i, j] = mat[j, i] = r[f"_m_{i}_{j}"] or 0.0
-            key = tuple(r[b] for b in self.by)
             out[key] = mat
             self.fits[key].extra["clusters"] = int(r["_clusters"])
         return out
@@ -514,8 +516,11 @@ class TwoWayFE:
         """Rows (by..., term, estimate, std_error, statistic, p_value, n, df), Student t test.
 
         The covariance is B^-1 (sum_g s_g s_g') B^-1 without a small-sample
-        factor; df = n - G - T + 1 - K with K the estimated slopes.
+        factor; df = n - G - T + 1 - K with K the estimated slopes.  Without a
+        usable row, all but the terms and n = 0 is null.
         """
+        if not self.fits and not self.by:
+            return [(term, None, None, None, None, 0, None) for term in self.xs]
         rows = []
         for key, fit in self.fits.items():
             k_est = fit.n_kept

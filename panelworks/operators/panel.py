@@ -38,17 +38,6 @@ def balanced_grid(
     )
 
 
-def fill_panel(
-    grid: DataFrame,
-    cells: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-) -> DataFrame:
-    """Left-join cell aggregates onto a grid on ``keys`` (null keys match) and zero-fill."""
-    joined = join_null_safe(grid, cells, keys, "left")
-    return joined.fillna(0, subset=list(measures))
-
-
 def describe_panel(df: DataFrame, unit: str, time: str) -> DataFrame:
     """One row: rows, units (null counted once), periods, repeated keys, year range, balance."""
     per_key = df.groupBy(unit, time).agg(F.count(F.lit(1)).alias("_n"))

@@ -109,6 +109,8 @@ def poisson_fe(
         while len(held) > 2:
             held.pop(0).unpersist()
 
+    if fe is not None and fe.fits.get(()) is not None and not converged:
+        raise RuntimeError(f"the Poisson fit did not converge in {max_iter} rounds")
     schema = T.StructType(COEF_FIELDS)
     if fe is None or fe.fits.get(()) is None or beta_prev is None:
         return spark.createDataFrame([(x, None, None, None, None, n, None) for x in xs], schema)
@@ -123,7 +125,7 @@ def poisson_fe(
     if fit.bread is not None:
         cov = corr * (fit.bread @ meat[np.ix_(idx, idx)] @ fit.bread)
     for j, term in enumerate(xs):
-        if j not in idx or cov is None or not converged and not np.isfinite(beta_prev[j]):
+        if j not in idx or cov is None:
             out.append((term, None, None, None, None, n, None))
             continue
         est = float(beta_prev[j])

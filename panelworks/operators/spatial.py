@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelworks.operators.ranking import global_row_number
 from panelworks.operators.ranking import global_row_number
 from panelworks.session import scratch_root
 
@@ -58,15 +59,18 @@ POINTS_PER_GROUP = 50_000
 
 def ring_segments(vertices: DataFrame, group: str, ring: str, seq: str, x: str, y: str) -> DataFrame:
     """Segments (group, ax, ay, bx, by) between consecutive vertices of each ring."""
-    a = vertices.select(
-        F.col(group).alias("group"), F.col(ring).alias("_ring"), F.col(seq).alias("_seq"),
-        F.col(x).alias("ax"), F.col(y).alias("ay"),
-    )
-    b = vertices.select(
-        F.col(ring).alias("_ring"), (F.col(seq) - 1).alias("_seq"),
-        F.col(x).alias("bx"), F.col(y).alias("by"),
+    # Positions in one order of all vertices: neighbours differ by one, whatever gaps seq has.
+    placed = global_row_number(
+        vertices.select(
+            F.col(group).alias("group"), F.col(ring).alias("_ring"), F.col(seq).alias("_seq"),
+            F.col(x).alias("ax"), F.col(y).alias("ay"),
+        ),
+        [F.col("_ring"), F.col("_seq")], "_place",
+    ).drop("_seq").withColumnRenamed("_place", "_seq")
+    following = placed.select(
+        "_ring", (F.col("_seq") - 1).alias("_seq"), F.col("ax").alias("bx"), F.col("ay").alias("by")
     )
-    return a.join(b, ["_ring", "_seq"]).select("group", "_ring", "_seq", "ax", "ay", "bx", "by")
+    return placed.join(following, ["_ring", "_seq"]).select("group", "_ring", "_seq", "ax", "ay", "bx", "by")
 
 
 def nearest_other_outline(

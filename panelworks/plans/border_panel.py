@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from panelworks.functions.numbers import interact, log_plus_one, post_indicator
 from panelworks.operators.fixed_effects import TwoWayFE
 from panelworks.operators.panel import balanced_grid
+from panelworks.plans.geography import measured_events
 from panelworks.plans.events import FIRST_YEAR, LAST_YEAR
 from panelworks.plans.region_panel import BREAK_YEAR
-from panelworks.session import table_path, write_table
+from panelworks.session import stored_table
 from panelworks.sources.tables import read_table
 
 BORDER_PANEL_COLUMNS = [
@@ -89,8 +90,30 @@ def assemble_border_panel(
 
 def build_border_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Build the admin1 panel from the distance log, write it as a table and read it back."""
-    panel = assemble_border_panel(read_table(spark, folder, "distance_events"))
-    return write_table(panel, table_path(spark, "border_panel", folder, FIRST_YEAR, LAST_YEAR))
+    return stored_table(
+        spark, "border_panel", folder, ["distance_events"], [FIRST_YEAR, LAST_YEAR],
+        lambda: assemble_border_panel(read_table(spark, folder, "distance_events")),
+    )
+
+
+def border_panel_from_outlines(spark: SparkSession, folder: str) -> DataFrame:
+    """The admin1 panel built from the raw log, with distances measured to the national outlines.
+
+    The de-duplicated events with their distances are written as a table and
+    the panel is built from it.
+    """
+    events = stored_table(
+        spark, "measured_events", folder, ["conflict_events", "region_aliases", "border_vertices"], [],
+        lambda: measured_events(
+            read_table(spark, folder, "conflict_events"),
+            read_table(spark, folder, "region_aliases"),
+            read_table(spark, folder, "border_vertices"),
+        ),
+    )
+    return stored_table(
+        spark, "measured_border_panel", folder, ["conflict_events", "region_aliases", "border_vertices"],
+        [FIRST_YEAR, LAST_YEAR], lambda: assemble_border_panel(events),
+    )
 
 
 def border_effects(panel: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:

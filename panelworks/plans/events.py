@@ -18,7 +18,7 @@ from panelworks.functions.names import canonicalize
 from panelworks.operators.dedup import first_by_order
 from panelworks.operators.joins import checked_broadcast
 from panelworks.operators.panel import cell_counts as count_cells
-from panelworks.session import table_path, write_table
+from panelworks.session import stored_table
 from panelworks.sources.tables import read_table
 
 STUDY_COUNTRY = "Aramesh"
@@ -75,8 +75,10 @@ def load_clean_events(
 
 def dedup_events(spark: SparkSession, folder: str, country: str = STUDY_COUNTRY) -> DataFrame:
     """Clean event log of one country, written as a table and read back."""
-    clean = load_clean_events(spark, folder, country)
-    return write_table(clean, table_path(spark, "clean_events", folder, country))
+    return stored_table(
+        spark, "clean_events", folder, ["conflict_events", "region_aliases"], [country],
+        lambda: load_clean_events(spark, folder, country),
+    )
 
 
 def canonicalize_region_names(
@@ -140,8 +142,8 @@ def event_log_profile(
 
     Copies are counted as rows minus distinct ``row_order`` values per event,
     since rows that share a ``row_order`` are identical; this groups on short
-    keys instead of shuffling whole rows, and both per-event steps share one
-    shuffle.
+    keys, and rows are combined before each shuffle, so an event that was sent
+    very often stays small.
     """
     raw = read_table(spark, folder, "conflict_events")
     aliases = read_table(spark, folder, "region_aliases")
@@ -159,9 +161,7 @@ def event_log_profile(
         (~F.col("year").between(first_year, last_year)).cast("long").alias("_out"),
         F.col("_variant").isNotNull().cast("long").alias("_variant_row"),
     )
-    # Both per-event aggregations run on one partitioning by (country, event
-    # id), so the raw rows are shuffled once; an event has at most a few rows.
-    per_order = flagged.repartition("country", "event_id_cnty").groupBy(
+    per_order = flagged.groupBy(
         "country", "event_id_cnty", "row_order"
     ).agg(
         F.count(F.lit(1)).alias("_rows"),

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelworks.functions.names import canonicalize
 from panelworks.functions.geo import utm_columns
 from panelworks.functions.names import country_key
 from panelworks.operators.spatial import nearest_other_outline, ring_segments
@@ -76,6 +77,30 @@ def event_border_distance(
     )
 
 
+def measured_events(
+    events: DataFrame, aliases: DataFrame, vertices: DataFrame, countries: Sequence[str] = STUDY_COUNTRIES
+) -> DataFrame:
+    """First codings among the rows of the study countries, with canonical admin1 and border distance.
+
+    ``country`` is the trimmed upper-case name; ``dist_border_km`` is null
+    where a coordinate is missing.
+    """
+    keyed = events.select(
+        "event_id_cnty", "row_order", country_key("country").alias("country"), "admin1", "year", "fatalities",
+        "longitude", "latitude",
+    )
+    firsts = first_codings(keyed.filter(F.col("country").isin(list(countries))))
+    named = canonicalize(firsts, aliases, "admin1", "region").drop("admin1").withColumnRenamed("region", "admin1")
+    outlines = projected(outline_vertices(vertices, countries), "longitude", "latitude")
+    measured = nearest_other_outline(
+        projected(named, "longitude", "latitude"), "country", "x_m", "y_m",
+        ring_segments(outlines, "country_key", "ring_id", "seq", "x_m", "y_m"), out="_dist_m", key="event_id_cnty",
+    )
+    return measured.select(
+        "event_id_cnty", "country", "admin1", "year", "fatalities", (F.col("_dist_m") / 1000.0).alias("dist_border_km")
+    )
+
+
 def border_distance(spark: SparkSession, folder: str) -> DataFrame:
     return event_border_distance(
         read_table(spark, folder, "conflict_events"), read_table(spark, folder, "border_vertices")

@@ -95,12 +95,14 @@ def poisson_fe(spark: SparkSession, folder: str) -> DataFrame:
     return poisson_region_fe(model_panel(spark, folder))
 
 
-def break_effect(spark: SparkSession, folder: str, break_year: int = BREAK_YEAR) -> DataFrame:
+def fit_break_effect(panel: DataFrame, break_year: int = BREAK_YEAR) -> DataFrame:
     """Gold-site exposure after the true break, alone, on the full panel."""
-    panel = model_panel(spark, folder).withColumn(
-        "gold_post", interact("nbr_site", post_indicator("year", break_year))
-    )
-    return fit_region_fe(panel, "log_events", ["gold_post"])
+    exposed = panel.withColumn("gold_post", interact("nbr_site", post_indicator("year", break_year)))
+    return fit_region_fe(exposed, "log_events", ["gold_post"])
+
+
+def break_effect(spark: SparkSession, folder: str, break_year: int = BREAK_YEAR) -> DataFrame:
+    return fit_break_effect(model_panel(spark, folder), break_year)
 
 
 def placebo_sample(

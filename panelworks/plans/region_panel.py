@@ -27,11 +27,10 @@ from panelworks.operators.dedup import first_by_order
 from panelworks.operators.panel import balanced_grid, cell_counts, describe_panel
 from panelworks.operators.ranking import global_row_number, near_equal_bucket
 from panelworks.plans.events import FIRST_YEAR, LAST_YEAR, STUDY_COUNTRY, load_clean_events
-from panelworks.session import scratch_root, table_path, write_table
+from panelworks.session import new_path, stored_table
 from panelworks.sources.csv import read_csv, write_csv
 from panelworks.sources.sheet import cell_name, positional_rows
 from panelworks.sources.tables import read_table
-from panelworks.sources.workbook import read_sheet_cells
 
 BREAK_YEAR = 2015
 SHEET_VALUE_COLUMNS = 17
@@ -125,20 +124,6 @@ def ingest_mining_sheet(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest_mining_workbooks(
-    spark: SparkSession, path: str, folder: str, sheet: str | int = 1
-) -> DataFrame:
-    """Typed mining rows read from the original workbook(s) under ``path``.
-
-    The sheet is read by cell position on the executors (``sheet`` is its
-    name or 1-based position) and then parsed exactly like the stored
-    sheet; ``folder`` supplies the spelling map.  Rows of several workbooks
-    are stacked, each keeping its own sheet row number.
-    """
-    cells = read_sheet_cells(spark, path, sheet, SHEET_VALUE_COLUMNS).drop("path")
-    return mining_sheet_rows(cells, read_table(spark, folder, "region_aliases"))
-
-
 def region_covariates_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """One row per canonical region with every static covariate.
 
@@ -212,13 +197,16 @@ def build_region_panel(
     break_year: int = BREAK_YEAR,
 ) -> DataFrame:
     """Build the region panel from the raw inputs, write it as a table and read it back."""
-    panel = assemble_region_panel(
-        load_clean_events(spark, folder, country, ["year", "fatalities"]),
-        region_covariates_by_name(spark, folder),
-        first_year, last_year, break_year,
+    return stored_table(
+        spark, "region_panel", folder,
+        ["conflict_events", "region_aliases", "region_covariates", "mining_sheet"],
+        [country, first_year, last_year, break_year],
+        lambda: assemble_region_panel(
+            load_clean_events(spark, folder, country, ["year", "fatalities"]),
+            region_covariates_by_name(spark, folder),
+            first_year, last_year, break_year,
+        ),
     )
-    path = table_path(spark, "region_panel", folder, country, first_year, last_year, break_year)
-    return write_table(panel, path)
 
 
 # -- tables read from the panel ------------------------------------------------
@@ -378,9 +366,9 @@ def export_panel_csv(spark: SparkSession, folder: str, path: str | None = None)
     """Write the region panel as CSV (header, NA for null), replacing earlier output; return the read-back."""
     panel = build_region_panel(spark, folder)
     if path is None:
-        path = table_path(spark, "region_panel_csv", folder)
+        path = new_path(spark, "region_panel_csv", folder)
     write_csv(panel, path)
-    return read_csv(spark, path, PANEL_SCHEMA)
+    return read_csv(spark, path, PANEL_SCHEMA, multi_line=True)
 
 
 # -- SQL stating each result (DuckDB), used by the tests ----------------------

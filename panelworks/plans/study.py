@@ -17,7 +17,7 @@ from panelworks.plans import region_panel as region
 from panelworks.plans import robustness
 from panelworks.operators.bootstrap import summarize_replicates
 from panelworks.plans.events import FIRST_YEAR, LAST_YEAR, region_panel_quality
-from panelworks.session import table_path
+from panelworks.session import new_path
 
 INDEX_SCHEMA = T.StructType(
     [
@@ -53,6 +53,7 @@ def study_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
             regions,
             [("cropl_mean", "nbr_site"), ("cropl_mean", "total_events"), ("nbr_site", "total_events")],
         ),
+        "break_effect": models.fit_break_effect(panel),
         "placebo": models.placebo_fits(panel),
         "bootstrap": summarize_replicates(robustness.bootstrap_model_a(panel)),
         "border_effects": border.border_effects(border_panel),
@@ -62,7 +63,7 @@ def study_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def run_study(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write every result table under ``output`` and return an index (result, rows, path)."""
     if output is None:
-        output = table_path(spark, "study", folder)
+        output = new_path(spark, "study", folder)
     index = []
     for name, df in study_results(spark, folder).items():
         path = f"{output}/{name}"

@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,15 +45,41 @@ def table_path(spark: SparkSession, kind: str, *parts: object) -> str:
     return f"{scratch_root(spark)}/tables/{kind}/{fingerprint(*parts)}"
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing an earlier version, and read it back.
+def new_path(spark: SparkSession, kind: str, *parts: object) -> str:
+    """A folder below that of the table that nothing has been written to."""
+    return f"{table_path(spark, kind, *parts)}/{uuid.uuid4().hex}"
 
-    Reading the written files cuts the lineage, so later jobs start from the
-    stored rows instead of recomputing the plan, and a lost executor only
-    costs a re-read.
+
+def stored_table(
+    spark: SparkSession, kind: str, folder: str, inputs: Sequence[str], parameters: Sequence[object],
+    build: Callable[[], DataFrame],
+) -> DataFrame:
+    """Table ``kind`` built from the tables ``inputs`` of ``folder``, written once per state of them.
+
+    While the input files and the parameters stay as they are, the stored rows
+    are read again instead of built again.  A changed input gives a new
+    version in a folder of its own, so a table that is still in use is never
+    overwritten.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    state = [input_files(spark, input_path(folder, name)) for name in inputs]
+    base = table_path(spark, kind, folder, *parameters, state)
+    complete = [f for f, _, _ in input_files(spark, base) if f.endswith("/_SUCCESS")] if path_exists(spark, base) else []
+    if complete:
+        return spark.read.parquet(os.path.dirname(min(complete)))
+    path = f"{base}/{uuid.uuid4().hex}"
+    build().write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, length and modification time of every file at or below ``path``."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
 
 
 def input_path(folder: str, name: str) -> str:

@@ -35,6 +35,7 @@ def read_csv(
     schema: T.StructType | None = None,
     trim: bool = False,
     timestamp_format: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files at ``path`` (a file, folder or glob) with a header row.
 
@@ -44,9 +45,11 @@ def read_csv(
     as needed for hand-made extracts; it is off for folders written by
     :func:`write_csv`, which round-trip exactly.  ``timestamp_format``
     replaces the ISO 8601 pattern of the exports.  Empty cells and ``NA``
-    are null either way.
+    are null either way.  ``multi_line`` reads cells that contain line feeds;
+    files are then read by one task each, so leave it off for large extracts
+    without such cells.
     """
-    options = dict(CSV_OPTIONS)
+    options = CSV_OPTIONS | {"multiLine": str(multi_line).lower()}
     if trim:
         options.update(ignoreLeadingWhiteSpace="true", ignoreTrailingWhiteSpace="true")
     if timestamp_format is not None:

@@ -132,7 +132,7 @@ def stream_cell_counts(
     rows = read_event_stream(spark, source).filter(F.col("country") == F.lit(country))
     rows = canonicalize(rows, aliases, "admin1", "region")
     run_counts(rows, ["region", "year"], output, checkpoint)
-    return latest_snapshot(spark, output).select("region", "year", "events", "fatalities")
+    return latest_snapshot(spark, output, "region string, year int, events long, fatalities long")
 
 
 def stream_country_year_counts(
@@ -141,4 +141,4 @@ def stream_country_year_counts(
     """Keep per (country, year) counts of first-coded events current; return the latest counts."""
     rows = read_event_stream(spark, source)
     run_counts(rows, ["country", "year"], output, checkpoint)
-    return latest_snapshot(spark, output).select("country", "year", "events", "fatalities")
+    return latest_snapshot(spark, output, "country string, year int, events long, fatalities long")

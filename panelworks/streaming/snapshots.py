@@ -23,8 +23,11 @@ def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the highest batch written to the table at ``path``."""
-    table = spark.read.parquet(path)
+def latest_snapshot(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """Rows of the highest batch written to the table at ``path``; none if all batches were empty.
+
+    ``columns`` declares the columns and types, which an empty table doesn't have.
+    """
+    table = spark.read.schema(f"{columns}, batch long").parquet(path)
     last = table.agg(F.max("batch")).first()[0]
     return table.filter(F.col("batch") == F.lit(last)).drop("batch")
