@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.operators.joins import join_null_safe
 
 
 def cell_counts(
