@@ -268,25 +268,21 @@ class TwoWayFE:
         T_ = len(self.periods)
         m = len(self.cols)
         uw = self._unit_window()
-        cell = Window.partitionBy(*[F.col(b) for b in self.by], F.col(self.unit), F.col("_t"))
-        dm = self._demeaned().withColumns(
-            {"_urows": F.count(F.lit(1)).over(uw), "_cellw": F.sum("_w").over(cell)}
-        )
-        profile = F.map_from_entries(
-            F.array_distinct(F.collect_list(F.struct(F.col("_t"), F.col("_cellw"))).over(uw))
-        )
-        dm = dm.withColumn("_prof", profile)
-        share = F.transform(
+        dm = self._demeaned().withColumn("_urows", F.count(F.lit(1)).over(uw))
+        # The unit's weight in each period: one dense vector, summed over the unit's rows.
+        own = F.transform(
             F.sequence(F.lit(0), F.lit(T_ - 1)),
-            lambda s: F.coalesce(F.element_at(F.col("_prof"), s), F.lit(0.0))
-            * F.col("_w") / F.col("_wsum"),
+            lambda s: F.when(s == F.col("_t"), F.col("_w")).otherwise(F.lit(0.0)),
         )
+        dm = dm.withColumn("_own", array_to_vector(own))
+        profile = Summarizer.metrics("sum").summary(F.col("_own")).over(uw)
+        dm = dm.withColumn("_prof", profile["sum"])
         pairs = [(i, j) for i in range(m) for j in range(i, m)]
         aggs = [
             F.count(F.lit(1)).alias("_n"),
             F.sum(F.lit(1.0) / F.col("_urows")).alias("_units"),
             F.sum("_w").alias("_nt"),
-            Summarizer.sum(array_to_vector(share)).alias("_q"),
+            Summarizer.metrics("sum").summary(F.col("_prof"), F.col("_w") / F.col("_wsum")).alias("_q"),
             *[
                 F.sum(F.col("_w") * F.col(f"_d_{self.cols[i]}") * F.col(f"_d_{self.cols[j]}")).alias(
                     f"_hvv_{i}_{j}"
@@ -318,7 +314,7 @@ class TwoWayFE:
                 n += int(r["_n"])
                 units += float(r["_units"])
                 nt[t] = r["_nt"]
-                q[t, :] = np.asarray(r["_q"].toArray())
+                q[t, :] = np.asarray(r["_q"]["sum"].toArray())
                 for i, j in pairs:
                     hvv[i, j] += r[f"_hvv_{i}_{j}"] or 0.0
                 for i in range(m):

@@ -88,7 +88,7 @@ def twoway_fe_without_top_region(
 
 
 def poisson_region_fe(panel: DataFrame) -> DataFrame:
-    return fit_poisson(panel, "events", MODEL_A, "region", "year", periods=YEARS)
+    return fit_poisson(panel, "events", MODEL_A, "region", "year")
 
 
 def poisson_fe(spark: SparkSession, folder: str) -> DataFrame:
