@@ -105,6 +105,21 @@ def break_effect(spark: SparkSession, folder: str, break_year: int = BREAK_YEAR)
     return fit_break_effect(model_panel(spark, folder), break_year)
 
 
+def yearly_gold_effects(panel: DataFrame, base_year: int = BREAK_YEAR - 1) -> DataFrame:
+    """Gold-site effect of every year relative to ``base_year``, all years fitted together."""
+    years = {f"gold_{year}": year for year in YEARS if year != base_year}
+    exposed = panel.where("nbr_site is not null").withColumns(
+        {name: F.when(F.col("year") == year, F.col("nbr_site")).otherwise(0) for name, year in years.items()}
+    )
+    return fit_region_fe(exposed, "log_events", list(years)).select(
+        F.substring_index("term", "_", -1).cast("int").alias("year"), "estimate", "std_error", "p_value", "n"
+    )
+
+
+def gold_effect_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return yearly_gold_effects(model_panel(spark, folder))
+
+
 def placebo_sample(
     panel: DataFrame,
     fake_breaks: Sequence[int] = PLACEBO_BREAKS,

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from panelworks.plans import border_panel, events, geography, region_panel, robustness
+from panelworks.plans import audits, border_panel, events, geography, region_panel, robustness
 from tests.helpers import assert_same_rows, duckdb_with_tables
 
 CASES = [
@@ -14,6 +14,8 @@ CASES = [
     ("country_year_totals", events.country_year_totals, events.COUNTRY_YEAR_TOTALS_SQL),
     ("event_log_profile", events.event_log_profile, events.EVENT_LOG_PROFILE_SQL),
     ("region_panel_quality", events.region_panel_quality, events.REGION_PANEL_QUALITY_SQL),
+    ("count_revisions", audits.count_revisions, audits.COUNT_REVISIONS_SQL),
+    ("reconcile_event_logs", audits.reconcile_event_logs, audits.LOG_DIFFERENCES_SQL),
     ("build_region_panel", region_panel.build_region_panel, region_panel.REGION_PANEL_SQL),
     ("export_panel_csv", region_panel.export_panel_csv, region_panel.REGION_PANEL_SQL),
     ("ingest_mining_sheet", region_panel.ingest_mining_sheet, region_panel.MINING_SHEET_SQL),
@@ -42,7 +44,7 @@ def test_job_matches_sql(spark, small, name, job, sql):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name,job,sql", CASES[:8], ids=[c[0] for c in CASES[:8]])
+@pytest.mark.parametrize("name,job,sql", CASES[:10], ids=[c[0] for c in CASES[:10]])
 def test_job_matches_sql_on_odd_rows(spark, data_root, name, job, sql):
     """The small copy with nulls, repeated rows and repeated keys."""
     folder = os.path.join(data_root, "odd")

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelworks.plans import border_panel, models, region_panel
+from panelworks.plans import border_panel, charts, models, region_panel
 from tests.helpers import duckdb_with_tables
 
 
@@ -77,3 +77,47 @@ def test_border_effects(spark, small):
         slopes, errors, n = dense_fit(rows, "log_events", ["x"], "admin1")
         assert found.coefficient[country] == pytest.approx(slopes[0], rel=1e-6)
         assert found.std_error[country] == pytest.approx(errors[0], rel=1e-6) and found.n[country] == n
+
+
+def test_gold_effect_by_year(spark, small, panel):
+    """A year's effect is the slope over regions of the change since the last year before the break."""
+    wide = panel.dropna(subset=["nbr_site"]).pivot(index="region", columns="year", values="log_events")
+    sites = panel.groupby("region").nbr_site.first().loc[wide.index].astype(float)
+    found = models.gold_effect_by_year(spark, small).toPandas().set_index("year")
+    assert sorted(found.index) == [y for y in range(2000, 2026) if y != 2014]
+    for year, estimate in found.estimate.items():
+        assert estimate == pytest.approx(np.polyfit(sites, wide[year] - wide[2014], 1)[0], rel=1e-6, abs=1e-10)
+    rows = panel.dropna(subset=["nbr_site"])
+    terms = {f"x{y}": rows.nbr_site.astype(float) * (rows.year == y) for y in sorted(found.index)}
+    _, errors, n = dense_fit(rows.assign(**terms), "log_events", list(terms), "region")
+    assert found.sort_index().std_error.to_numpy(float) == pytest.approx(errors, rel=1e-6)
+    assert set(found.n) == {n}
+
+
+def test_poisson_model(spark, small, panel):
+    """At the fitted slopes, the exposures explain nothing that is left of the counts."""
+    found = models.poisson_fe(spark, small).toPandas().set_index("term").estimate
+    rows = panel.dropna(subset=MODEL_A)
+    x, y = rows[MODEL_A].to_numpy(float), rows.events.to_numpy(float)
+    mean = np.exp(x @ found[MODEL_A].to_numpy(float))
+    for _ in range(2000):
+        for keys in (rows.region.fillna("(none)"), rows.year):
+            sums = pd.DataFrame({"y": y, "m": mean}).groupby(keys.to_numpy()).transform("sum")
+            mean = mean * (sums.y / sums.m).to_numpy()
+    assert (x * (y - mean)[:, None]).sum(axis=0) == pytest.approx(np.zeros(3), abs=1e-5 * (x.T @ y).max())
+
+
+def test_chart_data(spark, small, panel):
+    found = charts.chart_data(spark, small).toPandas().sort_values(["chart", "position"])
+    parts = {name: rows for name, rows in found.groupby("chart")}
+    assert set(parts) == {"time_trend", "pre_post", "disorder_type", "gold_tercile", "border_effect"}
+    assert all(list(rows.position) == list(range(1, len(rows) + 1)) for rows in parts.values())
+    assert list(parts["time_trend"].category) == [str(y) for y in range(2000, 2026)]
+    assert list(parts["time_trend"].value) == list(panel.groupby("year").events.sum())
+    assert list(parts["pre_post"].category) == ["2015 onward", "Before 2015"]
+    assert list(zip(parts["gold_tercile"].category, parts["gold_tercile"].series)) == [
+        (t, p) for t in ("Low", "Medium", "High") for p in ("Before 2015", "2015 onward")
+    ]
+    order = [c for c in charts.DISORDER_ORDER if c in set(parts["disorder_type"].category)]
+    assert list(parts["disorder_type"].category)[: len(order)] == order
+    assert parts["border_effect"].label.str.fullmatch(r"p(=0\.\d{4}|=1\.0000|<0\.0001)").all()
