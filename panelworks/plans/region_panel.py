@@ -124,21 +124,24 @@ def ingest_mining_sheet(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def region_covariates_by_name(spark: SparkSession, folder: str) -> DataFrame:
+def covariates_by_name(covariates: DataFrame, sheet: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per canonical region with every static covariate.
 
     Where a name repeats, the lowest ``region_id`` (covariate table) or
     ``row_no`` (sheet) wins.
     """
-    statics = first_by_order(
-        ingest_region_covariates(spark, folder).filter(F.col("region").isNotNull()),
-        ["region"], ["region_id"],
-    ).drop("region_id")
-    sheet = first_by_order(
-        ingest_mining_sheet(spark, folder).filter(F.col("region").isNotNull()),
-        ["region"], ["row_no"],
-    ).drop("row_no")
-    return statics.join(sheet, "region", "full")
+    statics = region_covariate_rows(covariates, aliases).filter(F.col("region").isNotNull())
+    typed = mining_sheet_rows(sheet, aliases).filter(F.col("region").isNotNull())
+    return (
+        first_by_order(statics, ["region"], ["region_id"]).drop("region_id")
+        .join(first_by_order(typed, ["region"], ["row_no"]).drop("row_no"), "region", "full")
+    )
+
+
+def region_covariates_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    return covariates_by_name(
+        *[read_table(spark, folder, name) for name in ("region_covariates", "mining_sheet", "region_aliases")]
+    )
 
 
 # -- the panel ----------------------------------------------------------------

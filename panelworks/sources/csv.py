@@ -10,6 +10,7 @@ inferred from the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -57,3 +58,21 @@ def read_csv(
     reader = spark.read.options(**options)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
+
+
+def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a delivered CSV extract with a header row into the columns of ``schema``.
+
+    Spaces and tabs at both ends of a cell are dropped, inside quotes too; a
+    cell that is then empty or ``NA`` is null.  Cells may contain commas,
+    quotes, backslashes and line feeds.  A cell that does not fit its type
+    raises an error.
+    """
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    cells = spark.read.options(**CSV_OPTIONS | {"multiLine": "true"}).schema(texts).csv(path)
+
+    def typed(field: T.StructField):
+        text = F.btrim(F.col(field.name), F.lit(" \t"))
+        return F.when(~text.isin("", "NA"), text).cast(field.dataType).alias(field.name)
+
+    return cells.select(*[typed(f) for f in schema.fields])

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import types as T
 
-from panelworks.sources.csv import read_csv, write_csv
+from panelworks.sources.csv import read_csv, read_extract, write_csv
 from panelworks.sources.tables import CONFLICT_EVENTS, read_table
 from tests.helpers import assert_same_rows
 
@@ -41,3 +41,13 @@ def test_declared_timestamps(spark, tmp_path):
     df = read_csv(spark, str(path), schema, timestamp_format="yyyy-MM-dd HH:mm:ss")
     rows = {r["id"]: r["at"] for r in df.collect()}
     assert rows == {"E1": dt.datetime(2020, 3, 4, 5, 6, 7), "E2": None}
+
+
+def test_delivered_extract_cells(spark, tmp_path):
+    """Padding, missing cells and special characters, all made up for the test."""
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+    cells = [" \tSud ", "a,b", 'say "hi"', "back\\slash", "ends\\", "two\nlines", "", "  ", "NA", " NA\t", None]
+    rows = spark.createDataFrame([(c, i) for i, c in enumerate(cells)], schema)
+    write_csv(rows, str(tmp_path / "extract"))
+    found = {r["n"]: r["name"] for r in read_extract(spark, str(tmp_path / "extract"), schema).collect()}
+    assert [found[i] for i in range(len(cells))] == ["Sud", *cells[1:6], None, None, None, None, None]
