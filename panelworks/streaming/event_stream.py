@@ -72,7 +72,9 @@ def first_coding_changes(
         state.update((int(best[order]), *[new_cells[c] for c in cells], value))
         yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
 
-    return rows.groupBy(key).applyInPandasWithState(
+    # Only these columns are read from the log and sent to Python.
+    needed = rows.select(key, order, *cells, measure)
+    return needed.groupBy(key).applyInPandasWithState(
         update, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
 
