@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelworks.operators.ranking import global_row_number
 from panelworks.operators.ranking import global_row_number
 from panelworks.session import scratch_root
 
@@ -57,8 +56,13 @@ MAX_TILE_SUMMARY_BYTES = 64 * 1024 * 1024
 POINTS_PER_GROUP = 50_000
 
 
-def ring_segments(vertices: DataFrame, group: str, ring: str, seq: str, x: str, y: str) -> DataFrame:
-    """Segments (group, ax, ay, bx, by) between consecutive vertices of each ring."""
+def ring_segments(
+    vertices: DataFrame, group: str, ring: str, seq: str, x: str, y: str, close: bool = False
+) -> DataFrame:
+    """Segments (group, ax, ay, bx, by) between consecutive vertices of each ring.
+
+    ``close`` adds the segment from each ring's last vertex to its first.
+    """
     # Positions in one order of all vertices: neighbours differ by one, whatever gaps seq has.
     placed = global_row_number(
         vertices.select(
@@ -70,10 +74,54 @@ def ring_segments(vertices: DataFrame, group: str, ring: str, seq: str, x: str,
     following = placed.select(
         "_ring", (F.col("_seq") - 1).alias("_seq"), F.col("ax").alias("bx"), F.col("ay").alias("by")
     )
-    return placed.join(following, ["_ring", "_seq"]).select("group", "_ring", "_seq", "ax", "ay", "bx", "by")
+    segments = placed.join(following, ["_ring", "_seq"]).select("group", "_ring", "_seq", "ax", "ay", "bx", "by")
+    if not close:
+        return segments
+    ends = placed.groupBy("group", "_ring").agg(
+        F.max("_seq").alias("_seq"), F.max_by("ax", "_seq").alias("ax"), F.max_by("ay", "_seq").alias("ay"),
+        F.min_by("ax", "_seq").alias("bx"), F.min_by("ay", "_seq").alias("by"),
+    )
+    return segments.unionByName(ends)
+
 
+def containing_outlines(points: DataFrame, key: str, x: str, y: str, segments: DataFrame) -> DataFrame:
+    """(key, group) for every outline that a point lies in or on.
+
+    ``segments`` are closed rings; a ray from an inner point crosses them an
+    odd number of times.  The plane is cut into horizontal strips, on average
+    one per segment, so a point only meets the segments at its own height.
+    Points with a null coordinate lie in no outline.
+    """
+    low, high, count = segments.agg(
+        F.min(F.least("ay", "by")), F.max(F.greatest("ay", "by")), F.count(F.lit(1))
+    ).first()
+    height = (high - low) / count if count and high > low else 1.0
 
-def nearest_other_outline(
+    def strip(value):
+        return F.floor((value - F.lit(low or 0.0)) / F.lit(height))
+
+    at_height = segments.select(
+        "group", "ax", "ay", "bx", "by",
+        F.explode(F.sequence(strip(F.least("ay", "by")), strip(F.greatest("ay", "by")))).alias("_strip"),
+    )
+    placed = points.select(key, F.col(x).alias("_px"), F.col(y).alias("_py"), strip(F.col(y)).alias("_strip"))
+    side = (F.col("bx") - F.col("ax")) * (F.col("_py") - F.col("ay")) - (F.col("_px") - F.col("ax")) * (
+        F.col("by") - F.col("ay")
+    )
+    upward = F.col("by") > F.col("ay")
+    crossed = ((F.col("ay") > F.col("_py")) != (F.col("by") > F.col("_py"))) & F.when(upward, side > 0).otherwise(side < 0)
+    touched = (side == 0) & F.col("_px").between(F.least("ax", "bx"), F.greatest("ax", "bx"))
+    return (
+        placed.join(at_height, "_strip")
+        .where(F.col("_py").between(F.least("ay", "by"), F.greatest("ay", "by")))
+        .groupBy(key, "group")
+        .agg(F.sum(crossed.cast("int")).alias("_crossed"), F.max(touched).alias("_touched"))
+        .where((F.col("_crossed") % 2 == 1) | F.col("_touched"))
+        .select(key, "group")
+    )
+
+
+def nearest_outline(
     points: DataFrame,
     point_group: str,
     x: str,
@@ -85,11 +133,15 @@ def nearest_other_outline(
     bound_cells: int = MAX_BOUND_CELLS,
     tile_segments: int = TILE_SEGMENTS,
     points_per_group: int = POINTS_PER_GROUP,
+    to_own: bool = False,
 ) -> DataFrame:
     """Add ``out`` = distance from (x, y) to the nearest segment of any group other than the point's.
 
-    Points with a null coordinate, or with no segment of another group,
-    get null.  The segments' coordinates must share the points' planar units.
+    With ``to_own`` it is the distance to the nearest segment of the point's
+    own group instead.
+
+    Points with a null coordinate, or with no segment to measure to, get
+    null.  The segments' coordinates must share the points' planar units.
     Up to ``max_segments`` segments are shipped to every task.  More detailed
     outlines are searched tile by tile (``tile_segments`` segments per tile,
     at most ``points_per_group`` points per co-group); that path needs
@@ -98,12 +150,12 @@ def nearest_other_outline(
     """
     seg_count = segments.count()
     if seg_count <= max_segments:
-        return _measure_against(points, point_group, x, y, segments, out, bound_cells)
+        return _measure_against(points, point_group, x, y, segments, out, bound_cells, to_own)
     if key is None:
         raise ValueError(f"{seg_count} segments need the tiled search; pass the point key column")
     best = _measure_by_tiles(
         points.select(key, point_group, x, y), point_group, x, y, segments, key,
-        tile_segments, points_per_group, bound_cells,
+        tile_segments, points_per_group, bound_cells, to_own,
     )
     return points.join(best.withColumnRenamed("_d", out), key, "left")
 
@@ -151,6 +203,7 @@ def _measure_by_tiles(
     tile_segments: int,
     points_per_group: int,
     bound_cells: int,
+    to_own: bool,
 ) -> DataFrame:
     """(key, _d): exact nearest distance per point through tiles of the outlines."""
     spark = points.sparkSession
@@ -207,7 +260,7 @@ def _measure_by_tiles(
             upper = np.full(len(pdf), np.inf)
             # Pass 1: exact upper bounds from run anchors, refined inside open runs.
             for g, (ids, boxes, anchors, starts, runs, run_anchors) in index.items():
-                sel = np.flatnonzero(ok & (own != g))
+                sel = np.flatnonzero(ok & ((own == g) == to_own))
                 step = max(1, bound_cells // len(starts))
                 for lo in range(0, len(sel), step):
                     rows = sel[lo:lo + step]
@@ -226,7 +279,7 @@ def _measure_by_tiles(
             # Pass 2: every tile whose box lies within the bound is a candidate.
             found = []
             for g, (ids, boxes, anchors, starts, runs, run_anchors) in index.items():
-                sel = np.flatnonzero(ok & (own != g))
+                sel = np.flatnonzero(ok & ((own == g) == to_own))
                 step = max(1, bound_cells // len(starts))
                 for lo in range(0, len(sel), step):
                     rows = sel[lo:lo + step]
@@ -317,6 +370,7 @@ def _measure_against(
     segments: DataFrame,
     out: str,
     bound_cells: int = MAX_BOUND_CELLS,
+    to_own: bool = False,
 ) -> DataFrame:
     """Exact nearest-segment distance with the segments shipped to every task."""
     spark = points.sparkSession
@@ -385,7 +439,7 @@ def _measure_against(
             result = np.full(len(pdf), np.inf)
             ok = ~(np.isnan(px) | np.isnan(py))
             for g in prepared:
-                sel = ok & (own != g)
+                sel = ok & ((own == g) == to_own)
                 if sel.any():
                     result[sel] = np.minimum(result[sel], nearest(px[sel], py[sel], g))
             result[~np.isfinite(result)] = np.nan

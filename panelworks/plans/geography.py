@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelworks.functions.names import canonicalize
 from panelworks.functions.geo import utm_columns
 from panelworks.functions.names import country_key
-from panelworks.operators.spatial import nearest_other_outline, ring_segments
+from panelworks.operators.spatial import containing_outlines, nearest_outline, ring_segments
 from panelworks.plans.events import first_codings
 from panelworks.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def event_border_distance(
     )
     outlines = projected(outline_vertices(vertices, countries), "longitude", "latitude")
     segments = ring_segments(outlines, "country_key", "ring_id", "seq", "x_m", "y_m")
-    measured = nearest_other_outline(
+    measured = nearest_outline(
         points, "_key", "x_m", "y_m", segments, out="_dist_m", key="event_id_cnty"
     )
     return measured.select(
@@ -92,7 +92,7 @@ def measured_events(
     firsts = first_codings(keyed.filter(F.col("country").isin(list(countries))))
     named = canonicalize(firsts, aliases, "admin1", "region").drop("admin1").withColumnRenamed("region", "admin1")
     outlines = projected(outline_vertices(vertices, countries), "longitude", "latitude")
-    measured = nearest_other_outline(
+    measured = nearest_outline(
         projected(named, "longitude", "latitude"), "country", "x_m", "y_m",
         ring_segments(outlines, "country_key", "ring_id", "seq", "x_m", "y_m"), out="_dist_m", key="event_id_cnty",
     )
@@ -107,6 +107,41 @@ def border_distance(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def events_outside_country(events: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Events whose point lies outside the country of their first coding.
+
+    ``located_in`` names the countries that the point is in (ascending, null
+    if none) and ``km_outside`` is the distance to the coded country's
+    outline.  Events without coordinates, or of a country without an outline,
+    can't be judged and are left out.
+    """
+    outlines = projected(vertices.withColumn("country", country_key("country")), "longitude", "latitude")
+    segments = ring_segments(outlines, "country", "ring_id", "seq", "x_m", "y_m", close=True)
+    firsts = first_codings(
+        events.select("event_id_cnty", "row_order", country_key("country").alias("country"), "longitude", "latitude")
+    ).where("longitude is not null and latitude is not null")
+    points = projected(firsts, "longitude", "latitude").join(outlines.select("country").distinct(), "country", "left_semi")
+    located = (
+        containing_outlines(points, "event_id_cnty", "x_m", "y_m", segments)
+        .groupBy("event_id_cnty")
+        .agg(F.sort_array(F.collect_set("group")).alias("_found"))
+    )
+    outside = points.join(located, "event_id_cnty", "left").where(
+        F.col("_found").isNull() | ~F.array_contains("_found", F.col("country"))
+    )
+    measured = nearest_outline(
+        outside.select("event_id_cnty", "country", F.array_join("_found", ", ").alias("located_in"), "x_m", "y_m"),
+        "country", "x_m", "y_m", segments, out="_dist_m", key="event_id_cnty", to_own=True,
+    )
+    return measured.select("event_id_cnty", "country", "located_in", (F.col("_dist_m") / 1000.0).alias("km_outside"))
+
+
+def misplaced_events(spark: SparkSession, folder: str) -> DataFrame:
+    return events_outside_country(
+        read_table(spark, folder, "conflict_events"), read_table(spark, folder, "border_vertices")
+    )
+
+
 def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of border distance per country, and the exact count.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelworks.functions.geo import utm_columns
 from panelworks.operators.bootstrap import bootstrap_fits, draw_index
 from panelworks.operators.ranking import global_row_number, near_equal_bucket
-from panelworks.operators.spatial import nearest_other_outline, ring_segments
+from panelworks.operators.spatial import nearest_outline, ring_segments
 from panelworks.plans.events import clean_country_events
 from panelworks.plans.region_panel import assemble_region_panel, mining_sheet_rows, tercile_rows
 from panelworks.sources.sheet import positional_rows
@@ -125,7 +125,7 @@ def test_utm_and_segment_distance(spark):
     points = spark.createDataFrame([("p1", "A", 3.0, 4.0), ("p2", "A", 13.0, 4.0), ("p3", "B", 3.0, 4.0),
                                     ("p4", "A", None, 1.0)], "id string, g string, x double, y double")
     segs = ring_segments(verts, "g", "ring", "seq", "x", "y")
-    d = {r["id"]: r["distance"] for r in nearest_other_outline(points, "g", "x", "y", segs).collect()}
+    d = {r["id"]: r["distance"] for r in nearest_outline(points, "g", "x", "y", segs).collect()}
     assert d["p1"] == pytest.approx(4.0) and d["p2"] == pytest.approx(5.0)
     assert d["p3"] is None and d["p4"] is None
 
@@ -143,15 +143,15 @@ def test_nearest_outline_matches_brute_force(spark):
     vdf = spark.createDataFrame(verts, "g string, ring int, seq int, x double, y double")
     pdf = spark.createDataFrame(pts, "id string, g string, x double, y double")
     segs = ring_segments(vdf, "g", "ring", "seq", "x", "y")
-    got = {r["id"]: r["distance"] for r in nearest_other_outline(pdf, "g", "x", "y", segs).collect()}
-    chunked = {r["id"]: r["distance"] for r in nearest_other_outline(
+    got = {r["id"]: r["distance"] for r in nearest_outline(pdf, "g", "x", "y", segs).collect()}
+    chunked = {r["id"]: r["distance"] for r in nearest_outline(
         pdf, "g", "x", "y", segs, key="id", max_segments=100).collect()}
     assert chunked == pytest.approx(got, rel=1e-12)
-    stepped = {r["id"]: r["distance"] for r in nearest_other_outline(
+    stepped = {r["id"]: r["distance"] for r in nearest_outline(
         pdf, "g", "x", "y", segs, bound_cells=5).collect()}
     assert stepped == pytest.approx(got, rel=1e-12)
     # Small tiles, few points per co-group (so busy tiles are salted), small bound steps.
-    tiled = {r["id"]: r["distance"] for r in nearest_other_outline(
+    tiled = {r["id"]: r["distance"] for r in nearest_outline(
         pdf, "g", "x", "y", segs, key="id", max_segments=100, tile_segments=16,
         points_per_group=25, bound_cells=40).collect()}
     assert tiled == pytest.approx(got, rel=1e-12)

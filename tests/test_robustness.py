@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from panelworks.functions.numbers import parse_plain_decimal
 from panelworks.operators.fixed_effects import TwoWayFE
 from panelworks.operators.poisson import poisson_fe
-from panelworks.operators.spatial import nearest_other_outline, ring_segments
+from panelworks.operators.spatial import nearest_outline, ring_segments
 from panelworks.plans import border_panel, models, region_panel
 from panelworks.sources.csv import read_csv, write_csv
 from panelworks.streaming.snapshots import latest_snapshot, write_snapshot
@@ -36,7 +36,7 @@ def test_segments_join_neighbours_across_gaps(spark):
     points = spark.createDataFrame([(1, "A", 12.0, 5.0)], "id long, g string, x double, y double")
     segments = ring_segments(vertices, "g", "ring", "seq", "x", "y")
     assert segments.count() == 3
-    assert nearest_other_outline(points, "g", "x", "y", segments, key="id").first()["distance"] == pytest.approx(2.0)
+    assert nearest_outline(points, "g", "x", "y", segments, key="id").first()["distance"] == pytest.approx(2.0)
 
 
 def test_no_usable_rows_give_null_estimates(spark):
