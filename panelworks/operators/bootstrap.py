@@ -86,27 +86,10 @@ def bootstrap_fits(
     the panel (for example a fake break year) fit one model per group, each
     refitted on the same draws.
     """
-    spark = panel.sparkSession
-    by = list(by)
     copies = draws.groupBy("replicate", unit).agg(F.count(F.lit(1)).alias("_copies"))
-    fe = TwoWayFE(panel, y, xs, unit, time, by=by, periods=periods).fit_unit_weights(
-        copies, ["replicate"], "_copies"
-    )
-    out = []
-    for key, fit in sorted(fe.fits.items()):
-        kept = {x: fit.kept[j] for j, x in enumerate(xs)}
-        if not all(kept.get(r, False) for r in required):
-            continue
-        *groups, rep = key
-        for j, x in enumerate(xs):
-            if fit.kept[j]:
-                out.append((*groups, int(rep), x, float(fit.beta[j])))
-    schema = T.StructType(
-        [f for f in panel.schema.fields if f.name in by]
-        + [T.StructField("replicate", T.IntegerType()), T.StructField("term", T.StringType()),
-           T.StructField("estimate", T.DoubleType())]
+    return TwoWayFE(panel, y, xs, unit, time, by=by, periods=periods).unit_weight_slopes(
+        copies, ["replicate"], "_copies", required
     )
-    return spark.createDataFrame(out, schema)
 
 
 def summarize_replicates(fits: DataFrame, by: Sequence[str] = ()) -> DataFrame:

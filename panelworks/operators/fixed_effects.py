@@ -26,16 +26,19 @@ equals least squares with one dummy per unit and per period, whatever the
 balance of the panel, because the period block is solved exactly (with a
 pseudo-inverse, so disconnected or empty periods are handled too).
 
-Only moment matrices (groups x (K + 1 + T)^2 numbers) reach the driver.
+Only moment matrices (groups x (K + 1 + T)^2 numbers) reach the driver; the
+many fits of a bootstrap are solved on the executors.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +47,10 @@ from pyspark.sql import types as T
 from panelworks.functions.stats import t_two_sided_p
 from panelworks.operators.joins import join_null_safe
 
+# Many small fits are solved inside tasks; pickled by value, so executors do
+# not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Largest number of distinct periods; the period block is T x T per group.
 MAX_PERIODS = 2000
 # A regressor whose variation left after removing both effects is below this
@@ -326,8 +333,10 @@ class TwoWayFE:
             self.fits[key] = solve_group(key, n, units, hvv, raw, hvd, nt, q, extra)
         return self
 
-    def fit_unit_weights(self, weights: DataFrame, group: Sequence[str], weight: str) -> TwoWayFE:
-        """Fit one model per ``group`` where every unit enters with a constant weight.
+    def unit_weight_slopes(
+        self, weights: DataFrame, group: Sequence[str], weight: str, required: Sequence[str] = ()
+    ) -> DataFrame:
+        """Slopes (by..., group..., term, estimate) of one fit per ``group``, units having constant weights.
 
         ``weights`` has the ``group`` columns, the unit column and ``weight``
         (a unit left out of a group has no row).  With a weight that is
@@ -335,14 +344,15 @@ class TwoWayFE:
         contribution to every moment is a fixed vector; a group's moments are
         the weighted sum of its units' vectors.  This needs one row per
         (group, unit) instead of one per (group, unit, period), which is what
-        makes a many-replicate cluster bootstrap cheap.  The model must be
-        built without row weights.  With ``by`` columns (for example fake
-        break years), every model group is fitted for every weight group, the
-        weights being joined on the unit alone; fits are keyed by the ``by``
-        values followed by the ``group`` values.
+        makes a many-replicate cluster bootstrap cheap.  The groups are solved
+        in the tasks that hold their sums.  The model must be built without
+        row weights.  With ``by`` columns (for example fake break years),
+        every model group is fitted for every weight group, the weights being
+        joined on the unit alone.  Dropped regressors have no row, nor have
+        fits that don't estimate every ``required`` term.
         """
         if self.weight:
-            raise ValueError("fit_unit_weights needs a model without row weights")
+            raise ValueError("unit_weight_slopes needs a model without row weights")
         by = list(self.by)
         T_ = len(self.periods)
         m = len(self.cols)
@@ -394,24 +404,32 @@ class TwoWayFE:
         sums = joined.groupBy(*by, *group).agg(
             Summarizer.metrics("sum").summary(F.col("_vec"), F.col("_cw")).alias("_s")
         )
-        n_head = 2 + len(pairs) + m
-        self.by = by + list(group)
-        for r in sums.collect():
-            v = np.asarray(r["_s"]["sum"].toArray())
-            n, units = v[0], v[1]
-            hvv = np.zeros((m, m))
-            for k, (i, j) in enumerate(pairs):
-                hvv[i, j] = hvv[j, i] = v[2 + k]
-            raw = v[2 + len(pairs): n_head]
-            pos = n_head
-            hvd = v[pos: pos + m * T_].reshape(m, T_)
-            pos += m * T_
-            nt = v[pos: pos + T_]
-            pos += T_
-            q = v[pos: pos + T_ * T_].reshape(T_, T_)
-            key = tuple(r[g] for g in self.by)
-            self.fits[key] = solve_group(key, int(round(n)), units, hvv, raw, hvd, nt, q)
-        return self
+        keys = by + list(group)
+        sums = sums.select(*keys, vector_to_array("_s.sum").alias("_sums"))
+        schema = T.StructType(
+            [sums.schema[k] for k in keys]
+            + [T.StructField("term", T.StringType()), T.StructField("estimate", T.DoubleType())]
+        )
+        terms, needed = self.xs, [self.xs.index(r) for r in required]
+        ends = np.cumsum([2, len(pairs), m, m * T_, T_, T_ * T_])
+
+        def solve(batches):
+            for batch in batches:
+                rows, slopes = [], []
+                for row, sums_of_row in enumerate(batch["_sums"]):
+                    (n, units), products, raw, hvd, nt, q = np.split(np.asarray(sums_of_row), ends[:-1])
+                    hvv = np.zeros((m, m))
+                    for (i, j), value in zip(pairs, products, strict=True):
+                        hvv[i, j] = hvv[j, i] = value
+                    fit = solve_group((), round(n), units, hvv, raw, hvd.reshape(m, T_), nt, q.reshape(T_, T_))
+                    if all(fit.kept[j] for j in needed):
+                        found = [(t, b) for t, b, kept in zip(terms, fit.beta, fit.kept, strict=True) if kept]
+                        rows += [row] * len(found)
+                        slopes += found
+                out = batch[keys].iloc[rows].reset_index(drop=True)
+                yield out.assign(term=[t for t, _ in slopes], estimate=[float(b) for _, b in slopes])
+
+        return sums.mapInPandas(solve, schema)
 
     # -- per-row results ----------------------------------------------------
 
