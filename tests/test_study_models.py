@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelworks.plans import border_panel, charts, models, region_panel
+from panelworks.plans import border_panel, charts, models, region_panel, robustness
 from tests.helpers import duckdb_with_tables
 
 
@@ -56,6 +56,115 @@ def test_region_models(spark, small, panel, job, y, more, without_top):
     assert set(found.n) == {n}
 
 
+def test_break_effect(spark, small, panel):
+    slopes, errors, n = dense_fit(panel, "log_events", ["nbr_site_post"], "region")
+    (found,) = models.break_effect(spark, small).collect()
+    assert (found["term"], found["n"]) == ("gold_post", n)
+    assert [found["estimate"], found["std_error"]] == pytest.approx([slopes[0], errors[0]], rel=1e-6)
+
+
+def test_model_without_zero_cells(spark, small, panel):
+    slopes, errors, n = dense_fit(panel[panel.events > 0], "log_events", MODEL_A, "region")
+    found = models.unbalanced_twoway_fe(spark, small).toPandas().set_index("term").loc[MODEL_A]
+    assert found.estimate.to_numpy(float) == pytest.approx(slopes, rel=1e-6)
+    assert found.std_error.to_numpy(float) == pytest.approx(errors, rel=1e-6)
+    assert set(found.n) == {n}
+
+
+def test_within_transform(spark, small, panel):
+    """On a complete grid, the effects go with the means of regions and years."""
+    columns = ["log_events", *MODEL_A]
+    rows = panel.dropna(subset=columns).set_index(["region", "year"])[columns].astype(float).sort_index()
+    means = rows.groupby(level="region").transform("mean") + rows.groupby(level="year").transform("mean")
+    expected = rows - means + rows.mean()
+    found = models.within_transform(spark, small).toPandas().set_index(["region", "year"]).sort_index()
+    assert list(found.index) == list(expected.index)
+    assert found[["y_tilde", *(f"{x}_tilde" for x in MODEL_A)]].to_numpy() == pytest.approx(
+        expected.to_numpy(), rel=1e-7, abs=1e-8
+    )
+
+
+@pytest.fixture(scope="module")
+def regions(panel):
+    static = ["light_mean", "cropl_mean", "taux_chomage", "nbr_site"]
+    by_region = panel.groupby("region", dropna=False)
+    return by_region[static].first().astype(float).assign(total_events=by_region.events.sum().astype(float))
+
+
+def test_pooled_regression(spark, small, regions):
+    rows = regions.dropna()
+    names = ["light_mean", "cropl_mean", "taux_chomage", "nbr_site"]
+    x, y = np.column_stack([np.ones(len(rows)), rows[names]]), rows.total_events.to_numpy()
+    slopes = np.linalg.lstsq(x, y, rcond=None)[0]
+    left = y - x @ slopes
+    bread = np.linalg.inv(x.T @ x)
+    errors = np.sqrt(np.diag(bread @ (x.T * left**2) @ x @ bread) * len(rows) / (len(rows) - 5))
+    found = models.pooled_ols_cross_section(spark, small).toPandas().set_index("term").loc[["(Intercept)", *names]]
+    assert found.estimate.to_numpy() == pytest.approx(slopes, rel=1e-6)
+    assert found.std_error.to_numpy() == pytest.approx(errors, rel=1e-6)
+    assert found.r_squared.to_numpy() == pytest.approx(1 - left.var() / y.var(), rel=1e-8)
+    assert set(found.n) == {len(rows)} and set(found.df) == {len(rows) - 5}
+
+
+def test_correlations(spark, small, regions):
+    found = models.correlations(spark, small).toPandas().set_index("pair")
+    assert set(found.index) == {"cropl_mean~nbr_site", "cropl_mean~total_events", "nbr_site~total_events"}
+    for pair, row in found.iterrows():
+        both = regions[pair.split("~")].dropna()
+        assert row.n == len(both) and row.r == pytest.approx(np.corrcoef(both.T)[0, 1], rel=1e-8)
+
+
+def test_variance_inflation(spark, small, panel):
+    names = [*MODEL_A, "density_post", "unemp_post", "light_post"]
+    rows = panel[names].dropna().astype(float)
+    found = models.vif_pooled(spark, small).toPandas().set_index("variable").loc[names]
+    for name in names:
+        others = np.column_stack([np.ones(len(rows)), rows.drop(columns=name)])
+        left = rows[name] - others @ np.linalg.lstsq(others, rows[name], rcond=None)[0]
+        expected = rows[name].var() / left.var()
+        assert found.VIF[name] == pytest.approx(expected, rel=1e-6)
+        assert found.flag[name] == ("high (>10)" if expected > 10 else "ok")
+
+
+def test_bootstrap_and_its_summary(spark, small, panel):
+    """Some replicates against regressions on copied regions; the summary against sorted estimates."""
+    fits = robustness.cluster_bootstrap(spark, small).toPandas()
+    drawn = duckdb_with_tables(small).execute(robustness.CLUSTER_RESAMPLE_SQL).fetchdf()
+    tables = fits.pivot(index="replicate", columns="term", values="estimate")
+    for replicate in tables.dropna().index[:5]:
+        picks = drawn[drawn.replicate == replicate].region
+        copies = pd.concat([
+            panel[panel.region.isna() if pd.isna(r) else panel.region == r].assign(region=f"copy {i}")
+            for i, r in enumerate(picks)
+        ])
+        slopes = dense_fit(copies, "log_events", MODEL_A, "region")[0]
+        assert tables.loc[replicate, MODEL_A].to_numpy() == pytest.approx(slopes, rel=1e-5)
+    summary = robustness.bootstrap_summary(spark, small).toPandas().set_index("term")
+    assert set(summary.index) == set(fits.term)
+    for term, values in fits.groupby("term").estimate:
+        shares = (values <= 0).mean(), (values >= 0).mean()
+        expected = [len(values), values.mean(), *np.quantile(values, [0.025, 0.975]), *shares, 2 * min(shares)]
+        columns = ["valid", "mean", "ci_low", "ci_high", "share_le_0", "share_ge_0", "p_two_sided"]
+        assert summary.loc[term, columns].to_numpy(float) == pytest.approx(expected, rel=1e-8)
+
+
+def test_model_summary(spark, small):
+    jobs = {
+        "A": models.twoway_fe_baseline, "B": models.twoway_fe_full_controls, "C": models.twoway_fe_without_top_region,
+        "D": models.twoway_fe_fatalities, "E": models.poisson_fe,
+    }
+    found = models.model_battery(spark, small).toPandas().set_index("model")
+    assert list(found.index) == list(jobs)
+    for model, job in jobs.items():
+        fit, row = job(spark, small).toPandas().set_index("term"), found.loc[model]
+        assert [row.gold_post_coef, row.hdi_post_coef, row.cropland_post_p, row.hdi_post_p] == pytest.approx(
+            [fit.estimate["nbr_site_post"], fit.estimate["hdi_2017_post"], fit.p_value["cropl_mean_post"],
+             fit.p_value["hdi_2017_post"]], rel=1e-8
+        )
+        p = fit.p_value["nbr_site_post"]
+        assert row.gold_post_p == ("<0.0001" if p < 0.0001 else f"{p:.4f}") and row.n == fit.n.iloc[0]
+
+
 def test_placebo_breaks(spark, small, panel):
     before = panel[panel.year < 2015]
     found = models.placebo_breaks(spark, small).toPandas()
