@@ -25,6 +25,7 @@ from panelworks.llm.words import SPACES
 
 REMAINDER_BITS = 32
 RANGE_BITS = 16  # quotients in one part of a filter, as a power of two
+LARGE_SHARE = 1000  # a group is large if it has more than one in this many rows
 FILTER = "part long, occupied binary, run_ends binary, remainders binary, counts binary"
 
 
@@ -68,8 +69,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = pc.fill_null(batch.column("text"), "")
         digest = [hashlib.sha256(t.as_buffer().to_pybytes().translate(None, SPACES)).digest() for t in text]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pc.utf8_length(text).cast(pa.int64()), pa.array(digest, pa.binary())],
-            ["doc_id", "n_chars", "digest"],
+            [batch.column("doc_id"), pa.array(digest, pa.binary())], ["doc_id", "digest"]
         )
 
 
@@ -90,10 +90,22 @@ def _filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated(table: pa.Table) -> pa.Table:
-    """Merge the filters of one part and return fingerprints counted more than once."""
+    """Merge the filters of one part and return fingerprints counted more than once, with their counts."""
     read = [unpack_filter(row["part"], row) for row in table.to_pylist()]
     prints, counts = merge_counts(*(np.concatenate(x) for x in zip(*read, strict=True)))
-    return pa.table({"fingerprint": prints[counts > 1].view(np.int64)})
+    return pa.table({"fingerprint": prints[counts > 1].view(np.int64), "copies": counts[counts > 1]})
+
+
+def _with_groups(rows: DataFrame, groups: DataFrame, key: str, total: int, how: str) -> DataFrame:
+    """Join the groups (key, copies, ...) to the ``total`` rows without gathering a large group in one task.
+
+    Groups with more than a thousandth of all rows, fewer than a thousand of
+    them, are sent to every task; only the rows of the others are shuffled.
+    """
+    is_large = F.col("copies") * LARGE_SHARE > total
+    large = F.broadcast(groups.where(is_large))
+    others = rows.join(F.broadcast(large.select(key)), key, "left_anti")
+    return rows.join(large, key).unionByName(others.join(groups.where(~is_large), key, how))
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -107,33 +119,30 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     (SHA-256 of the normalised text).  An empty table gives an empty result.
     """
     docs = documents(docs)
-    digests = stored(docs.mapInArrow(_digests, "doc_id long, n_chars long, digest binary"))
+    digests = stored(docs.mapInArrow(_digests, "doc_id long, digest binary"))
+    total = digests.count()
     # Quotients as many as documents (up to 2^31) keep runs short.
-    bits = min(31, max(RANGE_BITS, digests.count().bit_length()))
-    size = bits + REMAINDER_BITS
+    size = min(31, max(RANGE_BITS, total.bit_length())) + REMAINDER_BITS
     fingerprint = F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("long")
-    prints = digests.withColumn("fingerprint", F.shiftrightunsigned(fingerprint, 64 - size))
-    repeated = (
+    prints = digests.select("doc_id", F.shiftrightunsigned(fingerprint, 64 - size).alias("fingerprint"))
+    repeated = stored(
         prints.select("fingerprint").mapInArrow(_filters, FILTER)
-        .groupBy("part").applyInArrow(_repeated, "fingerprint long")
+        .groupBy("part").applyInArrow(_repeated, "fingerprint long, copies long")
     )
-    suspects = prints.join(repeated, "fingerprint").select("doc_id", "n_chars", "fingerprint").distinct()
+    suspects = _with_groups(prints, repeated, "fingerprint", total, "inner").select("doc_id")
     normal = F.translate(F.coalesce("text", F.lit("")), SPACES.decode(), "")
-    members = docs.join(suspects, "doc_id").select("doc_id", "n_chars", "fingerprint", normal.alias("normal"))
     # Bytes are compared here: rows fall in one group only if their whole texts are equal.
     groups = stored(
-        members.groupBy("fingerprint", "normal").agg(
-            F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus"))).alias("best"),
-            F.count("*").alias("group_size"),
-        )
-    ).select("fingerprint", "normal", (-F.col("best.minus")).alias("keep_id"), "group_size")
-    found = members.join(groups, ["fingerprint", "normal"]).groupBy("doc_id").agg(
-        F.min("keep_id").alias("keep_id"), F.max("group_size").alias("group_size")
+        docs.join(suspects, "doc_id", "left_semi")
+        .select("doc_id", F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars"), normal.alias("normal"))
+        .groupBy("normal")
+        .agg(F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus"))).alias("best"), F.count("*").alias("copies"))
+        .select(F.unhex(F.sha2("normal", 256)).alias("digest"), (-F.col("best.minus")).alias("keep_id"), "copies")
     )
-    return digests.join(found, "doc_id", "left").select(
+    return _with_groups(digests, groups, "digest", total, "left").select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("keep_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
         "digest",
     )
