@@ -26,7 +26,9 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is no markup and no text of the page.
-RAW = frozenset("script style title textarea noscript template iframe svg select button".split())
+RAW = frozenset("script style title textarea noscript template iframe".split())
+# Elements with markup inside that is no text of the page; without an end tag only the tag itself is left out.
+CONTROLS = frozenset("svg select button".split())
 # An element that begins while one of these is open ends it, unless a container lies between.
 ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 CONTAINERS = frozenset("ul ol dl table td th div article section main body html nav aside header footer form".split())
@@ -53,12 +55,38 @@ class Block:
     linked: int = 0
 
 
+def raw_end(source: str, tag: str, at: int) -> int:
+    """Where an element of ``RAW`` ends whose start tag ends at ``at``: after its end tag, or with the page."""
+    end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(source, at)
+    return end.end() if end else len(source)
+
+
+def control_ends(source: str) -> dict[int, int]:
+    """Where each element of ``CONTROLS`` that has an end tag ends, by where its start tag ends."""
+    ends: dict[int, int] = {}
+    begun: dict[str, list[int]] = {tag: [] for tag in CONTROLS}
+    at = 0
+    while found := MARKUP.search(source, at):
+        at = found.end()
+        tag = (found[2] or "").lower()
+        if tag in CONTROLS and found[1]:
+            if begun[tag]:
+                ends[begun[tag].pop()] = at
+        elif tag in CONTROLS:
+            if tag != "svg" or not found[3].endswith("/"):
+                begun[tag].append(at)
+        elif tag in RAW and not found[1] and not (begun["svg"] and found[3].endswith("/")):
+            at = raw_end(source, tag, at)
+    return ends
+
+
 def read_page(source: str) -> tuple[list[Block], list[tuple[int, str]]]:
     """Blocks of a page, parents first, and its texts in page order with the number of their block."""
     blocks, texts = [Block(-1, ("page",))], []
     open_blocks: list[int] = [0]
     run: list[str] = []
     link = False
+    ends: dict[int, int] | None = None
 
     def end_text() -> None:
         text = " ".join("".join(run).split())
@@ -102,8 +130,12 @@ def read_page(source: str) -> tuple[list[Block], list[tuple[int, str]]]:
             close((tag,), frozenset())
             continue
         if tag in RAW:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(source, at)
-            at = end.end() if end else len(source)
+            at = raw_end(source, tag, at)
+            continue
+        if tag in CONTROLS:
+            if ends is None:
+                ends = control_ends(source)
+            at = ends.get(at, at)
             continue
         close(ENDS.get(tag, ("p",)), CONTAINERS)
         if tag in VOID:

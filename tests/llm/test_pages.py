@@ -30,6 +30,16 @@ def test_text_of_labelled_kinds_of_pages(spark):
     assert page_text.extract_text(pages.limit(0), page_text.learn_pages(pages.limit(0))).collect() == []
 
 
+@pytest.mark.parametrize(("markup", "shown"), [
+    ('<svg class="i"/>', ""), ("<svg/><svg><title/><text>x</text></svg>", ""), ("<svg><svg><g/></svg>x</svg>", ""),
+    ("<button>Menu", "Menu "), ("<select><option>One", "One "), ("<button>Menu</button>", ""), ("<svg>", ""),
+])
+def test_text_after_controls_without_an_end_tag_stays(markup, shown):
+    for rest in ("", "<button>Go</button><select><option>1</select><svg><path></svg>"):
+        _, texts = page_text.read_page(f"<div>{markup}<p>It rained.</p>{rest}<p>It cleared.</p></div>")
+        assert " ".join(text for _, text in texts) == f"{shown}It rained. It cleared."
+
+
 def test_marginals_equal_a_sum_over_all_labellings():
     rng = np.random.default_rng(4)
     blocks = [page_text.Block(-1, ("page",))] + [page_text.Block(int(rng.integers(0, i)), (f"t{i}",)) for i in range(1, 9)]
