@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 # Split pattern that belongs to the published byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}  # its one token that is never split or merged
 
 
 @dataclass(frozen=True)
@@ -160,14 +161,14 @@ def _packed(ranks: dict[bytes, int], limits: Limits, end_id: int):
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        coder = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
         packer = None
         for batch in batches:
             for doc_id, prompt, text, task in zip(*(batch.column(c) for c in ("doc_id", "prompt", "text", "task")), strict=True):
                 if packer is None:
                     packer = Packer(limits, task.as_py() << 40)
-                asked = coder.encode_ordinary(prompt.as_py() or "")
-                ids = np.array([*asked, *coder.encode_ordinary(text.as_py() or ""), end_id], np.uint32)
+                asked = coder.encode(prompt.as_py() or "", allowed_special="all")
+                ids = np.array([*asked, *coder.encode(text.as_py() or "", allowed_special="all"), end_id], np.uint32)
                 packer.add(Example(doc_id.as_py(), ids, 0, len(asked)))
                 if len(packer.pieces) >= 2000:
                     yield rows(packer.pieces)
@@ -187,7 +188,7 @@ def pack_examples(docs: DataFrame, vocabulary: str | None = None, limits: Limits
     first and bears no loss.  Null texts are empty; each document ends with
     ``end_id``, so an empty one has one token.  ``vocabulary`` is a file of
     byte-level tokens, by default byte_bpe_50k.tiktoken in TOKENIZER_DIR.
-    Strings that look like special tokens are ordinary text.
+    The string <|endoftext|> in a text is the special token of that name.
 
     Returns one row per piece: doc_id, start (its document's ids before it),
     length, ids (unsigned 32-bit, little-endian), doc_tokens, sequence_id and

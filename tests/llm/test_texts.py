@@ -67,6 +67,17 @@ def test_packed_pieces_cover_every_id_within_the_limits(documents, odd_texts, li
             assert sequence.length.sum().bit_count() == 1
 
 
+def test_special_token_in_texts_and_prompts(documents):
+    # Made-up texts that contain the name of the vocabulary's special token.
+    texts = ["<|endoftext|>", "one<|endoftext|> two", "<|endoftext|><|endoftext|>\n", "<|endoftext| >", " <|ENDOFTEXT|>"]
+    coder = tokenizers.Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    docs = documents(list(enumerate(texts))).withColumn("prompt", F.col("text"))
+    pieces = packing.pack_examples(docs).toPandas().sort_values(["doc_id", "start"])
+    for i, text in enumerate(texts):
+        ids = coder.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(b"".join(pieces[pieces.doc_id == i].ids), np.uint32).tolist() == [*ids, *ids, 1]
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_equal_plain_backoff(documents, odd_texts, order):
     texts = {i: WORD.findall(text or "") for i, text in odd_texts}
