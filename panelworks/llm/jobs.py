@@ -94,7 +94,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How well the word pairs of every document agree with those of the corpus."""
+    """How well the runs of up to three words of every document agree with those of the corpus."""
     return language_model.score_documents(_table(spark, folder, "documents"))
 
 

@@ -1,6 +1,6 @@
 """Scores of documents by an n-gram model of the whole corpus (stupid backoff).
 
-Count tables of words and word pairs are partitioned by hash.  Texts lie in
+Count tables of words and runs of words are partitioned by hash.  Texts lie in
 chunks; the distinct n-grams of a chunk meet the table of their bucket, which
 adds up the counts of all chunks and returns the totals, and the chunk sums
 the scores of its documents.
@@ -38,7 +38,7 @@ def _grams(table: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(codes, axis=1), np.concatenate(rows)
 
 
-def score_documents(docs: DataFrame, order: int = 2, least_count: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3, least_count: int = 2) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text) by n-grams of up to ``order`` words.
 
     A word scores the relative frequency after its context, if the two occur

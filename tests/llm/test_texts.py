@@ -100,6 +100,13 @@ def test_scores_equal_plain_backoff(documents, odd_texts, order):
     assert not texts
 
 
+def test_scores_use_two_words_of_context(documents):
+    # Elsewhere "a b" is followed by "d" only, and "x b" by "e".
+    rows = [(i, ("a b d", "x b e")[i % 2]) for i in range(20)] + [(20, "a b e")]
+    found = {r.doc_id: r.log_score for r in language_model.score_documents(documents(rows)).collect()}
+    assert found[20] < found[1] - 0.5
+
+
 def test_languages_of_held_out_documents(spark, small):
     docs = spark.read.parquet(os.path.join(small, "documents.parquet"))
     held_out = F.col("doc_id") % 4 == 0
