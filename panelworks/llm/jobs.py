@@ -16,8 +16,9 @@ from panelworks.llm import (
     piece_encoding,
     quality_ledger,
     url_rules,
+    web_archive,
 )
-from panelworks.session import input_path
+from panelworks.session import input_path, new_path
 
 # Addresses that the crawl takes or leaves; the longest rule that fits counts.
 URL_RULES = [
@@ -103,3 +104,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     found = page_text.extract_text(pages, page_text.learn_pages(pages))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page stored in a web archive and read back, with the page that each copy refers to."""
+    path = new_path(spark, "web_archive", folder)
+    web_archive.write_archive(_table(spark, folder, "pages"), path)
+    return web_archive.read_archive(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
