@@ -13,6 +13,7 @@ from panelworks.llm import (
     packing,
     page_text,
     passage_dedup,
+    phrases,
     piece_encoding,
     quality_ledger,
     url_rules,
@@ -113,3 +114,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return web_archive.read_archive(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of up to five words that belong together most, for each language of the documents."""
+    return phrases.collocations(_table(spark, folder, "documents"))
