@@ -32,9 +32,14 @@ from panelworks.session import new_path
 BLANKS = b" \t"
 ENDS = b".,;:!?\n\x0b\x0c\r"  # characters that end a piece
 RELATION = "lang string, phrases array<string>, counts binary, places binary, numbers binary"
-STRETCH_BYTES = 8_000_000  # of text in a row of the relation
+STRETCH_BYTES = 2_000_000  # of text in a row of the relation
 MOST_SLOTS = 1 << 22  # of 64 bits each: 32 MB
 SEED = 42  # of Spark's xxhash64
+# Rows of the relation are megabytes long: small row groups, checked after each row, bound the memory of a task.
+WRITING = {
+    "compression": "zstd", "parquet.block.size": 8 << 20,
+    **{f"parquet.{part}.size.row.check.{end}": 1 for part in ("block", "page") for end in ("min", "max")},
+}
 
 
 def _packed(lang: str, phrases: pa.Array, number: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
@@ -87,7 +92,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
-        if sum(b.nbytes for b in held) >= 2 * STRETCH_BYTES:
+        if sum(b.nbytes for b in held) >= 4 * STRETCH_BYTES:
             yield from rows(held)
             held = []
     if held:
@@ -102,7 +107,9 @@ class PhraseFilter:
 
     def passes(self, lang: str, phrases: pa.Array) -> np.ndarray:
         seed = xxhash.xxh64_intdigest(lang.encode(), SEED)
-        code = np.fromiter((xxhash.xxh64_intdigest(p, seed) for p in phrases.cast(pa.binary()).to_pylist()), np.uint64, len(phrases))
+        texts = phrases.cast(pa.binary())
+        parts = (texts.slice(at, 50_000).to_pylist() for at in range(0, len(texts), 50_000))
+        code = np.fromiter((xxhash.xxh64_intdigest(p, seed) for part in parts for p in part), np.uint64, len(texts))
         mask = np.zeros(len(code), np.uint64)
         for shift in (40, 46, 52, 58):
             mask |= np.uint64(1) << ((code >> np.uint64(shift)) & np.uint64(63))
@@ -176,7 +183,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least_count: int) -> tuple[D
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     relation, levels, total = texts.mapInArrow(_words, RELATION), [], None
     for k in range(1, longest + 1):
-        relation.write.option("compression", "zstd").parquet(f"{folder}/{k}")
+        relation.write.options(**WRITING).parquet(f"{folder}/{k}")
         relation = spark.read.parquet(f"{folder}/{k}")
         counts = _counted(relation)
         if k == 1:
