@@ -8,9 +8,11 @@ piece of text, and the groups are counted.
 
 The relation is packed: a row holds a stretch of texts of one language, its
 distinct phrases once, and a place and a phrase number for every occurrence.
-Counting reads only the distinct phrases.  The semi-join uses a bit filter of
-bounded size.  It may let a rare phrase pass, which costs work but changes no
-result, since every longer phrase is counted in full.
+Counting reads only the distinct phrases.  Two bit filters of bounded size
+spare most of the work on rare phrases: one holds the frequent phrases for the
+semi-join; the other holds sums over hashed groups of longer phrases, taken
+before any is stored.  Both may let a rare phrase pass, which costs work but
+changes no result, since what is stored is counted in full.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.llm.rows import stored
-from panelworks.llm.words import text_slices
+from panelworks.llm.words import mix, text_slices
 from panelworks.session import new_path
 
 BLANKS = b" \t"
@@ -34,6 +36,8 @@ ENDS = b".,;:!?\n\x0b\x0c\r"  # characters that end a piece
 RELATION = "lang string, phrases array<string>, counts binary, places binary, numbers binary"
 STRETCH_BYTES = 2_000_000  # of text in a row of the relation
 MOST_SLOTS = 1 << 22  # of 64 bits each: 32 MB
+GROUP_BITS = 28  # groups of longer phrases, as a power of two
+PART_BITS = 9  # parts in which they are summed
 SEED = 42  # of Spark's xxhash64
 # Rows of the relation are megabytes long: small row groups, checked after each row, bound the memory of a task.
 WRITING = {
@@ -99,17 +103,21 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from rows(held)
 
 
+def phrase_codes(lang: str, phrases: pa.Array) -> np.ndarray:
+    """Spark's xxhash64 of language and phrase."""
+    seed = xxhash.xxh64_intdigest(lang.encode(), SEED)
+    texts = phrases.cast(pa.binary())
+    parts = (texts.slice(at, 50_000).to_pylist() for at in range(0, len(texts), 50_000))
+    return np.fromiter((xxhash.xxh64_intdigest(p, seed) for part in parts for p in part), np.uint64, len(texts))
+
+
 class PhraseFilter:
     """Bits of the frequent phrases: four for each, in one slot."""
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits
 
-    def passes(self, lang: str, phrases: pa.Array) -> np.ndarray:
-        seed = xxhash.xxh64_intdigest(lang.encode(), SEED)
-        texts = phrases.cast(pa.binary())
-        parts = (texts.slice(at, 50_000).to_pylist() for at in range(0, len(texts), 50_000))
-        code = np.fromiter((xxhash.xxh64_intdigest(p, seed) for part in parts for p in part), np.uint64, len(texts))
+    def passes(self, code: np.ndarray) -> np.ndarray:
         mask = np.zeros(len(code), np.uint64)
         for shift in (40, 46, 52, 58):
             mask |= np.uint64(1) << ((code >> np.uint64(shift)) & np.uint64(63))
@@ -131,27 +139,98 @@ def frequent_filter(frequent: DataFrame) -> PhraseFilter:
     return PhraseFilter(every)
 
 
-def _extended(frequent: PhraseFilter):
+class Longer:
+    """Phrases of one word more in a row of the relation: adjacent occurrences of frequent phrases, merged."""
+
+    def __init__(self, batch: pa.RecordBatch, i: int, frequent: PhraseFilter):
+        self.lang, self.phrases = batch.column("lang")[i].as_py(), batch.column("phrases")[i].values
+        steps, number = (np.frombuffer(batch.column(c)[i].as_buffer(), np.uint32) for c in ("places", "numbers"))
+        codes = phrase_codes(self.lang, self.phrases)
+        kept = np.flatnonzero(frequent.passes(codes)[number])
+        place, number = np.cumsum(steps, dtype=np.int64)[kept], number[kept].astype(np.uint64)
+        first = np.flatnonzero(np.diff(place) == 1)
+        pairs = pa.array(number[first] << np.uint64(32) | number[first + 1]).dictionary_encode()
+        both = pairs.dictionary.to_numpy()
+        self.place, self.number = place[first], pairs.indices.to_numpy()
+        self.first, self.second = (both >> np.uint64(32)).astype(np.int64), (both & np.uint64(2**32 - 1)).astype(np.int64)
+        self.group = (mix(codes[self.first] * np.uint64(31) + codes[self.second]) >> np.uint64(64 - GROUP_BITS)).astype(np.int64)
+
+    def packed(self, groups: np.ndarray) -> pa.RecordBatch | None:
+        """Row of the relation with the phrases whose group has its bit set."""
+        some = groups[self.group >> 3] >> (self.group & 7) & 1 > 0
+        chosen = np.flatnonzero(some)
+        if not len(chosen):
+            return None
+        words = pc.split_pattern(self.phrases, " ", max_splits=1, reverse=True)
+        last = pc.list_element(words, len(words[0]) - 1).take(pa.array(self.second[chosen]))
+        text = pc.binary_join_element_wise(self.phrases.take(pa.array(self.first[chosen])), last, " ")
+        at = np.flatnonzero(some[self.number])
+        return _packed(self.lang, text, (np.cumsum(some) - 1)[self.number[at]], self.place[at])
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """32-bit numbers by rank of their bytes; small numbers then compress to little more than one byte."""
+    return values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+
+
+def group_filter(relation: DataFrame, frequent: PhraseFilter, least_count: int) -> np.ndarray:
+    """Bits of the hashed groups of longer phrases that have ``least_count`` occurrences together; 32 MB."""
+    size = 1 << GROUP_BITS - PART_BITS
+
+    def sums(group: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        group, inverse = np.unique(group, return_inverse=True)
+        n = np.minimum(np.bincount(inverse, n), least_count)
+        cuts = np.searchsorted(group, np.arange(0, (1 << GROUP_BITS) + 1, size))
+        rows = [(p, a, b) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+        return pa.RecordBatch.from_arrays([
+            pa.array([p for p, _, _ in rows], pa.int32()),
+            pa.array([_planes(np.diff(group[a:b], prepend=p * size)) for p, a, b in rows], pa.binary()),
+            pa.array([_planes(n[a:b]) for _, a, b in rows], pa.binary()),
+        ], ["part", "steps", "n"])
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            for i in range(batch.num_rows):
+                longer = Longer(batch, i, frequent)
+                held.append((longer.group, np.bincount(longer.number, minlength=len(longer.group))))
+                if sum(len(group) for group, _ in held) > 4_000_000:
+                    yield sums(*map(np.concatenate, zip(*held, strict=True)))
+                    held = []
+        if held:
+            yield sums(*map(np.concatenate, zip(*held, strict=True)))
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, steps, n in zip(*batch.columns, strict=True):
+                every = found.setdefault(part.as_py(), np.zeros(size, np.uint32))
+                at = np.cumsum(_from_planes(steps))
+                every[at] = np.minimum(every[at] + _from_planes(n), least_count)
+        for part, every in found.items():
+            bits = np.packbits(every >= least_count, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits], pa.binary())], ["part", "bits"])
+
+    parts = relation.mapInArrow(partial, "part int, steps binary, n binary").repartition(1 << PART_BITS - 2, "part")
+    bits = np.zeros((1 << PART_BITS, size // 8), np.uint8)
+    for part, row in zip(*parts.mapInArrow(total, "part int, bits binary").toArrow().columns, strict=True):
+        bits[part.as_py()] = np.frombuffer(row.as_buffer(), np.uint8)
+    return bits.ravel()
+
+
+def _extended(frequent: PhraseFilter, groups: np.ndarray):
     """The relation of phrases that are one word longer, from the frequent ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                lang, phrases = batch.column("lang")[i].as_py(), batch.column("phrases")[i].values
-                steps, number = (
-                    np.frombuffer(batch.column(c)[i].as_buffer(), np.uint32) for c in ("places", "numbers")
-                )
-                kept = np.flatnonzero(frequent.passes(lang, phrases)[number])
-                place, number = np.cumsum(steps, dtype=np.int64)[kept], number[kept].astype(np.uint64)
-                first = np.flatnonzero(np.diff(place) == 1)
-                if not len(first):
-                    continue
-                pairs = pa.array(number[first] << np.uint64(32) | number[first + 1]).dictionary_encode()
-                both = pairs.dictionary.to_numpy()
-                words = pc.split_pattern(phrases, " ", max_splits=1, reverse=True)
-                last = pc.list_element(words, len(words[0]) - 1).take(pa.array(both & np.uint64(2**32 - 1)))
-                longer = pc.binary_join_element_wise(phrases.take(pa.array(both >> np.uint64(32))), last, " ")
-                yield _packed(lang, longer, pairs.indices.to_numpy(), place[first])
+                row = Longer(batch, i, frequent).packed(groups)
+                if row is not None:
+                    yield row
 
     return run
 
@@ -191,7 +270,8 @@ def frequent_phrases(docs: DataFrame, longest: int, least_count: int) -> tuple[D
             total = stored(counts.groupBy("lang").agg(F.sum("n").alias("n")))
         levels.append(stored(counts.where(F.col("n") >= least_count).select("lang", "phrase", F.lit(k).alias("n_words"), "n")))
         if k < longest:
-            relation = relation.mapInArrow(_extended(frequent_filter(levels[-1])), RELATION)
+            kept = frequent_filter(levels[-1])
+            relation = relation.mapInArrow(_extended(kept, group_filter(relation, kept, least_count)), RELATION)
     return reduce(DataFrame.union, levels), total
 
 

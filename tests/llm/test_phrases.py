@@ -65,7 +65,9 @@ def test_scores_are_exact_beyond_64_bits(spark):
     assert row.x == 1000 * 9000000000000001 // 7
 
 
-def test_a_full_filter_changes_no_result(spark, monkeypatch):
+def test_full_filters_change_no_result(spark, monkeypatch):
     rows = [(f"a b{i % 7} c{i % 3} d", "en") for i in range(60)]
     monkeypatch.setattr(phrases, "MOST_SLOTS", 1)
+    monkeypatch.setattr(phrases, "GROUP_BITS", 6)
+    monkeypatch.setattr(phrases, "PART_BITS", 2)
     assert {tuple(r) for r in phrases.collocations(make(spark, rows), 4, 5).collect()} == plain(rows, 4, 5, 100, 2000)
