@@ -38,6 +38,7 @@ STRETCH_BYTES = 2_000_000  # of text in a row of the relation
 MOST_SLOTS = 1 << 22  # of 64 bits each: 32 MB
 GROUP_BITS = 28  # groups of longer phrases, as a power of two
 PART_BITS = 9  # parts in which they are summed
+MOST_LANGUAGES = 100_000  # whose numbers of words are sent to every task
 SEED = 42  # of Spark's xxhash64
 # Rows of the relation are megabytes long: small row groups, checked after each row, bound the memory of a task.
 WRITING = {
@@ -313,7 +314,7 @@ def collocations(
     ).distinct()
     exact = "cast(1000 * cast(a as decimal(19)) * cast(n as decimal(19)) as decimal(38)) div (cast(l as decimal(19)) * cast(r as decimal(19)))"
     scored = (
-        cuts.join(total, "lang")
+        cuts.join(F.broadcast(total) if total.count() <= MOST_LANGUAGES else total, "lang")
         .withColumn("score", F.expr(exact))
         .groupBy("lang", "phrase")
         .agg(F.min(F.struct("score", "cut", "a", "l", "r", "n")).alias("best"))
