@@ -17,8 +17,8 @@ from panelworks.operators.panel import balanced_grid
 from panelworks.plans.geography import measured_events
 from panelworks.plans.events import FIRST_YEAR, LAST_YEAR
 from panelworks.plans.region_panel import BREAK_YEAR
-from panelworks.session import stored_table
 from panelworks.sources.tables import read_table
+from panelworks.versions import stored_table
 
 BORDER_PANEL_COLUMNS = [
     "admin1", "year", "country", "dist_border_km", "events", "fatalities", "post2015",

@@ -18,8 +18,8 @@ from panelworks.functions.names import canonicalize
 from panelworks.operators.dedup import first_by_order
 from panelworks.operators.joins import checked_broadcast
 from panelworks.operators.panel import cell_counts as count_cells
-from panelworks.session import stored_table
 from panelworks.sources.tables import read_table
+from panelworks.versions import stored_table
 
 STUDY_COUNTRY = "Aramesh"
 FIRST_YEAR = 2000

@@ -27,10 +27,11 @@ from panelworks.operators.dedup import first_by_order
 from panelworks.operators.panel import balanced_grid, cell_counts, describe_panel
 from panelworks.operators.ranking import global_row_number, near_equal_bucket
 from panelworks.plans.events import FIRST_YEAR, LAST_YEAR, STUDY_COUNTRY, load_clean_events
-from panelworks.session import new_path, stored_table
+from panelworks.session import table_path
 from panelworks.sources.csv import read_csv, write_csv
 from panelworks.sources.sheet import cell_name, positional_rows
 from panelworks.sources.tables import read_table
+from panelworks.versions import stored_table
 
 BREAK_YEAR = 2015
 SHEET_VALUE_COLUMNS = 17
@@ -366,10 +367,13 @@ def dose_response_by_unit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_panel_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write the region panel as CSV (header, NA for null), replacing earlier output; return the read-back."""
+    """Write the region panel as CSV (header, NA for null), replacing earlier output at the path; return the read-back.
+
+    Without a ``path`` it has a lasting one for each data folder, below the shared checkpoint folder.
+    """
     panel = build_region_panel(spark, folder)
     if path is None:
-        path = new_path(spark, "region_panel_csv", folder)
+        path = table_path(spark, "region_panel_csv", folder)
     write_csv(panel, path)
     return read_csv(spark, path, PANEL_SCHEMA, multi_line=True)
 

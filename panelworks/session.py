@@ -11,9 +11,8 @@ import hashlib
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -41,8 +40,13 @@ def fingerprint(*parts: object) -> str:
 
 
 def table_path(spark: SparkSession, kind: str, *parts: object) -> str:
-    """Folder of the table ``kind`` built from ``parts`` (inputs, parameters)."""
-    return f"{scratch_root(spark)}/tables/{kind}/{fingerprint(*parts)}"
+    """Folder of the table ``kind`` built from ``parts`` (inputs, parameters).
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, so that later
+    sessions find it; checkpoints of a session lie in a folder of its own.
+    """
+    lasting = spark.conf.get("spark.checkpoint.dir", None) or scratch_root(spark)
+    return f"{lasting.rstrip('/')}/tables/{kind}/{fingerprint(*parts)}"
 
 
 def new_path(spark: SparkSession, kind: str, *parts: object) -> str:
@@ -50,27 +54,6 @@ def new_path(spark: SparkSession, kind: str, *parts: object) -> str:
     return f"{table_path(spark, kind, *parts)}/{uuid.uuid4().hex}"
 
 
-def stored_table(
-    spark: SparkSession, kind: str, folder: str, inputs: Sequence[str], parameters: Sequence[object],
-    build: Callable[[], DataFrame],
-) -> DataFrame:
-    """Table ``kind`` built from the tables ``inputs`` of ``folder``, written once per state of them.
-
-    While the input files and the parameters stay as they are, the stored rows
-    are read again instead of built again.  A changed input gives a new
-    version in a folder of its own, so a table that is still in use is never
-    overwritten.
-    """
-    state = [input_files(spark, input_path(folder, name)) for name in inputs]
-    base = table_path(spark, kind, folder, *parameters, state)
-    complete = [f for f, _, _ in input_files(spark, base) if f.endswith("/_SUCCESS")] if path_exists(spark, base) else []
-    if complete:
-        return spark.read.parquet(os.path.dirname(min(complete)))
-    path = f"{base}/{uuid.uuid4().hex}"
-    build().write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Name, length and modification time of every file at or below ``path``."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
