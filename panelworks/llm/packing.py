@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,19 +38,25 @@ class Limits:
 
 @dataclass
 class Example:
-    """The part of an example that still waits: ids from ``start``; loss counts from id ``loss_from``."""
+    """An example from id ``start`` on, of ``total`` ids; loss counts from id ``loss_from``.  ``ids`` are those that still wait."""
 
     doc_id: int
     ids: np.ndarray
     start: int
     loss_from: int
+    total: int
 
     def loss(self, length: int | None = None) -> int:
-        end = len(self.ids) if length is None else self.start + length
+        end = self.total if length is None else self.start + length
         return max(0, end - max(self.start, self.loss_from))
 
+    def take(self, length: int) -> bytes:
+        taken, self.ids = self.ids[:length].tobytes(), self.ids[length:]
+        self.start += length
+        return taken
+
     def __len__(self) -> int:
-        return len(self.ids) - self.start
+        return len(self.ids)
 
 
 class Packer:
@@ -77,6 +84,7 @@ class Packer:
             self._fill()
 
     def _wait(self, example: Example) -> None:
+        example.ids = example.ids.copy()  # lets go of the ids that are packed
         self.needs[len(self.waiting)] = len(example), 1, example.loss()
         self.waiting.append(example)
 
@@ -93,12 +101,10 @@ class Packer:
         return int(min(len(example), room[0], free + room[2]))
 
     def _place(self, example: Example, length: int, offset: int) -> None:
-        end = example.start + length
+        start = example.start
         self.pieces.append((
-            example.doc_id, example.start, length, example.ids[example.start : end], len(example.ids),
-            self.sequence, offset,
+            example.doc_id, start, length, example.take(length), example.total, self.sequence, offset
         ))
-        example.start = end
 
     def _fill(self) -> None:
         """Pack one sequence from the waiting examples."""
@@ -140,6 +146,29 @@ class Packer:
                     size = 1 << max(0, total.bit_length() - 1)
 
 
+class Coder:
+    """Byte-level tokeniser for texts of any kind.
+
+    The split pattern fails on very long white space.  All of it but its last
+    character is one unit, so it is cut out and encoded on its own.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.texts = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s++", mergeable_ranks=ranks, special_tokens={})
+        self.long_blank = regex.compile(r"\p{White_Space}{10000,}(?=\P{White_Space}|\Z)")
+
+    def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        if len(text) >= 10_000:
+            for blank in self.long_blank.finditer(text):
+                end = blank.end() if blank.end() == len(text) else blank.end() - 1
+                ids += self.texts.encode(text[at : blank.start()], allowed_special="all")
+                ids += self.blanks.encode_ordinary(text[blank.start() : end])
+                at = end
+        return ids + self.texts.encode(text[at:], allowed_special="all")
+
+
 def load_ranks(path: str) -> dict[bytes, int]:
     """Read a byte-level vocabulary: a base64 token and its id on each line."""
     with open(path, "rb") as lines:
@@ -155,21 +184,20 @@ SCHEMA = pa.schema([
 def _packed(ranks: dict[bytes, int], limits: Limits, end_id: int):
     def rows(pieces: list[tuple]) -> pa.RecordBatch:
         columns = list(zip(*pieces, strict=True))
-        columns[3] = [ids.tobytes() for ids in columns[3]]
         return pa.RecordBatch.from_arrays(
             [pa.array(c, f.type) for c, f in zip(columns, SCHEMA, strict=True)], schema=SCHEMA
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        coder = Coder(ranks)
         packer = None
         for batch in batches:
             for doc_id, prompt, text, task in zip(*(batch.column(c) for c in ("doc_id", "prompt", "text", "task")), strict=True):
                 if packer is None:
                     packer = Packer(limits, task.as_py() << 40)
-                asked = coder.encode(prompt.as_py() or "", allowed_special="all")
-                ids = np.array([*asked, *coder.encode(text.as_py() or "", allowed_special="all"), end_id], np.uint32)
-                packer.add(Example(doc_id.as_py(), ids, 0, len(asked)))
+                asked = coder.encode(prompt.as_py() or "")
+                ids = np.array([*asked, *coder.encode(text.as_py() or ""), end_id], np.uint32)
+                packer.add(Example(doc_id.as_py(), ids, 0, len(asked), len(ids)))
                 if len(packer.pieces) >= 2000:
                     yield rows(packer.pieces)
                     packer.pieces = []
@@ -181,11 +209,15 @@ def _packed(ranks: dict[bytes, int], limits: Limits, end_id: int):
     return run
 
 
-def pack_examples(docs: DataFrame, vocabulary: str | None = None, limits: Limits = Limits(), end_id: int = 1) -> DataFrame:
+def pack_examples(
+    docs: DataFrame, vocabulary: str | None = None, limits: Limits = Limits(), end_id: int = 1, prompt: str | None = None
+) -> DataFrame:
     """Tokenise documents and pack them into sequences.
 
-    ``docs`` has doc_id (long) and text, and may have prompt: text that comes
-    first and bears no loss.  Null texts are empty; each document ends with
+    ``docs`` has doc_id (long) and text; other columns are ignored, except the
+    one that ``prompt`` names: text that comes first and bears no loss.  Texts
+    may have any length; repeated rows are packed as often as they occur, and
+    an empty table gives no pieces.  Null texts are empty; each document ends with
     ``end_id``, so an empty one has one token.  ``vocabulary`` is a file of
     byte-level tokens, by default byte_bpe_50k.tiktoken in TOKENIZER_DIR.
     The string <|endoftext|> in a text is the special token of that name.
@@ -197,10 +229,9 @@ def pack_examples(docs: DataFrame, vocabulary: str | None = None, limits: Limits
     """
     if vocabulary is None:
         vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    prompt = F.col("prompt") if "prompt" in docs.columns else F.lit("")
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        prompt.cast("string").alias("prompt"),
+        (F.col(prompt) if prompt else F.lit("")).cast("string").alias("prompt"),
         "text",
         F.spark_partition_id().cast("long").alias("task"),
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,7 +42,10 @@ ASIDE = frozenset(
     "head widget popup modal login".split()
 )
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.S)
+TAG = r"<(/?)([a-zA-Z][^\s/>]*)"
+OTHER = r"<!--.*?(?:-->|\Z)|<[!?/][^>]*>"
+MARKUP = re.compile(rf"{TAG}((?>\"[^\"]*\"|'[^']*'|[^>\"'])*)>|{OTHER}", re.S)
+SIMPLE_MARKUP = re.compile(rf"{TAG}([^>]*)>|{OTHER}", re.S)  # a tag ends at the next ">", quoted or not
 NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -55,9 +59,32 @@ class Block:
     linked: int = 0
 
 
+class Markup:
+    """Finds the tags of a page in time that grows with its length.
+
+    From the first tag on whose quotes never end, quotes are not regarded.
+    """
+
+    def __init__(self, source: str):
+        self.source, self.pattern = source, MARKUP
+        self.last = source.rfind(">")
+
+    def search(self, at: int) -> re.Match[str] | None:
+        while (at := self.source.find("<", at)) >= 0:
+            if at > self.last and not self.source.startswith("<!--", at):
+                return None
+            found = self.pattern.match(self.source, at)
+            if found is None and self.pattern is MARKUP and (found := SIMPLE_MARKUP.match(self.source, at)):
+                self.pattern = SIMPLE_MARKUP
+            if found:
+                return found
+            at += 1
+        return None
+
+
 def raw_end(source: str, tag: str, at: int) -> int:
     """Where an element of ``RAW`` ends whose start tag ends at ``at``: after its end tag, or with the page."""
-    end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(source, at)
+    end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(source, at)
     return end.end() if end else len(source)
 
 
@@ -65,8 +92,8 @@ def control_ends(source: str) -> dict[int, int]:
     """Where each element of ``CONTROLS`` that has an end tag ends, by where its start tag ends."""
     ends: dict[int, int] = {}
     begun: dict[str, list[int]] = {tag: [] for tag in CONTROLS}
-    at = 0
-    while found := MARKUP.search(source, at):
+    at, markup = 0, Markup(source)
+    while found := markup.search(at):
         at = found.end()
         tag = (found[2] or "").lower()
         if tag in CONTROLS and found[1]:
@@ -84,6 +111,7 @@ def read_page(source: str) -> tuple[list[Block], list[tuple[int, str]]]:
     """Blocks of a page, parents first, and its texts in page order with the number of their block."""
     blocks, texts = [Block(-1, ("page",))], []
     open_blocks: list[int] = [0]
+    n_open: Counter[str] = Counter()
     run: list[str] = []
     link = False
     ends: dict[int, int] | None = None
@@ -103,16 +131,19 @@ def read_page(source: str) -> tuple[list[Block], list[tuple[int, str]]]:
             blocks[open_blocks[-1]].linked += n * link
 
     def close(tags: tuple[str, ...], across: frozenset[str]) -> None:
+        if not any(n_open[tag] for tag in tags):
+            return
         for i in range(len(open_blocks) - 1, 0, -1):
             tag = blocks[open_blocks[i]].names[0]
             if tag in tags:
+                n_open.subtract(blocks[j].names[0] for j in open_blocks[i:])
                 del open_blocks[i:]
                 return
             if tag in across:
                 return
 
-    at = 0
-    while found := MARKUP.search(source, at):
+    at, markup = 0, Markup(source)
+    while found := markup.search(at):
         add(source[at : found.start()])
         at = found.end()
         tag = (found[2] or "").lower()
@@ -143,6 +174,7 @@ def read_page(source: str) -> tuple[list[Block], list[tuple[int, str]]]:
         names = [x for m in NAMES.finditer(found[3]) for x in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if x]
         blocks.append(Block(open_blocks[-1], (tag, *names)))
         open_blocks.append(len(blocks) - 1)
+        n_open[tag] += 1
     add(source[at:])
     end_text()
     return blocks, texts
@@ -171,7 +203,7 @@ def named_content(blocks: list[Block]) -> list[bool]:
 def features(block: Block) -> tuple[str, ...]:
     """What speaks for or against a block being content."""
     share = 4 * block.linked // block.words if block.words else -1
-    return *("is " + name for name in block.names[:8]), f"words {min(8, block.words.bit_length())}", f"linked {share}"
+    return *("is " + name for name in dict.fromkeys(block.names)), f"words {min(8, block.words.bit_length())}", f"linked {share}"
 
 
 @dataclass(frozen=True)
@@ -269,7 +301,8 @@ def extract_text(pages: DataFrame, model: PageModel) -> DataFrame:
 
     Texts of content blocks in page order, white space and joins as one space;
     empty if there is none, or if html is null.  Broken markup is read as
-    browsers do in the common cases, and never fails.
+    browsers do in the common cases, and never fails; the time for a page grows
+    with its length.  Repeated rows each give a row, an empty table none.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 import itertools
 import re
+import time
 
 import numpy as np
 import pytest
@@ -40,6 +41,26 @@ def test_text_after_controls_without_an_end_tag_stays(markup, shown):
         assert " ".join(text for _, text in texts) == f"{shown}It rained. It cleared."
 
 
+@pytest.mark.parametrize("part", [
+    "<p ", '<p "', '<p "> " ', "<!", "</script ", "<script></script ", "<div></p>", "<x>", "<svg ", "<p class='", "<a <b '", "<li><x>",
+])
+def test_broken_pages_of_a_megabyte_take_seconds(part):
+    start = time.monotonic()
+    for source in (part * (1_000_000 // len(part)), "<p>Text.</p>" + part * (1_000_000 // len(part)) + '">'):
+        page_text.named_content(page_text.read_page(source)[0])
+    assert time.monotonic() - start < 40
+
+
+def test_text_after_a_tag_without_end_and_quotes_without_end():
+    for source in ("<p>One</p><p title=\"x>Two</p><p>Three</p>", "<p>One</p><p title='>Two</p><p class=a>Three</p>"):
+        assert [text for _, text in page_text.read_page(source)[1]] == ["One", "Two", "Three"]
+
+
+def test_all_names_of_a_block_speak():
+    blocks, _ = page_text.read_page('<div class="a b c d e f g h i j sidebar">More</div>')
+    assert "is sidebar" in page_text.features(blocks[1])
+
+
 def test_marginals_equal_a_sum_over_all_labellings():
     rng = np.random.default_rng(4)
     blocks = [page_text.Block(-1, ("page",))] + [page_text.Block(int(rng.integers(0, i)), (f"t{i}",)) for i in range(1, 9)]

@@ -50,7 +50,7 @@ def test_encoded_and_decoded_documents(documents, odd_texts):
 def test_packed_pieces_cover_every_id_within_the_limits(documents, odd_texts, limits):
     coder = tokenizers.Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     docs = documents(odd_texts).withColumn("prompt", F.when(F.col("doc_id") % 2 == 0, "What is next?"))
-    pieces = packing.pack_examples(docs, limits=limits).toPandas().sort_values(["doc_id", "start"])
+    pieces = packing.pack_examples(docs, limits=limits, prompt="prompt").toPandas().sort_values(["doc_id", "start"])
     asked = coder.encode("What is next?").ids
     free = {i: len(asked) if i % 2 == 0 else 0 for i, _ in odd_texts}
     for i, text in odd_texts:
@@ -72,12 +72,29 @@ def test_special_token_in_texts_and_prompts(documents):
     texts = ["<|endoftext|>", "one<|endoftext|> two", "<|endoftext|><|endoftext|>\n", "<|endoftext| >", " <|ENDOFTEXT|>"]
     coder = tokenizers.Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     docs = documents(list(enumerate(texts))).withColumn("prompt", F.col("text"))
-    pieces = packing.pack_examples(docs).toPandas().sort_values(["doc_id", "start"])
+    pieces = packing.pack_examples(docs, prompt="prompt").toPandas().sort_values(["doc_id", "start"])
     for i, text in enumerate(texts):
         ids = coder.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(b"".join(pieces[pieces.doc_id == i].ids), np.uint32).tolist() == [*ids, *ids, 1]
 
 
+def test_very_long_white_space_and_words(documents):
+    coder = tokenizers.Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    texts = ["a" + " " * 2_000_000 + "b c", "\n" * 1_500_000, "x\u3000" + "\t \n" * 20_000 + "'s y", " " * 9_999 + "z", "ab" * 1_000_000, "-" * 1_000_000]
+    docs = documents(list(enumerate(texts))).withColumn("prompt", F.lit("a column of another meaning"))
+    pieces = packing.pack_examples(docs).toPandas().sort_values(["doc_id", "start"])
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(pieces[pieces.doc_id == i].ids), np.uint32)
+        assert np.array_equal(ids, [*coder.encode(text, add_special_tokens=False).ids, 1])
+
+
+def test_waiting_examples_hold_only_their_own_ids():
+    packer = packing.Packer(packing.Limits(), 0)
+    for i in range(50):
+        packer.add(packing.Example(i, np.ones(100_001, np.uint32), 0, 0, 100_001))
+    assert sum((x.ids if x.ids.base is None else x.ids.base).nbytes for x in packer.waiting) < 50 * 2048 * 4
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_equal_plain_backoff(documents, odd_texts, order):
     texts = {i: WORD.findall(text or "") for i, text in odd_texts}
