@@ -39,8 +39,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages of 50 words or more that an earlier document has, and documents of which nothing is left."""
-    cleaned = passage_dedup.remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
+    """Remove passages of 50 words or more that an earlier document has, and documents of which nothing is left.
+
+    Rows with equal doc_id are copies of one document, and all of them stay.
+    """
+    cleaned = passage_dedup.remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words").dropDuplicates(["doc_id"])
     new = {"text": F.col("clean_text"), "n_chars": F.char_length("clean_text").cast("long")}
     joined = docs.drop("text").join(
         cleaned.select("doc_id", F.col("text").alias("clean_text")), "doc_id"
