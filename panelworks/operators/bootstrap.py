@@ -5,8 +5,8 @@ draw), so they do not depend on partitioning or on a sequential random
 stream.  A unit drawn k times enters its replicate with frequency weight k,
 which gives the same slopes as k separate copies with their own effects.
 Because such a weight is constant within the unit, each unit's moment
-contributions are computed once and every replicate's moments are a
-weighted sum over its drawn units: B x G rows, not B x G x T.
+contributions are computed once, and the moments of all replicates are a
+product of two matrices: draw counts and contributions.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def bootstrap_fits(
     """
     copies = draws.groupBy("replicate", unit).agg(F.count(F.lit(1)).alias("_copies"))
     return TwoWayFE(panel, y, xs, unit, time, by=by, periods=periods).unit_weight_slopes(
-        copies, ["replicate"], "_copies", required
+        copies, "replicate", "_copies", required
     )
 
 

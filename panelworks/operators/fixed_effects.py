@@ -37,6 +37,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -189,6 +190,45 @@ def solve_group(
     )
 
 
+def _weighted_sums(by: list[str], group: str, periods: int):
+    """Sum the moment vectors of a task's units with the weights of every group, block by block.
+
+    The last numbers of a vector count the unit's rows by period; their outer
+    product over the number of rows is added here.
+    """
+
+    def run(batches):
+        held: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            parts = batch.groupby(by, dropna=False, sort=False) if by else [((), batch)]
+            for key, rows in parts:
+                for at in range(0, len(rows), 256):
+                    block = rows.iloc[at : at + 256]
+                    vectors = np.stack(block["_vec"])
+                    present = vectors[:, -periods:]
+                    outer = present[:, :, None] * present[:, None, :] / vectors[:, :1, None]
+                    vectors = np.hstack([vectors, outer.reshape(len(block), -1)])
+                    lengths = [len(w) for w in block["_weights"]]
+                    groups, place = np.unique(np.concatenate(block["_groups"].to_list()), return_inverse=True)
+                    weights = np.zeros((len(groups), len(block)))
+                    weights[place, np.repeat(np.arange(len(block)), lengths)] = np.concatenate(block["_weights"].to_list())
+                    sums = weights @ vectors
+                    if key in held:
+                        groups, place = np.unique(np.concatenate([held[key][0], groups]), return_inverse=True)
+                        total = np.zeros((len(groups), sums.shape[1]))
+                        total[place[: len(held[key][0])]] = held[key][1]
+                        total[place[len(held[key][0]) :]] += sums
+                        sums = total
+                    held[key] = groups, sums
+        for key, (groups, sums) in held.items():
+            out = pd.DataFrame({group: groups, "_s": list(sums)})
+            for name, value in zip(by, key, strict=True):
+                out[name] = value
+            yield out[[*by, group, "_s"]]
+
+    return run
+
+
 class TwoWayFE:
     """Two-way fixed-effects fit of ``y`` on ``xs`` with unit and period effects.
 
@@ -284,20 +324,22 @@ class TwoWayFE:
         dm = dm.withColumn("_own", array_to_vector(own))
         profile = Summarizer.metrics("sum").summary(F.col("_own")).over(uw)
         dm = dm.withColumn("_prof", profile["sum"])
-        pairs = [(i, j) for i in range(m) for j in range(i, m)]
+        # All other moments of a row as one vector: products of the demeaned columns, these columns, squares.
+        d = F.col("_dv")
+        products = F.flatten(F.transform(
+            F.sequence(F.lit(1), F.lit(m)),
+            lambda i: F.transform(F.slice(d, i, m), lambda v: v * F.element_at(d, i)),
+        ))
+        squares = F.array(*[F.col(c) * F.col(c) for c in self.cols])
+        dm = dm.withColumn("_dv", F.array(*[F.col(f"_d_{c}") for c in self.cols]))
+        dm = dm.withColumn("_moments", array_to_vector(F.concat(products, d, squares)))
+        upper = np.triu_indices(m)
         aggs = [
             F.count(F.lit(1)).alias("_n"),
             F.sum(F.lit(1.0) / F.col("_urows")).alias("_units"),
             F.sum("_w").alias("_nt"),
             Summarizer.metrics("sum").summary(F.col("_prof"), F.col("_w") / F.col("_wsum")).alias("_q"),
-            *[
-                F.sum(F.col("_w") * F.col(f"_d_{self.cols[i]}") * F.col(f"_d_{self.cols[j]}")).alias(
-                    f"_hvv_{i}_{j}"
-                )
-                for i, j in pairs
-            ],
-            *[F.sum(F.col("_w") * F.col(f"_d_{c}")).alias(f"_hvd_{i}") for i, c in enumerate(self.cols)],
-            *[F.sum(F.col("_w") * F.col(c) * F.col(c)).alias(f"_raw_{i}") for i, c in enumerate(self.cols)],
+            Summarizer.metrics("sum").summary(F.col("_moments"), F.col("_w")).alias("_v"),
             *extra_aggs,
         ]
         extra_names = [
@@ -322,11 +364,10 @@ class TwoWayFE:
                 units += float(r["_units"])
                 nt[t] = r["_nt"]
                 q[t, :] = np.asarray(r["_q"]["sum"].toArray())
-                for i, j in pairs:
-                    hvv[i, j] += r[f"_hvv_{i}_{j}"] or 0.0
-                for i in range(m):
-                    hvd[i, t] = r[f"_hvd_{i}"] or 0.0
-                    raw[i] += r[f"_raw_{i}"] or 0.0
+                moments = r["_v"]["sum"].toArray()
+                hvv[upper] += moments[: -2 * m]
+                hvd[:, t] = moments[-2 * m : -m]
+                raw += moments[-m:]
                 for name in extra_names:
                     extra[name] += float(r[name] or 0.0)
             hvv = np.triu(hvv) + np.triu(hvv, 1).T
@@ -334,22 +375,23 @@ class TwoWayFE:
         return self
 
     def unit_weight_slopes(
-        self, weights: DataFrame, group: Sequence[str], weight: str, required: Sequence[str] = ()
+        self, weights: DataFrame, group: str, weight: str, required: Sequence[str] = ()
     ) -> DataFrame:
-        """Slopes (by..., group..., term, estimate) of one fit per ``group``, units having constant weights.
+        """Slopes (by..., group, term, estimate) of one fit per value of ``group``, units having constant weights.
 
-        ``weights`` has the ``group`` columns, the unit column and ``weight``
+        ``weights`` has the ``group`` column, the unit column and ``weight``
         (a unit left out of a group has no row).  With a weight that is
         constant within a unit, the unit means do not change, so each unit's
         contribution to every moment is a fixed vector; a group's moments are
-        the weighted sum of its units' vectors.  This needs one row per
-        (group, unit) instead of one per (group, unit, period), which is what
-        makes a many-replicate cluster bootstrap cheap.  The groups are solved
-        in the tasks that hold their sums.  The model must be built without
-        row weights.  With ``by`` columns (for example fake break years),
-        every model group is fitted for every weight group, the weights being
-        joined on the unit alone.  Dropped regressors have no row, nor have
-        fits that don't estimate every ``required`` term.
+        the weighted sum of its units' vectors.  All groups together are a
+        matrix product of weights and vectors.  Each task multiplies its
+        block of units and passes on one row of sums for each group, which is
+        what makes a many-replicate cluster bootstrap cheap.  The groups are
+        solved in the tasks that hold their sums.  The model must be built
+        without row weights.  With ``by`` columns (for example fake break
+        years), every model group is fitted for every weight group, the
+        weights being joined on the unit alone.  Dropped regressors have no
+        row, nor have fits that don't estimate every ``required`` term.
         """
         if self.weight:
             raise ValueError("unit_weight_slopes needs a model without row weights")
@@ -387,25 +429,22 @@ class TwoWayFE:
             *[F.col(f"_p{i}_{j}") for i, j in pairs],
             *[F.col(f"_r{i}") for i in range(m)],
         )
-        outer = F.flatten(
-            F.transform(
-                F.col("_pres"),
-                lambda a: F.transform(F.col("_pres"), lambda b: a * b / F.col("_n")),
-            )
-        )
         vec = per_unit.withColumn("_pres", presence).select(
-            *by, self.unit,
-            array_to_vector(F.concat(head, period_sums, F.col("_pres"), outer)).alias("_vec"),
+            *by, self.unit, F.concat(head, period_sums, F.col("_pres")).alias("_vec")
+        )
+        per_weight = weights.groupBy(self.unit).agg(
+            F.collect_list(F.struct(F.col(group).alias("g"), F.col(weight).cast("double").alias("w"))).alias("_cw")
         )
-        joined = join_null_safe(
-            weights.select(*group, self.unit, F.col(weight).cast("double").alias("_cw")),
-            vec, [self.unit], "inner",
+        joined = join_null_safe(vec, per_weight, [self.unit], "inner").select(
+            *by, "_vec", F.col("_cw.g").alias("_groups"), F.col("_cw.w").alias("_weights")
         )
-        sums = joined.groupBy(*by, *group).agg(
-            Summarizer.metrics("sum").summary(F.col("_vec"), F.col("_cw")).alias("_s")
+        keys = [*by, group]
+        fields = [*(joined.schema[b] for b in by), weights.schema[group]]
+        sums = (
+            joined.mapInPandas(_weighted_sums(by, group, T_), T.StructType([*fields, T.StructField("_s", T.ArrayType(T.DoubleType()))]))
+            .groupBy(*keys).agg(Summarizer.metrics("sum").summary(array_to_vector("_s")).alias("_s"))
+            .select(*keys, vector_to_array("_s.sum").alias("_sums"))
         )
-        keys = by + list(group)
-        sums = sums.select(*keys, vector_to_array("_s.sum").alias("_sums"))
         schema = T.StructType(
             [sums.schema[k] for k in keys]
             + [T.StructField("term", T.StringType()), T.StructField("estimate", T.DoubleType())]
