@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelworks.functions.stats import t_two_sided_p
+from panelworks.operators.fixed_effects import select_regressors
 
 INTERCEPT = "(Intercept)"
 
@@ -42,13 +43,14 @@ def ols_hc1(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
 
     Rows with a null in any used column are dropped.  V = n/(n-K-1)
     (X'X)^-1 (sum e^2 x x') (X'X)^-1 with X including the intercept; t test
-    with n - K - 1 degrees of freedom.
+    with n - K - 1 degrees of freedom.  A constant column, or one that the
+    intercept and the columns before it reproduce, is left out of the fit: its
+    row has only n, df and R-squared, and it doesn't count in K.
     """
     spark = df.sparkSession
     cols = [y, *xs]
     data = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
     n, mu, c = _centered_moments(data, cols)
-    k = len(xs)
     schema = T.StructType(
         [
             T.StructField("term", T.StringType()), T.StructField("estimate", T.DoubleType()),
@@ -58,6 +60,11 @@ def ols_hc1(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
         ]
     )
     terms = [INTERCEPT, *xs]
+    raw = np.diag(c) + n * mu**2
+    used = [x for x, kept in zip(xs, select_regressors(c[1:, 1:], raw[1:]), strict=True) if kept]
+    at = [0, *(cols.index(x) for x in used)]
+    mu, c = mu[at], c[np.ix_(at, at)]
+    k = len(used)
     dof = n - k - 1
     if n == 0:
         return spark.createDataFrame([(t, None, None, None, None, 0, dof, None) for t in terms], schema)
@@ -67,9 +74,9 @@ def ols_hc1(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
     intercept = float(mu[0] - mu[1:] @ slopes)
     beta = np.concatenate([[intercept], slopes])
     resid = F.col(y) - F.lit(intercept)
-    for j, x in enumerate(xs):
+    for j, x in enumerate(used):
         resid = resid - F.lit(float(slopes[j])) * F.col(x)
-    design = [F.lit(1.0)] + [F.col(x) for x in xs]
+    design = [F.lit(1.0)] + [F.col(x) for x in used]
     pairs = list(itertools.combinations_with_replacement(range(k + 1), 2))
     e2 = resid * resid
     agg = data.agg(
@@ -89,12 +96,17 @@ def ols_hc1(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
     cov = factor * inv @ meat @ inv
     tss = c[0, 0]
     r2 = 1.0 - agg["_rss"] / tss if tss > 0 else None
+    r2 = None if r2 is None else float(r2)
     out = []
-    for j, term in enumerate(terms):
+    for term in terms:
+        if term not in (INTERCEPT, *used):
+            out.append((term, None, None, None, None, n, dof, r2))
+            continue
+        j = [INTERCEPT, *used].index(term)
         var = float(cov[j, j])
         se = math.sqrt(var) if math.isfinite(var) and var >= 0 else None
         stat = float(beta[j]) / se if se else None
-        out.append((term, float(beta[j]), se, stat, t_two_sided_p(stat, dof), n, dof, None if r2 is None else float(r2)))
+        out.append((term, float(beta[j]), se, stat, t_two_sided_p(stat, dof), n, dof, r2))
     return spark.createDataFrame(out, schema)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from panelworks.operators.ols import ols_hc1, pair_correlations, variance_inflation
 from panelworks.plans import border_panel as border
-from panelworks.plans import models
+from panelworks.plans import charts, models
 from panelworks.plans import region_panel as region
 from panelworks.plans import robustness
 from panelworks.operators.bootstrap import summarize_replicates
@@ -57,6 +57,7 @@ def study_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         "placebo": models.placebo_fits(panel),
         "bootstrap": summarize_replicates(robustness.bootstrap_model_a(panel)),
         "border_effects": border.border_effects(border_panel),
+        "chart_data": charts.chart_data(spark, folder),
     }
 
 

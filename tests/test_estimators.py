@@ -132,6 +132,19 @@ def test_pooled_ols_hc1_matches_numpy(spark):
     assert list(got["term"]) == ["(Intercept)", "a", "b"]
 
 
+def test_pooled_ols_leaves_out_later_collinear_columns(spark):
+    rng = np.random.default_rng(8)
+    p = pd.DataFrame(rng.normal(size=(40, 3)), columns=["y", "a", "b"])
+    p["sum"], p["constant"] = 3 * p.a - p.b + 7, 5.0
+    df = spark.createDataFrame(p)
+    found = {r.term: r for r in ols_hc1(df, "y", ["constant", "a", "b", "sum"]).collect()}
+    alone = {r.term: r for r in ols_hc1(df, "y", ["a", "b"]).collect()}
+    for term in ("constant", "sum"):
+        assert found[term].estimate is None and found[term].std_error is None and found[term].p_value is None
+    for term, row in alone.items():
+        assert tuple(found[term][1:]) == pytest.approx(tuple(row[1:]))
+
+
 def test_vif_and_correlations(spark):
     rng = np.random.default_rng(9)
     a = rng.normal(size=40)
