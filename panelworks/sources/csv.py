@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelworks.sources.csv_records import csv_records
+
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "NA",
@@ -46,30 +48,39 @@ def read_csv(
     as needed for hand-made extracts; it is off for folders written by
     :func:`write_csv`, which round-trip exactly.  ``timestamp_format``
     replaces the ISO 8601 pattern of the exports.  Empty cells and ``NA``
-    are null either way.  ``multi_line`` reads cells that contain line feeds;
-    files are then read by one task each, so leave it off for large extracts
-    without such cells.
+    are null either way.  ``multi_line`` reads cells that contain line feeds.
+    It costs a second pass, so leave it off for large extracts without such
+    cells.  Without a schema each file is then read by one task.
     """
     options = CSV_OPTIONS | {"multiLine": str(multi_line).lower()}
     if trim:
         options.update(ignoreLeadingWhiteSpace="true", ignoreTrailingWhiteSpace="true")
     if timestamp_format is not None:
         options["timestampFormat"] = timestamp_format
+    if multi_line and schema is not None:
+        return _parsed(csv_records(spark, path), schema, options)
     reader = spark.read.options(**options)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
+def _parsed(records: DataFrame, schema: T.StructType, options: dict[str, str]) -> DataFrame:
+    """The cells of CSV records as the columns of ``schema``."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    options = {k: v for k, v in options.items() if k != "header"}
+    return records.select(F.from_csv("record", columns, options).alias("r")).select("r.*")
+
+
 def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a delivered CSV extract with a header row into the columns of ``schema``.
 
     Spaces and tabs at both ends of a cell are dropped, inside quotes too; a
     cell that is then empty or ``NA`` is null.  Cells may contain commas,
-    quotes, backslashes and line feeds.  A cell that does not fit its type
-    raises an error.
+    quotes, backslashes and line feeds, and a large file is read by many tasks.
+    A cell that does not fit its type raises an error.
     """
     texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    cells = spark.read.options(**CSV_OPTIONS | {"multiLine": "true"}).schema(texts).csv(path)
+    cells = _parsed(csv_records(spark, path), texts, CSV_OPTIONS | {"multiLine": "true"})
 
     def typed(field: T.StructField):
         text = F.btrim(F.col(field.name), F.lit(" \t"))

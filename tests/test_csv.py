@@ -1,7 +1,10 @@
 """CSV sources: hand-made extracts and exact round trips of written folders."""
 
+import csv
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import types as T
 
 from panelworks.sources.csv import read_csv, read_extract, write_csv
@@ -51,3 +54,24 @@ def test_delivered_extract_cells(spark, tmp_path):
     write_csv(rows, str(tmp_path / "extract"))
     found = {r["n"]: r["name"] for r in read_extract(spark, str(tmp_path / "extract"), schema).collect()}
     assert [found[i] for i in range(len(cells))] == ["Sud", *cells[1:6], None, None, None, None, None]
+
+
+@pytest.mark.parametrize(("block_bytes", "ending"), [(64, "\n"), (300, "\r\n"), (1 << 27, "\n")])
+def test_one_file_with_line_feeds_in_cells_is_read_in_blocks(spark, tmp_path, block_bytes, ending):
+    rng = random.Random(block_bytes)
+    parts = ["a", "b c", ",", '"', "\n", "\n\n", "é", "\\", "x" * 40, "'"]
+    rows = [[str(i), "".join(rng.choice(parts) for _ in range(rng.randrange(9))) + "."] for i in range(300)]
+    rows.append(["300", "long\n" * 200 + "."])
+    for name, some in (("a.csv", rows[:200]), ("b.csv", rows[200:]), ("c.csv", [])):
+        with open(tmp_path / name, "w", newline="") as file:
+            writer = csv.writer(file, lineterminator=ending)
+            writer.writerows([["id", "two\nlines"], *some])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes"), spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    spark.conf.set("spark.sql.files.openCostInBytes", 1)
+    try:
+        found = read_extract(spark, str(tmp_path), T.StructType([T.StructField("id", T.IntegerType()), T.StructField("text", T.StringType())]))
+        assert sorted(tuple(r) for r in found.collect()) == sorted((int(i), text.strip(" \t")) for i, text in rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before[0])
+        spark.conf.set("spark.sql.files.openCostInBytes", before[1])
