@@ -78,6 +78,45 @@ def count_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return revisions_of(read_table(spark, folder, "conflict_events"))
 
 
+def final_counts(revisions: DataFrame, state_year: int = 2025) -> DataFrame:
+    """Events of every country and year as known at the end of ``state_year``, and as expected in the end.
+
+    ``revisions`` are the counts of :func:`revisions_of`.  Growth from one age
+    of a year to the next is that of the country's earlier years; the known
+    events are multiplied by the growth of every age still to come.
+    ``arrived`` are the events in the last state of the log.
+    """
+    counts = revisions.select("country", "year", "state_year", "events", (F.col("state_year") - F.col("year")).alias("age"))
+    past = counts.where(F.col("state_year") <= state_year)
+    # A count is the older one of its age, and the younger one of the age before.
+    growth = (
+        past.select("country", F.explode(F.array(
+            F.struct((F.col("age") - 1).alias("age"), F.col("events").alias("after"), F.lit(0).alias("before")),
+            F.struct("age", F.lit(0).alias("after"), F.when(F.col("state_year") < state_year, F.col("events")).otherwise(0).alias("before")),
+        )).alias("g"))
+        .select("country", "g.*").groupBy("country", "age")
+        .agg((F.sum("after") / F.nullif(F.sum("before"), F.lit(0))).alias("growth"))
+        .where("growth is not null")
+    )
+    known = past.where((F.col("state_year") == state_year) & (F.col("year") <= state_year)).withColumnRenamed("events", "known")
+    ahead = (known["country"] == growth["country"]) & (growth["age"] >= known["age"])
+    expected = (
+        known.join(growth, ahead, "left")
+        .groupBy(known["country"], "year", "known").agg(F.coalesce(F.product("growth"), F.lit(1.0)).alias("factor"))
+    )
+    last = revisions.groupBy("country", "year").agg(F.max_by("events", "state_year").alias("arrived"), F.max("state_year").alias("state"))
+    last = last.join(F.broadcast(revisions.agg(F.max("state_year").alias("state"))), "state").drop("state")
+    return expected.join(last, ["country", "year"], "left").select(
+        "country", "year", "known", (F.col("known") * F.col("factor")).alias("expected"),
+        F.coalesce("arrived", F.lit(0)).cast("long").alias("arrived"),
+    )
+
+
+def expected_final_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's yearly events at the end of 2025, with those still to be reported."""
+    return final_counts(count_revisions(spark, folder))
+
+
 def log_differences(raw: DataFrame, measured: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every event and field on which the raw log and the distance log differ.
 
@@ -132,6 +171,23 @@ SELECT country, year, CAST(state_year AS INTEGER) AS state_year, CAST(count(*) A
 FROM kept GROUP BY ALL
 """
 
+FINAL_COUNTS_SQL = f"""
+WITH c AS ({COUNT_REVISIONS_SQL}),
+ages AS (SELECT unnest(range(0, 200)) AS age),
+g AS (
+  SELECT n.country, a.age,
+         sum(CASE WHEN c.state_year = c.year + a.age + 1 AND c.state_year <= 2025 THEN c.events END) AS after,
+         sum(CASE WHEN c.state_year = c.year + a.age AND c.state_year <= 2024 THEN c.events END) AS before
+  FROM (SELECT DISTINCT country FROM c) n CROSS JOIN ages a JOIN c ON c.country = n.country GROUP BY ALL
+)
+SELECT k.country, k.year, k.events AS known,
+       k.events * (SELECT product(CASE WHEN coalesce(g.before, 0) = 0 THEN 1 ELSE coalesce(g.after, 0) / g.before END)
+                   FROM g WHERE g.country = k.country AND g.age >= 2025 - k.year) AS expected,
+       coalesce((SELECT l.events FROM c l WHERE l.country = k.country AND l.year = k.year
+                 AND l.state_year = (SELECT max(state_year) FROM c)), 0) AS arrived
+FROM c k WHERE k.state_year = 2025 AND k.year <= 2025
+"""
+
 LOG_DIFFERENCES_SQL = """
 WITH r AS (
   SELECT k.event_id_cnty, k.country, coalesce(a.canonical, k.admin1) AS admin1, k.year, k.disorder_type, k.fatalities

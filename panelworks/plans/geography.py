@@ -77,6 +77,19 @@ def event_border_distance(
     )
 
 
+def study_codings(events: DataFrame, countries: Sequence[str] = STUDY_COUNTRIES) -> DataFrame:
+    """First codings among the rows of the study countries, with trimmed upper-case names of the countries."""
+    keyed = events.select(
+        "event_id_cnty", "row_order", country_key("country").alias("country"), "admin1", "year", "fatalities",
+        "longitude", "latitude",
+    )
+    return first_codings(keyed.filter(F.col("country").isin(list(countries))))
+
+
+def with_canonical_admin1(events: DataFrame, aliases: DataFrame) -> DataFrame:
+    return canonicalize(events, aliases, "admin1", "region").drop("admin1").withColumnRenamed("region", "admin1")
+
+
 def measured_events(
     events: DataFrame, aliases: DataFrame, vertices: DataFrame, countries: Sequence[str] = STUDY_COUNTRIES
 ) -> DataFrame:
@@ -85,12 +98,7 @@ def measured_events(
     ``country`` is the trimmed upper-case name; ``dist_border_km`` is null
     where a coordinate is missing.
     """
-    keyed = events.select(
-        "event_id_cnty", "row_order", country_key("country").alias("country"), "admin1", "year", "fatalities",
-        "longitude", "latitude",
-    )
-    firsts = first_codings(keyed.filter(F.col("country").isin(list(countries))))
-    named = canonicalize(firsts, aliases, "admin1", "region").drop("admin1").withColumnRenamed("region", "admin1")
+    named = with_canonical_admin1(study_codings(events, countries), aliases)
     outlines = projected(outline_vertices(vertices, countries), "longitude", "latitude")
     measured = nearest_outline(
         projected(named, "longitude", "latitude"), "country", "x_m", "y_m",

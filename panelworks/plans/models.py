@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelworks.functions.numbers import interact, post_indicator
+from panelworks.functions.numbers import interact, log_plus_one, post_indicator
 from panelworks.operators.fixed_effects import TwoWayFE
+from panelworks.operators.joins import join_null_safe
 from panelworks.operators.ols import ols_hc1, pair_correlations, variance_inflation
 from panelworks.operators.poisson import poisson_fe as fit_poisson
 from panelworks.plans.events import FIRST_YEAR, LAST_YEAR, load_clean_events
@@ -120,6 +121,45 @@ def gold_effect_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_gold_effects(model_panel(spark, folder))
 
 
+# One of these words, in letters of either case; a word ends where no letter, mark or digit follows.
+MINING_WORDS = r"(?i)(?<![\p{L}\p{M}\p{Nd}])(gold|miners?|mining)(?![\p{L}\p{M}\p{Nd}])"
+
+
+def gold_effects_by_mention(panel: DataFrame, clean: DataFrame) -> DataFrame:
+    """Gold-site effect on events whose notes speak of mining, and on all others.
+
+    ``clean`` is the clean log that ``panel`` was built from.  Both groups are
+    counted on the panel's full grid and fitted in the same jobs.  Without
+    events in the fitted rows a group has no estimate.
+    """
+    mining = count_cells(clean.where(F.col("notes").rlike(MINING_WORDS)), ["region", "year"], count_name="_mining")
+    cells = join_null_safe(panel.select("region", "year", "events", "nbr_site", "post2015"), mining, ["region", "year"], "left")
+    mining = F.coalesce("_mining", F.lit(0))
+    groups = F.explode(F.array(
+        F.struct(F.lit("mining").alias("event_group"), mining.alias("events")),
+        F.struct(F.lit("other").alias("event_group"), (F.col("events") - mining).alias("events")),
+    ))
+    rows = cells.select("region", "year", interact("nbr_site", "post2015").alias("gold_post"), groups.alias("g")).select("*", "g.*")
+    rows = rows.withColumn("log_events", log_plus_one("events"))
+    totals = rows.groupBy("event_group").agg(
+        F.sum("events").alias("events"), F.sum(F.when(F.col("gold_post").isNotNull(), F.col("events"))).alias("_used")
+    )
+    both = panel.sparkSession.createDataFrame([("mining",), ("other",)], "event_group string")
+    fits = TwoWayFE(rows, "log_events", ["gold_post"], "region", "year", by=["event_group"], periods=YEARS).fit()
+    found = both.join(totals, "event_group", "left").join(fits.coefficients(), "event_group", "left")
+    return found.select(
+        "event_group", F.coalesce("events", F.lit(0)).cast("long").alias("events"),
+        *[F.when(F.col("_used") > 0, F.col(c)).alias(c) for c in ("estimate", "std_error", "p_value")],
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+    )
+
+
+def gold_effect_by_mention(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_effects_by_mention(
+        build_region_panel(spark, folder), load_clean_events(spark, folder, columns=["year", "notes"])
+    )
+
+
 def placebo_sample(
     panel: DataFrame,
     fake_breaks: Sequence[int] = PLACEBO_BREAKS,

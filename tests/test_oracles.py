@@ -15,6 +15,7 @@ CASES = [
     ("event_log_profile", events.event_log_profile, events.EVENT_LOG_PROFILE_SQL),
     ("region_panel_quality", events.region_panel_quality, events.REGION_PANEL_QUALITY_SQL),
     ("count_revisions", audits.count_revisions, audits.COUNT_REVISIONS_SQL),
+    ("expected_final_counts", audits.expected_final_counts, audits.FINAL_COUNTS_SQL),
     ("reconcile_event_logs", audits.reconcile_event_logs, audits.LOG_DIFFERENCES_SQL),
     ("build_region_panel", region_panel.build_region_panel, region_panel.REGION_PANEL_SQL),
     ("export_panel_csv", region_panel.export_panel_csv, region_panel.REGION_PANEL_SQL),
@@ -44,7 +45,7 @@ def test_job_matches_sql(spark, small, name, job, sql):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name,job,sql", CASES[:10], ids=[c[0] for c in CASES[:10]])
+@pytest.mark.parametrize("name,job,sql", CASES[:11], ids=[c[0] for c in CASES[:11]])
 def test_job_matches_sql_on_odd_rows(spark, data_root, name, job, sql):
     """The small copy with nulls, repeated rows and repeated keys."""
     folder = os.path.join(data_root, "odd")
