@@ -1,8 +1,9 @@
 """Forecasts of every region's events one year ahead, from the panel's earlier years.
 
-The forecast is the region's exponentially smoothed level of log events.  How
-fast old years fade is chosen anew for every target year: the rate that would
-have given the best forecasts for all regions in the years before.
+In logs, the forecast is last year's mean of all regions plus the region's
+exponentially smoothed distance from that mean.  How fast old years fade is
+chosen anew for every target year: the rate that would have given the best
+forecasts for all regions in the years before.
 """
 
 from __future__ import annotations
@@ -27,18 +28,24 @@ def forecasts(
     ``panel`` has one row per region and year.  A forecast uses only rows of
     earlier years, for the level and for the choice of the rate.
     """
-    series = panel.groupBy("region").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("year", "events"))), lambda r: r["events"]).alias("events")
+    means = panel.groupBy("year").agg(F.round(F.avg(log_plus_one("events")), 9).alias("mean"))
+    series = (
+        panel.join(F.broadcast(means), "year").groupBy("region")
+        .agg(F.sort_array(F.collect_list(F.struct("year", "events", "mean"))).alias("rows"))
+        .select("region", "rows.events", "rows.mean")
     )
-    logs = F.transform("events", lambda n: log_plus_one(n))
-    tried = series.select("region", "events", logs.alias("logs"), F.explode(F.array(*map(F.lit, RATES))).alias("rate"))
+    apart = F.zip_with("events", "mean", lambda n, mean: log_plus_one(n) - mean)
+    tried = series.select("*", apart.alias("apart"), F.explode(F.array(*map(F.lit, RATES))).alias("rate"))
     targets = F.explode(F.sequence(F.lit(first_year + WARM_UP), F.lit(last_year + 1)))
     levels = tried.select("*", targets.alias("year")).select(
         "region", "rate", "year",
         F.get("events", F.col("year") - first_year).alias("events"),
         F.get("events", F.col("year") - first_year - 1).alias("naive"),
-        F.get("logs", F.col("year") - first_year).alias("log_events"),
-        F.expr(f"aggregate(slice(logs, 2, year - {first_year} - 1), logs[0], (level, x) -> level + rate * (x - level))").alias("level"),
+        log_plus_one(F.get("events", F.col("year") - first_year)).alias("log_events"),
+        F.expr(f"""
+            mean[year - {first_year} - 1]
+            + aggregate(slice(apart, 2, year - {first_year} - 1), apart[0], (level, x) -> level + rate * (x - level))
+        """).alias("level"),
     )
     errors = levels.groupBy("rate", "year").agg(F.sum(F.abs(F.col("level") - F.col("log_events"))).alias("error"))
     earlier = Window.partitionBy("rate").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
