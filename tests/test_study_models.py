@@ -204,8 +204,9 @@ def test_gold_effect_by_year(spark, small, panel):
 
 
 def test_poisson_model(spark, small, panel):
-    """At the fitted slopes, the exposures explain nothing that is left of the counts."""
-    found = models.poisson_fe(spark, small).toPandas().set_index("term").estimate
+    """At the fitted slopes, the exposures explain nothing that is left of the counts; errors are the dense sandwich."""
+    table = models.poisson_fe(spark, small).toPandas().set_index("term").loc[MODEL_A]
+    found = table.estimate
     rows = panel.dropna(subset=MODEL_A)
     x, y = rows[MODEL_A].to_numpy(float), rows.events.to_numpy(float)
     mean = np.exp(x @ found[MODEL_A].to_numpy(float))
@@ -214,6 +215,16 @@ def test_poisson_model(spark, small, panel):
             sums = pd.DataFrame({"y": y, "m": mean}).groupby(keys.to_numpy()).transform("sum")
             mean = mean * (sums.y / sums.m).to_numpy()
     assert (x * (y - mean)[:, None]).sum(axis=0) == pytest.approx(np.zeros(3), abs=1e-5 * (x.T @ y).max())
+    units = rows.region.fillna("(none)")
+    dummies = pd.get_dummies(pd.DataFrame({"u": units, "t": rows.year.astype(str)}), dtype=float).to_numpy()
+    root = np.sqrt(mean)[:, None]
+    x = x - dummies @ np.linalg.lstsq(dummies * root, x * root, rcond=None)[0]
+    bread = np.linalg.inv(x.T @ (x * mean[:, None]))
+    scores = pd.DataFrame(x * (y - mean)[:, None]).groupby(units.to_numpy()).sum().to_numpy()
+    g, t, n = units.nunique(), rows.year.nunique(), len(rows)
+    factor = g / (g - 1) * (n - 1) / (n - (3 + g + t - 1))
+    errors = np.sqrt(factor * np.diag(bread @ scores.T @ scores @ bread))
+    assert table.std_error.to_numpy(float) == pytest.approx(errors, rel=1e-4) and set(table.n) == {n}
 
 
 def test_chart_data(spark, small, panel):
