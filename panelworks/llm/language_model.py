@@ -1,41 +1,63 @@
 """Scores of documents by an n-gram model of the whole corpus (stupid backoff).
 
-Count tables of words and runs of words are partitioned by hash.  Texts lie in
-chunks; the distinct n-grams of a chunk meet the table of their bucket, which
-adds up the counts of all chunks and returns the totals, and the chunk sums
-the scores of its documents.
+The model is a table of n-grams with their counts in all documents.  A word
+scores its relative frequency after its context; where the corpus doesn't
+repeat the two together, the context loses a word.  If an n-gram repeats, so
+does the shorter one at its end.  The score of a word is therefore that of
+the word alone plus a gain for each longer n-gram that ends there and
+repeats.  Gains belong to n-grams, not to places in a text, so a document's
+score is the sum over its n-grams joined to the table.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.llm.chunks import by_bucket, chunk_texts, unpacked
-from panelworks.llm.rows import documents
-from panelworks.llm.words import WordReader, mix, runs_of_words, text_slices
+from panelworks.llm.rows import documents, stored
 
 BACKOFF = 0.4  # factor for each word of context that is given up
-KEY_BYTES = 5  # of a hash, besides what its bucket says
-
-
-def _grams(table: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the n-grams that end at each word (rows: n), 0 where there is none; row of each word."""
-    reader, codes, rows = WordReader(), [], []
-    for texts in text_slices(table.column("text")):
-        words = reader.read(texts)
-        found = np.zeros((order, len(words.hash)), np.uint64)
-        for n in range(1, order + 1):
-            code, whole = runs_of_words(words, n)
-            at = np.flatnonzero(whole)
-            found[n - 1, at + n - 1] = mix(code[at] + np.uint64(n)) | np.uint64(1)
-        codes.append(found)
-        rows.append(words.text + texts.first)
-    if not codes:
-        return np.zeros((order, 0), np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(codes, axis=1), np.concatenate(rows)
+# An n-gram is frequent if it makes up more than this share of all words: there are at most
+# 100,000 of each length.  Short ones are sent to every task, which takes 30 MB at most for
+# three lengths and keeps the commonest words out of the shuffle.
+FREQUENT = 1e-5
+SHORT_BYTES = 100
+
+
+def ngrams(docs: DataFrame, order: int) -> DataFrame:
+    """Every occurrence (doc_id, n, gram) of 1 to ``order`` consecutive words, joined by spaces."""
+    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    runs = [F.col("words")]
+    for n in range(2, order + 1):  # at each place, the run of n - 1 words and the word after it
+        following = F.slice("words", n, F.greatest(F.size("words"), F.lit(0)))
+        runs.append(F.zip_with(runs[-1], following, lambda run, word: F.concat(run, F.lit(" "), word)))
+    by_length = docs.select("doc_id", words.alias("words")).select("doc_id", F.posexplode(F.array(*runs)).alias("n", "runs"))
+    return by_length.select("doc_id", (F.col("n") + 1).alias("n"), F.explode("runs").alias("gram")).where("gram is not null")
+
+
+def count_ngrams(grams: DataFrame, least_count: int) -> DataFrame:
+    """The count table (n, gram, count): all words, and longer n-grams that occur ``least_count`` times."""
+    counts = grams.groupBy("n", "gram").agg(F.count("*").alias("count"))
+    return counts.where((F.col("n") == 1) | (F.col("count") >= least_count))
+
+
+def gains(counts: DataFrame, words: int) -> DataFrame:
+    """What each n-gram (gram, count, gain) of the count table adds to the score of its last word."""
+    single = counts.where("n = 1").select("gram", "count", F.log(F.col("count") / words).alias("rate"))
+    contexts = counts.select(F.col("gram").alias("context"), F.col("count").alias("context_count"))
+    longer = (
+        counts.where("n > 1")
+        .withColumns({"context": F.expr("substring_index(gram, ' ', n - 1)"), "end": F.expr("substring_index(gram, ' ', 1 - n)")})
+        .join(contexts, "context")
+        .select("gram", "count", "end", F.log(F.col("count") / F.col("context_count")).alias("rate"))
+    )
+    rates = single.unionByName(longer.drop("end")).select(F.col("gram").alias("end"), F.col("rate").alias("end_rate"))
+    gain = F.col("rate") - F.col("end_rate") - math.log(BACKOFF)
+    return single.withColumnRenamed("rate", "gain").unionByName(
+        longer.join(rates, "end").select("gram", "count", gain.alias("gain"))
+    )
 
 
 def score_documents(docs: DataFrame, order: int = 3, least_count: int = 2) -> DataFrame:
@@ -46,56 +68,30 @@ def score_documents(docs: DataFrame, order: int = 3, least_count: int = 2) -> Da
     loses a word, at a factor of 0.4, down to the frequency of the word alone.
     Returns doc_id, n_words, log_score (sum of natural logarithms) and
     mean_score (per word; null for null, empty and blank texts).
+
+    Texts are read whole, whatever their length.  Rows without a doc_id are
+    left out, rows that share one are scored together in one row, and an
+    empty table gives an empty result.
     """
     docs = documents(docs)
-    chunked, chunks = chunk_texts(docs)
-    words = docs.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 0
-
-    def asked(table: pa.Table) -> pa.Table:
-        codes, _ = _grams(table, order)
-        keys, n = np.unique(codes[codes > 0], return_counts=True)
-        bucket = ((keys >> np.uint64(32)) * np.uint64(chunks) >> np.uint64(32)).astype(np.int64)
-        short = np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
-        return by_bucket(bucket, table.column("chunk")[0].as_py(), {"keys": short, "counts": n.astype(np.uint32)})
-
-    def answered(table: pa.Table) -> pa.Table:
-        short = [x.reshape(-1, KEY_BYTES) for x in unpacked(table, "keys", np.uint8)]
-        ends = np.cumsum([len(x) for x in short])
-        keys = np.zeros((ends[-1], 8), np.uint8)
-        keys[:, :KEY_BYTES] = np.concatenate(short)
-        _, inverse = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
-        totals = np.bincount(inverse, np.concatenate(unpacked(table, "counts", np.uint32)))[inverse]
-        parts = np.split(totals.astype(np.uint32), ends[:-1])
-        return pa.table({
-            "chunk": table.column("chunk"), "bucket": table.column("bucket"),
-            "counts": pa.array([x.tobytes() for x in parts], pa.binary()),
-        })
-
-    def scored(table: pa.Table, answers: pa.Table) -> pa.Table:
-        codes, row = _grams(table, order)
-        keys, place = np.unique(codes, return_inverse=True)
-        # Buckets are ranges of hashes: their answers in order are those to the sorted keys.
-        counts = np.concatenate([np.zeros(0, np.uint32), *unpacked(answers.sort_by("bucket"), "counts", np.uint32)])
-        if len(keys) and keys[0] == 0:
-            counts = np.append(np.uint32(0), counts)
-        counts = counts[place.reshape(codes.shape)].astype(float) if len(keys) else np.zeros(codes.shape)
-        longest = (codes > 0).sum(axis=0)
-        log_score = np.log(counts[0] / max(1, words)) + np.log(BACKOFF) * (longest - 1)
-        for n in range(2, order + 1):
-            at = np.flatnonzero(counts[n - 1] >= least_count)
-            log_score[at] = np.log(counts[n - 1, at] / counts[n - 2, at - 1]) + np.log(BACKOFF) * (longest[at] - n)
-        total = np.bincount(row, log_score, table.num_rows)
-        n_words = np.bincount(row, minlength=table.num_rows)
-        return pa.table({
-            "doc_id": table.column("doc_id"), "n_words": n_words.astype(np.int64), "log_score": total,
-            "mean_score": pa.array(total / np.maximum(1, n_words), mask=n_words == 0),
-        })
-
-    by_chunk = chunked.groupBy("chunk")
-    answers = (
-        by_chunk.applyInArrow(asked, "bucket long, chunk long, keys binary, counts binary")
-        .groupBy("bucket").applyInArrow(answered, "chunk long, bucket long, counts binary")
+    grams = ngrams(docs, order)
+    counts = stored(count_ngrams(grams, least_count))
+    words = counts.where("n = 1").agg(F.sum("count")).first()[0] or 1
+    table = stored(gains(counts, words))
+    frequent = F.broadcast(
+        table.where((F.col("count") > FREQUENT * words) & (F.octet_length("gram") <= SHORT_BYTES)).select("gram", "gain")
+    )
+    found = grams.join(frequent, "gram").unionByName(
+        grams.join(frequent, "gram", "left_anti").join(table.drop("count"), "gram")
+    )
+    # Each word starts from the factors of all the context that its place allows.
+    n_words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    first = F.least(F.col("n_words"), F.lit(order))
+    given_up = first * (first - 1) / 2 + (F.col("n_words") - first) * (order - 1)
+    scored = docs.select("doc_id", n_words.alias("n_words")).withColumn("gain", given_up * math.log(BACKOFF)).unionByName(
+        found.select("doc_id", F.lit(0).cast("long").alias("n_words"), "gain")
     )
-    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(
-        scored, "doc_id long, n_words long, log_score double, mean_score double"
+    return (
+        scored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("gain").alias("log_score"))
+        .withColumn("mean_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
     )

@@ -124,6 +124,22 @@ def test_scores_use_two_words_of_context(documents):
     assert found[20] < found[1] - 0.5
 
 
+def test_scores_of_repeated_rows_and_empty_tables(documents):
+    assert language_model.score_documents(documents([])).count() == 0
+    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "a b"), (3, None)]
+    found = {r.doc_id: r for r in language_model.score_documents(documents(rows)).collect()}
+    assert {i: r.n_words for i, r in found.items()} == {1: 6, 2: 3, 3: 0}
+    assert found[1].log_score == pytest.approx(2 * found[2].log_score) == pytest.approx(2 * math.log(1 / 3))
+
+
+def test_rare_and_very_long_words_score_like_others(documents, monkeypatch):
+    rows = [(i, f"{'y' * 500} a b {i % 3} a {'x' * 200_000} b") for i in range(9)]
+    expected = {r.doc_id: r.log_score for r in language_model.score_documents(documents(rows)).collect()}
+    monkeypatch.setattr(language_model, "FREQUENT", 0.2)  # all but "a" and "b" are joined in the shuffle
+    found = {r.doc_id: r.log_score for r in language_model.score_documents(documents(rows)).collect()}
+    assert found == pytest.approx(expected)
+
+
 def test_languages_of_held_out_documents(spark, small):
     docs = spark.read.parquet(os.path.join(small, "documents.parquet"))
     held_out = F.col("doc_id") % 4 == 0
