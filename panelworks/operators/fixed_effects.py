@@ -14,7 +14,7 @@ Period effects are explicit dummies; their unit-demeaned moments are
 
 with w_i unit i's weight per period and W_i its total.  Spark reduces the
 data to these moment matrices (size (K + 1 + T)^2 per group) in three
-aggregations; the driver then eliminates the period block (Schur complement)
+aggregations; a small solve then eliminates the period block (Schur complement)
 and obtains the two-way demeaned moments, the slopes and the projection
 ``pi`` of every column on the period dummies.  Any row's two-way demeaned
 value is then
@@ -26,15 +26,16 @@ equals least squares with one dummy per unit and per period, whatever the
 balance of the panel, because the period block is solved exactly (with a
 pseudo-inverse, so disconnected or empty periods are handled too).
 
-Only moment matrices (groups x (K + 1 + T)^2 numbers) reach the driver; the
-many fits of a bootstrap are solved on the executors.
+A single model is solved on the driver, which receives its moment matrix of
+(K + 1 + T)^2 numbers.  Grouped models and the fits of a bootstrap are solved
+on the executors, so their number is not bounded by the driver.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -45,12 +46,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelworks.functions.stats import t_two_sided_p
+from panelworks.functions import stats
 from panelworks.operators.joins import join_null_safe
+from panelworks.session import scratch_root
 
 # Many small fits are solved inside tasks; pickled by value, so executors do
 # not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(stats)
 
 # Largest number of distinct periods; the period block is T x T per group.
 MAX_PERIODS = 2000
@@ -79,20 +82,36 @@ COEF_FIELDS = [
 class GroupFit:
     """Solved moments of one group."""
 
-    key: tuple
     n: int
     units: int
     periods: int
     kept: list[bool]
     beta: np.ndarray  # one entry per regressor, nan when dropped
     bread: np.ndarray | None  # inverse of the kept two-way moment matrix
-    pi: np.ndarray  # T x (1 + K): projection of each column on period dummies
-    moments: np.ndarray  # (1 + K) x (1 + K) two-way demeaned moments
-    extra: dict = field(default_factory=dict)
+    pi: np.ndarray | None = None  # T x (1 + K): projection of each column on period dummies
+    moments: np.ndarray | None = None  # (1 + K) x (1 + K) two-way demeaned moments
 
-    @property
-    def n_kept(self) -> int:
-        return int(sum(self.kept))
+    def coefficient_rows(self, terms: Sequence[str], meat: np.ndarray | None) -> list[tuple]:
+        """Rows (term, estimate, std_error, statistic, p_value, n, df), Student t test.
+
+        The covariance is B^-1 (sum_g s_g s_g') B^-1 without a small-sample
+        factor; df = n - G - T + 1 - K with K the estimated slopes.
+        """
+        idx = np.flatnonzero(self.kept)
+        df = self.n - self.units - self.periods + 1 - len(idx)
+        if self.bread is None or meat is None:
+            return [(term, None, None, None, None, self.n, df) for term in terms]
+        variance = dict(zip(idx, np.diag(self.bread @ meat[np.ix_(idx, idx)] @ self.bread), strict=True))
+        rows = []
+        for j, term in enumerate(terms):
+            if not self.kept[j]:
+                rows.append((term, None, None, None, None, self.n, df))
+                continue
+            estimate = float(self.beta[j])
+            error = float(np.sqrt(variance[j])) if variance[j] >= 0 else None
+            ratio = estimate / error if error else None
+            rows.append((term, estimate, error, ratio, stats.t_two_sided_p(ratio, df), self.n, df))
+        return rows
 
 
 def _pinv_psd(a: np.ndarray) -> np.ndarray:
@@ -159,7 +178,6 @@ def solve_kept(m: np.ndarray, kept: list[bool]) -> tuple[np.ndarray, np.ndarray
 
 
 def solve_group(
-    key: tuple,
     n: int,
     units: float,
     hvv: np.ndarray,
@@ -167,7 +185,6 @@ def solve_group(
     hvd: np.ndarray,
     nt: np.ndarray,
     q: np.ndarray,
-    extra: dict | None = None,
 ) -> GroupFit:
     """Eliminate the period block from the unit-demeaned moments and solve the slopes."""
     hdd = np.diag(nt) - (q + q.T) / 2.0
@@ -177,7 +194,6 @@ def solve_group(
     kept = select_regressors(mom[1:, 1:], raw[1:])
     beta, bread = solve_kept(mom, kept)
     return GroupFit(
-        key=key,
         n=int(n),
         units=int(round(units)),
         periods=int(np.count_nonzero(nt > 0)),
@@ -186,10 +202,28 @@ def solve_group(
         bread=bread,
         pi=pi,
         moments=mom,
-        extra=extra or {},
     )
 
 
+def solve_periods(rows: Iterable[Mapping], m: int, periods: int) -> GroupFit:
+    """Solve one model from the moments of its periods, ``m`` being the number of its columns."""
+    upper = np.triu_indices(m)
+    hvv, raw, hvd = np.zeros((m, m)), np.zeros(m), np.zeros((m, periods))
+    nt, q = np.zeros(periods), np.zeros((periods, periods))
+    n, units = 0, 0.0
+    for row in rows:
+        t = row["_t"]
+        n += int(row["_n"])
+        units += row["_units"]
+        nt[t] = row["_nt"]
+        q[t] = row["_q"]
+        moments = np.asarray(row["_v"])
+        hvv[upper] += moments[: -2 * m]
+        hvd[:, t] = moments[-2 * m : -m]
+        raw += moments[-m:]
+    return solve_group(n, units, np.triu(hvv) + np.triu(hvv, 1).T, raw, hvd, nt, q)
+
+
 def _weighted_sums(by: list[str], group: str, periods: int):
     """Sum the moment vectors of a task's units with the weights of every group, block by block.
 
@@ -281,7 +315,8 @@ class TwoWayFE:
         unknown = F.raise_error(F.concat(F.lit("not among the model's periods: "), F.col(time).cast("string")))
         rows = rows.withColumn("_t", F.when(place >= 0, place).otherwise(unknown.cast("long")).cast("int"))
         self.rows = rows
-        self.fits: dict[tuple, GroupFit] = {}
+        self.single: GroupFit | None = None  # the fit of a model without groups
+        self.solved: DataFrame | None = None  # one row per group with its fit
 
     # -- Spark passes -----------------------------------------------------
 
@@ -302,15 +337,13 @@ class TwoWayFE:
         )
         return out.drop(*[f"_m_{c}" for c in self.cols])
 
-    def fit(self, extra_aggs: Sequence[Column] = ()) -> TwoWayFE:
-        """Reduce the rows to moment matrices in one Spark job and solve every group.
+    def _period_moments(self) -> DataFrame:
+        """All moments, summed per (group, period) in one Spark job.
 
-        All moments are summed per (group, period): the unit-demeaned cross
-        products, the period column sums and, for the period block, each
-        row's weight times its unit's normalised weight profile.  Units are
-        counted as the sum of 1 / (rows of the unit).  ``extra_aggs`` are
-        further additive aggregates (sums) computed in the same pass; their
-        totals land in ``GroupFit.extra`` by alias.
+        They are the unit-demeaned cross products, the period column sums
+        and, for the period block, each row's weight times its unit's
+        normalised weight profile.  Units are counted as the sum of
+        1 / (rows of the unit).
         """
         T_ = len(self.periods)
         m = len(self.cols)
@@ -333,45 +366,40 @@ class TwoWayFE:
         squares = F.array(*[F.col(c) * F.col(c) for c in self.cols])
         dm = dm.withColumn("_dv", F.array(*[F.col(f"_d_{c}") for c in self.cols]))
         dm = dm.withColumn("_moments", array_to_vector(F.concat(products, d, squares)))
-        upper = np.triu_indices(m)
-        aggs = [
+        total = Summarizer.metrics("sum")
+        return dm.groupBy(*self.by, "_t").agg(
             F.count(F.lit(1)).alias("_n"),
             F.sum(F.lit(1.0) / F.col("_urows")).alias("_units"),
             F.sum("_w").alias("_nt"),
-            Summarizer.metrics("sum").summary(F.col("_prof"), F.col("_w") / F.col("_wsum")).alias("_q"),
-            Summarizer.metrics("sum").summary(F.col("_moments"), F.col("_w")).alias("_v"),
-            *extra_aggs,
-        ]
-        extra_names = [
-            f.name for f in dm.select(*[a for a in extra_aggs]).schema.fields
-        ] if extra_aggs else []
-        per_period: dict[tuple, list] = {}
-        for r in dm.groupBy(*self.by, "_t").agg(*aggs).collect():
-            per_period.setdefault(tuple(r[b] for b in self.by), []).append(r)
-
-        for key, prs in per_period.items():
-            hvv = np.zeros((m, m))
-            raw = np.zeros(m)
-            hvd = np.zeros((m, T_))
-            nt = np.zeros(T_)
-            q = np.zeros((T_, T_))
-            n = 0
-            units = 0.0
-            extra = {name: 0.0 for name in extra_names}
-            for r in prs:
-                t = r["_t"]
-                n += int(r["_n"])
-                units += float(r["_units"])
-                nt[t] = r["_nt"]
-                q[t, :] = np.asarray(r["_q"]["sum"].toArray())
-                moments = r["_v"]["sum"].toArray()
-                hvv[upper] += moments[: -2 * m]
-                hvd[:, t] = moments[-2 * m : -m]
-                raw += moments[-m:]
-                for name in extra_names:
-                    extra[name] += float(r[name] or 0.0)
-            hvv = np.triu(hvv) + np.triu(hvv, 1).T
-            self.fits[key] = solve_group(key, n, units, hvv, raw, hvd, nt, q, extra)
+            total.summary(F.col("_prof"), F.col("_w") / F.col("_wsum")).alias("_q"),
+            total.summary(F.col("_moments"), F.col("_w")).alias("_v"),
+        ).withColumns({"_q": vector_to_array("_q.sum"), "_v": vector_to_array("_v.sum")})
+
+    def fit(self) -> TwoWayFE:
+        """Reduce the rows to moments and solve the model, or every group's model in the tasks that hold its sums."""
+        moments = self._period_moments()
+        by, m, periods = self.by, len(self.cols), len(self.periods)
+        if not by:
+            rows = moments.collect()  # one per period
+            self.single = solve_periods(rows, m, periods) if rows else None
+            return self
+
+        def solve(group: pd.DataFrame) -> pd.DataFrame:
+            fit = solve_periods(group.to_dict("records"), m, periods)
+            bread = np.zeros(0) if fit.bread is None else fit.bread.ravel()
+            return group[by].head(1).assign(
+                _n=fit.n, _units=fit.units, _periods=fit.periods, _kept=[fit.kept], _beta=[np.nan_to_num(fit.beta)],
+                _bread=[bread], _pi=[fit.pi.T.ravel()],
+            )
+
+        schema = T.StructType([moments.schema[b] for b in by])
+        for name in ("_n", "_units", "_periods"):
+            schema.add(name, T.LongType())
+        schema.add("_kept", T.ArrayType(T.BooleanType()))
+        for name in ("_beta", "_bread", "_pi"):
+            schema.add(name, T.ArrayType(T.DoubleType()))
+        scratch_root(moments.sparkSession)
+        self.solved = moments.groupBy(*by).applyInPandas(solve, schema).checkpoint()
         return self
 
     def unit_weight_slopes(
@@ -460,7 +488,7 @@ class TwoWayFE:
                     hvv = np.zeros((m, m))
                     for (i, j), value in zip(pairs, products, strict=True):
                         hvv[i, j] = hvv[j, i] = value
-                    fit = solve_group((), round(n), units, hvv, raw, hvd.reshape(m, T_), nt, q.reshape(T_, T_))
+                    fit = solve_group(round(n), units, hvv, raw, hvd.reshape(m, T_), nt, q.reshape(T_, T_))
                     if all(fit.kept[j] for j in needed):
                         found = [(t, b) for t, b, kept in zip(terms, fit.beta, fit.kept, strict=True) if kept]
                         rows += [row] * len(found)
@@ -476,7 +504,7 @@ class TwoWayFE:
         """Attach per-group parameters: ``_pi_<i>`` arrays and ``_beta`` array."""
         m = len(self.cols)
         if not self.by:
-            fit = self.fits.get(())
+            fit = self.single
             if fit is None:
                 return df.limit(0).withColumn("_beta", F.array()).select(
                     "*", *[F.array().cast("array<double>").alias(f"_pi_{i}") for i in range(m)]
@@ -489,21 +517,13 @@ class TwoWayFE:
                     for i in range(m)
                 ],
             )
-        schema = T.StructType(
-            [f for f in df.schema.fields if f.name in self.by]
-            + [T.StructField("_beta", T.ArrayType(T.DoubleType()))]
-            + [T.StructField(f"_pi_{i}", T.ArrayType(T.DoubleType())) for i in range(m)]
+        periods = len(self.periods)
+        params = self.solved.select(
+            *self.by, "_beta", *[F.slice("_pi", i * periods + 1, periods).alias(f"_pi_{i}") for i in range(m)]
         )
-        params = [
-            (*key, [float(v) for v in np.nan_to_num(f.beta)],
-             *[[float(v) for v in f.pi[:, i]] for i in range(m)])
-            for key, f in self.fits.items()
-        ]
-        pdf = df.sparkSession.createDataFrame(params, schema)
-        numbers = len(self.xs) + m * len(self.periods)
-        if len(params) * numbers * 8 <= MAX_BROADCAST_PARAM_BYTES:
-            pdf = F.broadcast(pdf)
-        return join_null_safe(df, pdf, self.by, "inner")
+        if self.solved.count() * (len(self.xs) + m * periods) * 8 <= MAX_BROADCAST_PARAM_BYTES:
+            params = F.broadcast(params)
+        return join_null_safe(df, params, self.by, "inner")
 
     def transformed(self) -> DataFrame:
         """Rows used by the fit with two-way demeaned columns ``<col>_tilde`` and residual ``_e``."""
@@ -545,61 +565,41 @@ class TwoWayFE:
         ]
         return df.groupBy(*self.by, self.unit).agg(*aggs)
 
-    def cluster_meat(self, scores: DataFrame) -> dict[tuple, np.ndarray]:
-        """Per group, the sum over units of the outer product of the scores (K x K)."""
-        k = len(self.xs)
-        pairs = [(i, j) for i in range(k) for j in range(i, k)]
-        aggs = [F.sum(F.col(f"_s_{i}") * F.col(f"_s_{j}")).alias(f"_m_{i}_{j}") for i, j in pairs]
-        aggs.append(F.count(F.lit(1)).alias("_clusters"))
-        out = {}
-        for r in scores.groupBy(*self.by).agg(*aggs).collect():
-            key = tuple(r[b] for b in self.by)
-            if key not in self.fits:  # no usable row
-                continue
-            mat = np.zeros((k, k))
-            for i, j in pairs:
-                mat[i, j] = mat[j, i] = r[f"_m_{i}_{j}"] or 0.0
-            out[key] = mat
-            self.fits[key].extra["clusters"] = int(r["_clusters"])
-        return out
+    def cluster_meat(self, scores: DataFrame) -> DataFrame:
+        """Per group, the sum over units of the outer product of the scores (``_meat``, K x K row by row)."""
+        k = range(len(self.xs))
+        products = [F.coalesce(F.sum(F.col(f"_s_{i}") * F.col(f"_s_{j}")), F.lit(0.0)) for i in k for j in k]
+        return scores.groupBy(*self.by).agg(F.array(*products).alias("_meat"))
 
     # -- tables -------------------------------------------------------------
 
-    def coefficient_rows(self, meat: dict[tuple, np.ndarray]) -> list[tuple]:
-        """Rows (by..., term, estimate, std_error, statistic, p_value, n, df), Student t test.
+    def coefficients(self) -> DataFrame:
+        """Coefficient table (by..., then ``COEF_FIELDS``) with unit-clustered errors.
 
-        The covariance is B^-1 (sum_g s_g s_g') B^-1 without a small-sample
-        factor; df = n - G - T + 1 - K with K the estimated slopes.  Without a
-        usable row, all but the terms and n = 0 is null.
+        Without a usable row, a single model has its terms with n = 0 and
+        nulls; a group without one has no row.
         """
-        if not self.fits and not self.by:
-            return [(term, None, None, None, None, 0, None) for term in self.xs]
-        rows = []
-        for key, fit in self.fits.items():
-            k_est = fit.n_kept
-            df = fit.n - fit.units - fit.periods + 1 - k_est
-            idx = [j for j in range(len(self.xs)) if fit.kept[j]]
-            cov = None
-            if fit.bread is not None and key in meat:
-                mk = meat[key][np.ix_(idx, idx)]
-                cov = fit.bread @ mk @ fit.bread
-            for j, term in enumerate(self.xs):
-                if not fit.kept[j] or cov is None:
-                    rows.append((*key, term, None, None, None, None, fit.n, df))
-                    continue
-                pos = idx.index(j)
-                est = float(fit.beta[j])
-                var = float(cov[pos, pos])
-                se = float(np.sqrt(var)) if var >= 0 else None
-                stat = est / se if se else None
-                p = t_two_sided_p(stat, df) if stat is not None else None
-                rows.append((*key, term, est, se, stat, p, fit.n, df))
-        return rows
+        terms, k = self.xs, len(self.xs)
+        spark = self.rows.sparkSession
+        if not self.by:
+            if self.single is None:
+                return spark.createDataFrame([(term, None, None, None, None, 0, None) for term in terms], T.StructType(COEF_FIELDS))
+            meat = np.reshape(self.cluster_meat(self.unit_scores()).first()["_meat"], (k, k))
+            return spark.createDataFrame(self.single.coefficient_rows(terms, meat), T.StructType(COEF_FIELDS))
+        by, names = self.by, [f.name for f in COEF_FIELDS]
 
-    def coefficients(self) -> DataFrame:
-        """Coefficient table with unit-clustered errors (no small-sample factor)."""
-        meat = self.cluster_meat(self.unit_scores())
-        schema = T.StructType(
-            [f for f in self.rows.schema.fields if f.name in self.by] + COEF_FIELDS
-        )
-        return self.rows.sparkSession.createDataFrame(self.coefficient_rows(meat), schema)
+        def tabulate(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+            for batch in batches:
+                rows, place = [], []
+                for at, r in enumerate(batch.to_dict("records")):
+                    size = sum(r["_kept"])
+                    bread = np.reshape(r["_bread"], (size, size)) if size else None
+                    fit = GroupFit(r["_n"], r["_units"], r["_periods"], list(r["_kept"]), r["_beta"], bread)
+                    rows += fit.coefficient_rows(terms, np.reshape(r["_meat"], (k, k)))
+                    place += [at] * k
+                table = pd.DataFrame(rows, columns=names, dtype=object)
+                yield pd.concat([batch[by].iloc[place].reset_index(drop=True), table], axis=1)
+
+        solved = join_null_safe(self.solved.drop("_pi"), self.cluster_meat(self.unit_scores()), by)
+        schema = T.StructType([*(solved.schema[b] for b in by), *COEF_FIELDS])
+        return solved.mapInPandas(tabulate, schema)

@@ -219,7 +219,7 @@ def cluster_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per-region score of each estimated Model A regressor (x~ times residual)."""
     fe = TwoWayFE(model_panel(spark, folder), "log_events", MODEL_A, "region", "year",
                   periods=YEARS).fit()
-    fit = fe.fits.get(())
+    fit = fe.single
     kept = [(j, x) for j, x in enumerate(MODEL_A) if fit is not None and fit.kept[j]]
     scores = fe.unit_scores()
     if not kept:

@@ -33,7 +33,7 @@ def test_known_small_panel(spark):
     ]
     df = spark.createDataFrame(rows, "u string, t int, y double, x double")
     fe = TwoWayFE(df, "y", ["x"], "u", "t").fit()
-    assert fe.fits[()].moments[1, 1] == pytest.approx(5.0)
+    assert fe.single.moments[1, 1] == pytest.approx(5.0)
     scores = {r["u"]: r["_s_0"] for r in fe.unit_scores().collect()}
     assert scores == pytest.approx({"a": 0.225, "b": -0.475, "c": -0.725, "d": 0.975})
     row = fe.coefficients().collect()[0]
@@ -60,7 +60,7 @@ def test_unbalanced_weighted_matches_dummies(spark):
     df = spark.createDataFrame(rows, "u string, t int, y double, x1 double, x2 double, w double")
     fe = TwoWayFE(df, "y", ["x1", "x2"], "u", "t", weight="w").fit()
     p = pd.DataFrame(rows, columns=["u", "t", "y", "x1", "x2", "w"]).fillna({"u": "<null>"})
-    np.testing.assert_allclose(fe.fits[()].beta, dense_twoway(p, "y", ["x1", "x2"], "u", "t", "w"), rtol=1e-9)
+    np.testing.assert_allclose(fe.single.beta, dense_twoway(p, "y", ["x1", "x2"], "u", "t", "w"), rtol=1e-9)
 
 
 def test_within_transform_is_dummy_residual(spark):
@@ -89,6 +89,17 @@ def test_absorbed_and_repeated_regressors_are_null(spark):
     assert out["x"]["df"] == 20 - 5 - 4 + 1 - 1
 
 
+def test_groups_with_null_keys_and_absorbed_regressors(spark):
+    rows = [(g, u, t, float((u * 7 + t * 3) % 5), float(u * t % 4 if g else u)) for g in (1, None) for u in range(6) for t in range(5)]
+    df = spark.createDataFrame(rows, "g int, u int, t int, y double, x double")
+    found = {r["g"]: r for r in TwoWayFE(df, "y", ["x"], "u", "t", by=["g"]).fit().coefficients().collect()}
+    alone = TwoWayFE(df.filter("g = 1"), "y", ["x"], "u", "t").fit().coefficients().first()
+    assert found[1]["std_error"] == pytest.approx(alone["std_error"]) and found[1]["df"] == alone["df"] == 19
+    assert found[None]["estimate"] is None and (found[None]["n"], found[None]["df"]) == (30, 20)
+    nothing = TwoWayFE(df.limit(0), "y", ["x"], "u", "t", by=["g"], periods=[1, 2]).fit()
+    assert nothing.coefficients().collect() == []
+
+
 def test_grouped_fit_equals_separate_fits(spark):
     rng = np.random.default_rng(11)
     rows = [(g, f"u{u}", t, float(rng.normal()), float(rng.normal())) for g in ("A", "B") for u in range(4) for t in range(5)]
