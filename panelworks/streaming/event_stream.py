@@ -1,13 +1,10 @@
-"""Streaming event and fatality counts over a raw log that arrives in batches.
-
-The log arrives out of order, with late codings and re-sent copies.  The
-first coding of an event is the one with the lowest ``row_order`` seen so
-far; a later-arriving coding with a lower ``row_order`` replaces it.  A
-stateful operator keyed by event id keeps the current first coding and
-emits count changes: +1 for the cell of a new first coding and -1 for the
-cell it replaces.  A streaming aggregation sums the changes per cell.  The
-state store and the query checkpoint make a restart resume without counting
-a batch twice.
+"""Clean events and their counts, kept current over a raw log that arrives in batches.
+
+The log arrives out of order, with late codings and re-sent copies.  The first
+coding of an event is the one with the lowest ``row_order`` seen so far; one
+that arrives later with a lower ``row_order`` replaces it and moves its count.
+Counts are taken from a table of first codings that holds only the columns they
+need.
 """
 
 from __future__ import annotations
@@ -16,78 +13,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from panelworks.functions.names import canonicalize
 from panelworks.sources.tables import CONFLICT_EVENTS
-from panelworks.streaming.snapshots import latest_snapshot, write_snapshot
-
-
-def first_coding_changes(
-    rows: DataFrame, key: str, order: str, cells: Sequence[str], measure: str
-) -> DataFrame:
-    """Per arriving row group, the count changes caused by a new first coding.
-
-    Output columns: the ``cells`` columns, ``d_events`` (+1/-1) and
-    ``d_<measure>`` (the coding's non-null measure, or 0, with the same sign).
-    """
-    cells = list(cells)
-    cell_types = {f.name: f.dataType for f in rows.schema.fields if f.name in cells}
-    out_schema = T.StructType(
-        [T.StructField(c, cell_types[c]) for c in cells]
-        + [T.StructField("d_events", T.LongType()), T.StructField(f"d_{measure}", T.LongType())]
-    )
-    state_schema = T.StructType(
-        [T.StructField("order", T.LongType())]
-        + [T.StructField(c, cell_types[c]) for c in cells]
-        + [T.StructField("value", T.LongType())]
-    )
-    n_cells = len(cells)
-
-    def update(key_value, batches, state):
-        import pandas as pd
-
-        best = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            i = pdf[order].astype("int64").idxmin()
-            row = pdf.loc[i]
-            if best is None or int(row[order]) < int(best[order]):
-                best = row
-        if best is None:
-            return
-        old = state.get if state.exists else None
-        if old is not None and int(old[0]) <= int(best[order]):
-            return
-        value = best[measure]
-        value = 0 if pd.isna(value) else int(value)
-        out = []
-        if old is not None:
-            out.append({**{c: old[1 + j] for j, c in enumerate(cells)},
-                        "d_events": -1, f"d_{measure}": -int(old[1 + n_cells])})
-        new_cells = {c: (None if pd.isna(best[c]) else best[c]) for c in cells}
-        out.append({**new_cells, "d_events": 1, f"d_{measure}": value})
-        state.update((int(best[order]), *[new_cells[c] for c in cells], value))
-        yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
-
-    # Only these columns are read from the log and sent to Python.
-    needed = rows.select(key, order, *cells, measure)
-    return needed.groupBy(key).applyInPandasWithState(
-        update, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+from panelworks.streaming.first_rows import FirstRows
 
+KEY, ORDER = ["event_id_cnty"], ["row_order"]
 
-def cell_totals(changes: DataFrame, cells: Sequence[str], measure: str) -> DataFrame:
-    """Streaming sum of the changes per cell."""
-    return changes.groupBy(*cells).agg(
-        F.sum("d_events").cast("bigint").alias("events"),
-        F.sum(f"d_{measure}").cast("bigint").alias(measure),
-    )
 
-
-def read_event_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def read_event_stream(spark: SparkSession, source: str, files_per_batch: int = 1000) -> DataFrame:
     """The raw log as a stream of Parquet files arriving in ``source``."""
     return (
         spark.readStream.schema(CONFLICT_EVENTS)
@@ -97,50 +31,28 @@ def read_event_stream(spark: SparkSession, source: str, files_per_batch: int = 1
     )
 
 
-def run_counts(
-    stream: DataFrame, cells: Sequence[str], output: str, checkpoint: str
-) -> None:
-    """Run the stream over everything available, keeping per-cell counts in ``output``.
-
-    Every micro-batch writes the complete counts as a new snapshot; cells
-    whose count fell to zero are left out.  The query stops when the
-    available files are processed and resumes from ``checkpoint`` next time.
-    """
-    changes = first_coding_changes(stream, "event_id_cnty", "row_order", cells, "fatalities")
-    totals = cell_totals(changes, cells, "fatalities")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch.filter(F.col("events") > 0), output, batch_id)
-
-    query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+def stream_counts(stream: DataFrame, cells: Sequence[str], table: str, checkpoint: str) -> DataFrame:
+    """Events and fatalities per cell of all first codings that have arrived so far."""
+    needed = stream.select(*KEY, *ORDER, *cells, "fatalities")
+    firsts = FirstRows(stream.sparkSession, table, needed.schema, KEY, ORDER).follow(needed, checkpoint)
+    return firsts.groupBy(*cells).agg(
+        F.count("*").alias("events"), F.coalesce(F.sum("fatalities"), F.lit(0)).alias("fatalities")
     )
-    query.awaitTermination()
 
 
 def stream_cell_counts(
-    spark: SparkSession,
-    source: str,
-    aliases: DataFrame,
-    output: str,
-    checkpoint: str,
-    country: str = "Aramesh",
+    spark: SparkSession, source: str, aliases: DataFrame, table: str, checkpoint: str, country: str = "Aramesh"
 ) -> DataFrame:
     """Keep region-by-year counts of one country's clean events current; return the latest counts."""
     rows = read_event_stream(spark, source).filter(F.col("country") == F.lit(country))
-    rows = canonicalize(rows, aliases, "admin1", "region")
-    run_counts(rows, ["region", "year"], output, checkpoint)
-    return latest_snapshot(spark, output, "region string, year int, events long, fatalities long")
+    return stream_counts(canonicalize(rows, aliases, "admin1", "region"), ["region", "year"], table, checkpoint)
 
 
-def stream_country_year_counts(
-    spark: SparkSession, source: str, output: str, checkpoint: str
-) -> DataFrame:
+def stream_country_year_counts(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
     """Keep per (country, year) counts of first-coded events current; return the latest counts."""
-    rows = read_event_stream(spark, source)
-    run_counts(rows, ["country", "year"], output, checkpoint)
-    return latest_snapshot(spark, output, "country string, year int, events long, fatalities long")
+    return stream_counts(read_event_stream(spark, source), ["country", "year"], table, checkpoint)
+
+
+def stream_clean_events(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
+    """Keep the first coding of every event current, all columns; return the latest table."""
+    return FirstRows(spark, table, CONFLICT_EVENTS, KEY, ORDER).follow(read_event_stream(spark, source), checkpoint)

@@ -63,10 +63,18 @@ class VersionLog:
         begun = self._numbers(".begun")
         for version in reversed(self._numbers(".json")):
             if not any(later > version and later % KEPT == version % KEPT for later in begun):
-                with_state = self.spark.read.text(f"{self.base}/log/{version:08d}.json", wholetext=True).first()
-                return version, json.loads(with_state[0])["state"]
+                return version, self._state(version)
         return None
 
+    def last(self) -> tuple[int, str] | None:
+        """Number and state of the last complete version."""
+        complete = self._numbers(".json")
+        return (complete[-1], self._state(complete[-1])) if complete else None
+
+    def _state(self, version: int) -> str:
+        record = self.spark.read.text(f"{self.base}/log/{version:08d}.json", wholetext=True).first()
+        return json.loads(record[0])["state"]
+
     def claim(self) -> int:
         """Take the next number; another builder that tries the same one fails and takes the one after."""
         version = max(self._numbers(".begun"), default=0)

@@ -11,7 +11,6 @@ from panelworks.operators.poisson import poisson_fe
 from panelworks.operators.spatial import nearest_outline, ring_segments
 from panelworks.plans import border_panel, models, region_panel
 from panelworks.sources.csv import read_csv, write_csv
-from panelworks.streaming.snapshots import latest_snapshot, write_snapshot
 
 PANEL = "unit string, year int, y double, x double"
 
@@ -65,11 +64,6 @@ def test_line_feeds_in_cells(spark, tmp_path):
     assert [r[0] for r in cells.select(parse_plain_decimal("c")).collect()] == [None, 12.0]
 
 
-def test_snapshot_of_empty_batches(spark, tmp_path):
-    write_snapshot(spark.createDataFrame([], "region string, events long"), str(tmp_path / "t"), 0)
-    assert latest_snapshot(spark, str(tmp_path / "t"), "region string, events long").collect() == []
-
-
 def test_panel_from_outlines_agrees_with_measured_events(spark, small):
     panel = border_panel.border_panel_from_outlines(spark, small).toPandas()
     assert not panel.duplicated(["country", "admin1", "year"]).any()

@@ -1,10 +1,11 @@
 """Streaming jobs on hand-built arrival files, including a stop and restart."""
 
 import datetime as dt
+import json
 
 from panelworks.sources.tables import CONFLICT_EVENTS, REGION_ALIASES
-from panelworks.streaming.event_stream import stream_cell_counts, stream_country_year_counts
-from panelworks.streaming.upsert import upsert_stream
+from panelworks.streaming.event_stream import stream_cell_counts, stream_clean_events, stream_country_year_counts
+from panelworks.streaming.first_rows import FirstRows
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -52,37 +53,53 @@ def test_country_year_counts(spark, tmp_path):
     assert got == {("Aramesh", 2010): (1, 4), ("Aramesh", 2011): (1, 0), ("Belloria", 2011): (1, 1)}
 
 
-def test_upsert_keeps_lowest_row_order_across_restart(spark, tmp_path):
+def test_clean_events_keep_lowest_row_order_across_restart(spark, tmp_path):
     landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "c")
     stage(spark, landing, 0)
-    upsert_stream(spark, landing, table, ckpt)
+    stream_clean_events(spark, landing, table, ckpt)
     stage(spark, landing, 1)
     stage(spark, landing, 2)
-    rows = {r["event_id_cnty"]: r for r in upsert_stream(spark, landing, table, ckpt).collect()}
+    rows = {r["event_id_cnty"]: r for r in stream_clean_events(spark, landing, table, ckpt).collect()}
     assert set(rows) == {"E1", "E2", "E3"}
     assert rows["E1"]["row_order"] == 2 and rows["E1"]["admin1"] == "Sud Lure"
 
 
-def test_upsert_merges_into_buckets_idempotently(spark, tmp_path):
-    import os
-
-    from panelworks.streaming.upsert import merge_batch, read_current
-
-    table = str(tmp_path / "t")
-
-    def batch(i):
-        return spark.createDataFrame(ARRIVALS[i], CONFLICT_EVENTS)
-
-    merge_batch(spark, batch(0), 0, table, buckets=3)
-    merge_batch(spark, batch(1), 1, table, buckets=3)
-    first = sorted(tuple(r) for r in read_current(spark, table).collect())
-    merge_batch(spark, batch(1), 1, table, buckets=3)   # a replayed, committed batch
-    merge_batch(spark, batch(1), 2, table, buckets=3)   # the same rows arriving again
-    assert sorted(tuple(r) for r in read_current(spark, table).collect()) == first
-    merge_batch(spark, batch(2), 3, table, buckets=3)
-    rows = {r["event_id_cnty"]: r for r in read_current(spark, table).collect()}
-    assert set(rows) == {"E1", "E2", "E3"}
-    assert rows["E1"]["row_order"] == 2
-    folders = sorted(os.listdir(os.path.join(table, "data")))
-    assert all(f.startswith("bucket=") or f.startswith("_") or f.startswith(".") for f in folders)
-    assert not os.path.exists(os.path.join(table, "staging", "batch=3"))
+def numbers(spark, rows):
+    return spark.createDataFrame(rows, "id int, place int, value string")
+
+
+def test_first_rows_of_many_batches(spark, tmp_path):
+    schema = numbers(spark, []).schema
+    table = FirstRows(spark, str(tmp_path / "t"), schema, ["id"], ["place"])
+    assert table.read().collect() == []
+    best, readers = {}, []
+    for batch in range(9):
+        rows = [(i, (i * 7 + batch * 5) % 11, f"{batch}") for i in range(batch, batch + 6)] if batch != 4 else []
+        for row in rows:
+            best[row[0]] = min(best.get(row[0], row), row)
+        table.merge(numbers(spark, rows), batch)
+        readers.append((table.read(), sorted(best.values())))
+        for frame, expected in readers[-4:]:  # also tables that were opened before the last three batches
+            assert sorted(map(tuple, frame.collect())) == expected
+    assert len(json.loads(table.log.last()[1])["parts"]) == 2  # of eight batches and of one
+
+
+def test_batches_that_run_again(spark, tmp_path, monkeypatch):
+    table = FirstRows(spark, str(tmp_path / "t"), numbers(spark, []).schema, ["id"], ["place"])
+    table.merge(numbers(spark, [(1, 5, "a")]), 0)
+    table.merge(numbers(spark, [(1, 1, "not the rows of batch 0")]), 0)
+    assert [tuple(r) for r in table.read().collect()] == [(1, 5, "a")]
+    with monkeypatch.context() as stopped:  # before the batch is recorded
+        stopped.setattr(table.log, "complete", lambda *_: None)
+        table.merge(numbers(spark, [(1, 4, "b"), (2, 1, "c")]), 1)
+    assert [tuple(r) for r in table.read().collect()] == [(1, 5, "a")]
+    table.merge(numbers(spark, [(1, 4, "b"), (2, 1, "c")]), 1)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 4, "b"), (2, 1, "c")]
+
+
+def test_counts_of_a_country_without_events(spark, tmp_path):
+    aliases = spark.createDataFrame([("Sud Lure", "Sud-Lure")], REGION_ALIASES)
+    landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "c")
+    stage(spark, landing, 0)
+    counts = stream_cell_counts(spark, landing, aliases, table, ckpt, country="Nowhere")
+    assert counts.collect() == [] and counts.columns == ["region", "year", "events", "fatalities"]
