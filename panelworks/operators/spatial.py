@@ -12,7 +12,9 @@ segment.
 Outlines too detailed to ship whole are cut into tiles of consecutive
 segments.  Only a summary per tile (its box and one vertex) is shipped;
 each point gets an exact upper bound from the tile vertices and the list of
-tiles whose box lies within it.  Points and the segments of their candidate
+tiles whose box lies within it.  If there are too many tiles for that, the
+summary is one of runs of tiles, and points are joined to the parts of their
+candidate runs, level by level, down to the tiles.  Points and the segments of their candidate
 tiles then meet in a co-grouped shuffle keyed by tile, with busy tiles split
 into salted groups, and the per-tile minima are combined per point.
 """
@@ -22,7 +24,7 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,8 +49,8 @@ SORT_STRIP = 20_000.0
 # task (8 bytes each); points are measured in steps that keep within it.
 MAX_BOUND_CELLS = 2_000_000
 # Consecutive ring segments per tile when the outlines are too detailed to
-# ship whole; the tile summary (6 doubles per tile) is shipped instead, up to
-# this many bytes.
+# ship whole; a summary (8 numbers per tile or run of tiles) is shipped instead,
+# of at most about this many bytes.
 TILE_SEGMENTS = 4096
 MAX_TILE_SUMMARY_BYTES = 64 * 1024 * 1024
 # Candidate points per co-group of one tile; busier tiles are split by a
@@ -193,6 +195,30 @@ def _box_distance(px, py, b):
     return np.sqrt(gx * gx + gy * gy)
 
 
+def _runs_of_tiles(tiles: DataFrame) -> DataFrame:
+    """Summary of runs of ``BLOCK_FANOUT`` consecutive tiles, of the same form as that of the tiles."""
+    return tiles.groupBy("_tg", F.floor(F.col("_tile") / BLOCK_FANOUT).alias("_run")).agg(
+        *[F.min(c).alias(c) for c in ("x0", "y0")], *[F.max(c).alias(c) for c in ("x1", "y1")],
+        *[F.min_by(c, "_tile").alias(c) for c in ("vx", "vy")],
+    ).withColumnRenamed("_run", "_tile")
+
+
+def _nearest_parts(candidates: DataFrame, parts: DataFrame, key: str) -> DataFrame:
+    """Replace each point's candidate runs by those of their parts that may hold its nearest segment."""
+    px, py = F.col("_px"), F.col("_py")
+    beyond_x = F.greatest(F.col("x0") - px, px - F.col("x1"), F.lit(0.0))
+    beyond_y = F.greatest(F.col("y0") - py, py - F.col("y1"), F.lit(0.0))
+    found = candidates.withColumnRenamed("_tile", "_run").join(
+        parts.withColumn("_run", F.floor(F.col("_tile") / BLOCK_FANOUT)), ["_tg", "_run"]
+    )
+    # The vertices of the parts bring the upper bound of the distance down.
+    bound = F.least(F.col("_u"), F.sqrt((F.col("vx") - px) ** 2 + (F.col("vy") - py) ** 2))
+    found = found.withColumn("_u", F.min(bound).over(Window.partitionBy(key)))
+    # A little more than the bound, so that rounding never leaves a point without a candidate.
+    near = F.sqrt(beyond_x ** 2 + beyond_y ** 2) <= F.col("_u") * (1 + 1e-9)
+    return found.where(near).select(candidates.columns)
+
+
 def _measure_by_tiles(
     points: DataFrame,
     point_group: str,
@@ -214,6 +240,7 @@ def _measure_by_tiles(
         F.floor(F.col("_pos") / tile_segments).cast("long").alias("_tile"),
         "_pos", "ax", "ay", "bx", "by",
     )
+    scratch_root(spark)
     summary = numbered.groupBy("_tg", "_tile").agg(
         F.least(F.min("ax"), F.min("bx")).alias("x0"),
         F.least(F.min("ay"), F.min("by")).alias("y0"),
@@ -221,11 +248,18 @@ def _measure_by_tiles(
         F.greatest(F.max("ay"), F.max("by")).alias("y1"),
         F.min_by("ax", "_pos").alias("vx"),
         F.min_by("ay", "_pos").alias("vy"),
-    )
+    ).checkpoint()
     n_tiles = summary.count()
-    if n_tiles * 8 * 8 > MAX_TILE_SUMMARY_BYTES:
-        raise ValueError(f"{n_tiles} tiles exceed the shipped summary bound; use larger tiles")
-    tiles = summary.orderBy("_tg", "_tile").toPandas()
+    # The last of these summaries is small enough to ship.
+    summaries = [summary]
+    n_runs = n_tiles
+    while n_runs * 8 * 8 > MAX_TILE_SUMMARY_BYTES:
+        summaries.append(_runs_of_tiles(summaries[-1]).checkpoint())
+        fewer = summaries[-1].count()
+        if fewer == n_runs:  # one run for each group
+            break
+        n_runs = fewer
+    tiles = summaries.pop().orderBy("_tg", "_tile").toPandas()
     packed = {
         g: (
             part["_tile"].to_numpy(dtype="int64"),
@@ -303,8 +337,10 @@ def _measure_by_tiles(
     staged = points.sortWithinPartitions(F.floor(F.col(x) / SORT_STRIP), y)
     # Written once to the shared checkpoint folder: the salt sizes and the
     # co-group both read it, and a lost executor does not redo the search.
-    scratch_root(spark)
-    cands = staged.mapInPandas(candidates, cand_schema).checkpoint()
+    cands = staged.mapInPandas(candidates, cand_schema)
+    for parts in reversed(summaries):
+        cands = _nearest_parts(cands, parts, key)
+    cands = cands.checkpoint()
     salts = cands.groupBy("_tg", "_tile").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(points_per_group)).cast("int").alias("_salts")
     )

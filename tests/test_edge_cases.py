@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelworks.functions.geo import utm_columns
+from panelworks.operators import spatial
 from panelworks.operators.bootstrap import bootstrap_fits, draw_index
 from panelworks.operators.ranking import global_row_number, near_equal_bucket
 from panelworks.operators.spatial import nearest_outline, ring_segments
@@ -130,7 +131,7 @@ def test_utm_and_segment_distance(spark):
     assert d["p3"] is None and d["p4"] is None
 
 
-def test_nearest_outline_matches_brute_force(spark):
+def test_nearest_outline_matches_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
     verts = []
     for ring, g in enumerate(["A", "B", "C"]):
@@ -155,6 +156,12 @@ def test_nearest_outline_matches_brute_force(spark):
         pdf, "g", "x", "y", segs, key="id", max_segments=100, tile_segments=16,
         points_per_group=25, bound_cells=40).collect()}
     assert tiled == pytest.approx(got, rel=1e-12)
+    # So many tiles that their summary takes two levels of runs.
+    monkeypatch.setattr(spatial, "BLOCK_FANOUT", 4)
+    monkeypatch.setattr(spatial, "MAX_TILE_SUMMARY_BYTES", 640)
+    levels = {r["id"]: r["distance"] for r in nearest_outline(
+        pdf, "g", "x", "y", segs, key="id", max_segments=100, tile_segments=4).collect()}
+    assert levels == pytest.approx(got, rel=1e-12)
     v = np.array([(v[1], v[2], v[3], v[4]) for v in verts])
     groups = np.array([v[0] for v in verts])
     for pid, g, px, py in pts:
