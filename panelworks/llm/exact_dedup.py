@@ -3,7 +3,9 @@
 Every document's normalised text (white space removed) gets a fingerprint,
 split into a quotient and a remainder.  Each task stores its fingerprints in
 a counting quotient filter: per quotient a run of sorted remainders with
-counts, held as two bitmaps and two arrays.  Filters of the same quotient
+counts, held as two bitmaps and two arrays.  A part with few runs lists their
+quotients instead of a bitmap, so filters grow with the documents of a task and
+not with the whole range of quotients.  Filters of the same quotient
 range merge without loss by merging their sorted runs.  Only documents whose
 fingerprint has a total count above one go on to a comparison of their
 bytes; all others are unique.
@@ -26,21 +28,26 @@ from panelworks.llm.words import SPACES
 REMAINDER_BITS = 32
 RANGE_BITS = 16  # quotients in one part of a filter, as a power of two
 LARGE_SHARE = 1000  # a group is large if it has more than one in this many rows
+BITMAP_BYTES = 2**RANGE_BITS // 8
 FILTER = "part long, occupied binary, run_ends binary, remainders binary, counts binary"
 
 
 def pack_filter(prints: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
     """Quotient filter of sorted distinct fingerprints that share their part.
 
-    ``occupied`` has a bit per quotient that has a run, ``run_ends`` a bit per
-    slot that ends one; slots hold remainders in ascending order.
+    ``occupied`` has a bit per quotient that has a run, or lists these
+    quotients in 16 bits each where that is shorter; ``run_ends`` has a bit per
+    slot that ends a run; slots hold remainders in ascending order.
     """
     quotient = (prints >> np.uint64(REMAINDER_BITS)) & np.uint64(2**RANGE_BITS - 1)
-    occupied = np.zeros(2**RANGE_BITS, bool)
-    occupied[quotient.astype(np.int64)] = True
     run_ends = np.append(quotient[1:] != quotient[:-1], True)
+    occupied = quotient[run_ends].astype(np.uint16)
+    if occupied.nbytes >= BITMAP_BYTES:
+        bits = np.zeros(2**RANGE_BITS, bool)
+        bits[occupied] = True
+        occupied = np.packbits(bits)
     return {
-        "occupied": np.packbits(occupied).tobytes(),
+        "occupied": occupied.tobytes(),
         "run_ends": np.packbits(run_ends).tobytes(),
         "remainders": prints.astype(np.uint32).tobytes(),
         "counts": counts.astype(np.uint32).tobytes(),
@@ -51,8 +58,11 @@ def unpack_filter(part: int, row: dict[str, bytes]) -> tuple[np.ndarray, np.ndar
     """The sorted fingerprints and counts that ``pack_filter`` stored."""
     remainders = np.frombuffer(row["remainders"], np.uint32).astype(np.uint64)
     ends = np.flatnonzero(np.unpackbits(np.frombuffer(row["run_ends"], np.uint8))[: len(remainders)])
-    quotients = np.flatnonzero(np.unpackbits(np.frombuffer(row["occupied"], np.uint8))).astype(np.uint64)
-    quotient = np.repeat(quotients, np.diff(ends, prepend=-1)) + np.uint64(part << RANGE_BITS)
+    if len(row["occupied"]) < BITMAP_BYTES:
+        quotients = np.frombuffer(row["occupied"], np.uint16)
+    else:
+        quotients = np.flatnonzero(np.unpackbits(np.frombuffer(row["occupied"], np.uint8)))
+    quotient = np.repeat(quotients.astype(np.uint64), np.diff(ends, prepend=-1)) + np.uint64(part << RANGE_BITS)
     return quotient << np.uint64(REMAINDER_BITS) | remainders, np.frombuffer(row["counts"], np.uint32)
 
 
