@@ -21,7 +21,7 @@ from __future__ import annotations
 import hashlib
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,8 @@ from panelworks.session import scratch_root
 
 ROWS = 4  # bins in a band
 SMALL = 6  # members of a bucket up to which all pairs are no more than a star and two chains
-COUNTED = 5_000_000  # shingles from which the frequent ones are learned; they affect speed, not results
+BIN_BITS = 18  # shingles are counted by the leading bits of their hash: 2 MB, whatever the size of the corpus
+PARTS = 64  # in which these counts are added up
 
 
 def band_count(percent: int, missed: float = 1e-5) -> int:
@@ -168,19 +169,42 @@ def candidate_pairs(signed: DataFrame, percent: int) -> tuple[DataFrame, DataFra
     return pairs, large.select("node", "size").distinct()
 
 
-def _counted(words_per_shingle: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = WordReader(lower=True)
+def _bins(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - BIN_BITS)).astype(np.int64)
+
+
+def shingle_counts(docs: DataFrame, words_per_shingle: int) -> np.ndarray:
+    """Size of each bin of hashes: the shingles of every text that fall into it, each once for a text."""
+    size = (1 << BIN_BITS) // PARTS
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, counts = WordReader(lower=True), np.zeros(1 << BIN_BITS, np.int64)
         for batch in batches:
             for texts in text_slices(batch.column("text")):
                 sets = shingle_sets(reader.read(texts), texts.last - texts.first, words_per_shingle)
-                shingles, n = np.unique(np.concatenate(sets), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(n)], ["shingle", "n"])
+                counts += np.bincount(_bins(np.concatenate(sets)), minlength=len(counts))
+        yield packed(enumerate(counts.reshape(PARTS, size)))
 
-    return run
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, n in zip(*batch.columns, strict=True):
+                found[part.as_py()] = found.get(part.as_py(), 0) + np.frombuffer(n.as_buffer(), np.int64)
+        yield packed(found.items())
+
+    def packed(parts: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        rows = [{"part": part, "n": n.tobytes()} for part, n in parts]
+        return pa.RecordBatch.from_pylist(rows, pa.schema({"part": pa.int32(), "n": pa.binary()}))
 
+    schema = "part int, n binary"
+    total = docs.select("text").mapInArrow(counted, schema).repartition("part").mapInArrow(added, schema).toArrow()
+    counts = np.zeros((PARTS, size), np.int64)
+    for part, n in zip(*total.columns, strict=True):
+        counts[part.as_py()] = np.frombuffer(n.as_buffer(), np.int64)
+    return counts.ravel()
 
-def _rarest(words_per_shingle: int, percent: int, frequent: np.ndarray, times: np.ndarray):
+
+def _rarest(words_per_shingle: int, percent: int, counts: np.ndarray):
     """Rarest shingles of each text, one of which any set above the threshold shares; ``rest`` counts from each on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,8 +214,7 @@ def _rarest(words_per_shingle: int, percent: int, frequent: np.ndarray, times: n
                 sets = shingle_sets(reader.read(texts), texts.last - texts.first, words_per_shingle)
                 found, rest = [], []
                 for s in sets:
-                    at = np.searchsorted(frequent, s).clip(max=len(frequent) - 1)
-                    order = np.argsort(np.where(frequent[at] == s, times[at], 0), kind="stable")
+                    order = np.argsort(counts[_bins(s)], kind="stable")
                     first = len(s) + percent * -len(s) // 100 + 1
                     found.append(s[order[:first]])
                     rest.append(len(s) - np.arange(first))
@@ -211,27 +234,16 @@ def _rarest(words_per_shingle: int, percent: int, frequent: np.ndarray, times: n
 def pairs_across(members: DataFrame, docs: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
     """Pairs (a < b) of ``members`` (node, size, part) of different parts, with all that reach the threshold.
 
+    Shingles are ranked by the counts of their bins over all texts, then by hash.
     The smaller set of a pair needs fewer of its rarest shingles than the
     larger.  Of each shingle's rows the part with most is not paired with
     itself, so the pairs grow with the documents outside it.
     """
     spark = members.sparkSession
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(members.select("node"), "node")
-    total = members.agg(F.sum("size")).first()[0] or 0
-    share = int(min(1.0, COUNTED / max(1, total)) * 1_000_000)
-    counts = (
-        texts.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share)
-        .mapInArrow(_counted(words_per_shingle), "shingle long, n long")
-        .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 2")
-        .toArrow()
-    )
-    frequent, times = counts["shingle"].to_numpy().view(np.uint64), counts["n"].to_numpy()
-    order = np.argsort(frequent)
-    frequent, times = np.append(frequent[order], np.uint64(2**64 - 1)), np.append(times[order], 0)
+    counts = shingle_counts(docs, words_per_shingle)
     path = f"{scratch_root(spark)}/rarest/{uuid.uuid4().hex}"
-    texts.mapInArrow(
-        _rarest(words_per_shingle, percent, frequent, times), "shingle long, node long, rest long"
-    ).write.parquet(path)
+    texts.mapInArrow(_rarest(words_per_shingle, percent, counts), "shingle long, node long, rest long").write.parquet(path)
     rows = spark.read.parquet(path).join(members, "node")
     # Whether the shingle is among those that the smaller set of a pair needs.
     rows = rows.withColumn("first", (100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))

@@ -60,6 +60,14 @@ def test_near_duplicates_among_unlinked_documents_of_one_template(documents):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(600)}
 
 
+def test_shingles_of_every_text_are_counted(documents):
+    rows = [(i, f"the same end {i} x{i} y{i}") for i in range(3000)] + [(3000, None), (3001, " ")]
+    counts = near_dedup.shingle_counts(documents(rows), 3)
+    assert counts.sum() == sum(len(shingles(text, 3)) for _, text in rows)
+    # Only "the same end" is in all texts; the bins of other shingles stay far smaller.
+    assert np.sort(counts)[-1] >= 3000 and np.sort(counts)[-2] < 20
+
+
 def test_signatures_agree_as_often_as_sets():
     rng = np.random.default_rng(1)
     signer = near_dedup.Signer(64)
