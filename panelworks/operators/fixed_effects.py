@@ -318,6 +318,11 @@ class TwoWayFE:
         self.single: GroupFit | None = None  # the fit of a model without groups
         self.solved: DataFrame | None = None  # one row per group with its fit
 
+    @property
+    def fits(self) -> dict[tuple, GroupFit]:
+        """The fit of a model without groups, under the key ``()``; those of groups stay in ``solved``."""
+        return {} if self.single is None else {(): self.single}
+
     # -- Spark passes -----------------------------------------------------
 
     def _unit_window(self):
