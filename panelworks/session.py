@@ -11,6 +11,8 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,21 @@ def new_path(spark: SparkSession, kind: str, *parts: object) -> str:
     return f"{table_path(spark, kind, *parts)}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within this context, a query's shuffle files are removed when it ends, not when its plan is collected."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Name, length and modification time of every file at or below ``path``."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

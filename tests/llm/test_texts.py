@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
-from panelworks.llm import language_id, language_model, packing, piece_encoding, quality_ledger
+from panelworks.llm import chunks, language_id, language_model, packing, piece_encoding, quality_ledger
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -140,6 +141,29 @@ def test_rare_and_very_long_words_score_like_others(documents, monkeypatch):
     assert found == pytest.approx(expected)
 
 
+def test_scoring_in_passes_leaves_no_shuffle_of_all_ngrams(spark, documents, monkeypatch):
+    """Scores are the same in one pass and in several, and the n-grams sent lie on disk for one pass only."""
+    rng = random.Random(5)
+    rows = documents([(i, " ".join(f"w{rng.randrange(20_000)}" for _ in range(3000))) for i in range(80)]).cache()
+    rows.count()
+    monkeypatch.setattr(language_model, "chunk_texts", lambda docs: chunks.chunk_texts(docs, 200_000))
+    folders = [str(x) for x in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()]
+
+    def shuffled():
+        files = (os.path.join(at, name) for folder in folders for at, _, names in os.walk(folder) for name in names)
+        return sum(os.path.getsize(x) for x in files if os.path.basename(x).startswith("shuffle_"))
+
+    before = shuffled()
+    found = {r.doc_id: r.log_score for r in language_model.score_documents(rows).collect()}
+    for _ in range(50):  # files are removed in the background
+        if (left := shuffled() - before) < 1_000_000:
+            break
+        time.sleep(0.2)
+    assert left < 1_000_000
+    monkeypatch.setattr(language_model, "PASSES", 1)
+    assert {r.doc_id: r.log_score for r in language_model.score_documents(rows).collect()} == pytest.approx(found)
+
+
 def test_languages_of_held_out_documents(spark, small):
     docs = spark.read.parquet(os.path.join(small, "documents.parquet"))
     held_out = F.col("doc_id") % 4 == 0
